@@ -1,0 +1,133 @@
+"""Finishing a branch of a regression tree inside a task, once its rows fit in memory.
+
+All nodes of a level are split at once with array operations: one sort orders the rows by node and
+value, and one running sum gives the gain of every threshold.
+"""
+
+import numpy as np
+import pyarrow as pa
+
+# A split has to lower the summed squared error by more than this.
+MIN_GAIN = 1e-9
+
+# A sort key packs a node, the rank of a value and a row into this many bits each.
+_BITS = 21
+_ROW_MASK = (1 << _BITS) - 1
+
+
+class BranchRows:
+    """The rows under one node, ranked once for all the trees that are grown from them."""
+
+    def __init__(self, values: np.ndarray, labels: np.ndarray) -> None:
+        """``values`` has one row per feature and one column per training row."""
+        if len(labels) > _ROW_MASK:
+            raise ValueError(f"a branch holds at most {_ROW_MASK} rows")
+        self._values, self._labels = values, labels
+        ranks = np.stack([np.unique(feature, return_inverse=True)[1] for feature in values])
+        self._keys = ranks << _BITS | np.arange(len(labels))
+
+    def grow(
+        self,
+        weights: np.ndarray,
+        root_no: int,
+        max_depth: int,
+        features_per_node: int,
+        random: np.random.Generator,
+    ) -> dict[str, pa.Array]:
+        """Grow the branch under node ``root_no`` on rows drawn ``weights`` times; return its nodes."""
+        rows = np.flatnonzero(weights)
+        node_of_row, node_no = np.zeros(len(rows), np.intp), np.array([root_no])
+        deviations, levels = np.zeros(len(weights)), []
+        while node_no.size:
+            weight, label = weights[rows], self._labels[rows]
+            n_draws = np.bincount(node_of_row, weight)
+            mean = np.bincount(node_of_row, weight * label) / n_draws
+            error = label - mean[node_of_row]
+            deviations[rows] = weight * error
+            sse = np.bincount(node_of_row, weight * error * error)
+
+            place = np.zeros(len(node_no), np.int32)
+            threshold, gain = np.zeros(len(node_no)), np.zeros(len(node_no))
+            impure = (sse > MIN_GAIN) & (node_no >> max_depth == 0)
+            if impure.any():
+                among = _rows_under(impure, rows, node_of_row)
+                place[impure], threshold[impure], gain[impure] = self._best_splits(
+                    *among, n_draws[impure], weights, deviations, features_per_node, random
+                )
+            levels.append((node_no, place, threshold, n_draws, mean, sse / n_draws, gain))
+
+            is_split = gain > MIN_GAIN
+            rows, parent = _rows_under(is_split, rows, node_of_row)
+            goes_right = self._values[place[is_split][parent], rows] > threshold[is_split][parent]
+            node_of_row = 2 * parent + goes_right
+            node_no = (2 * node_no[is_split, None] + (0, 1)).ravel()
+
+        node_no, place, threshold, n_draws, mean, mse, gain = map(np.concatenate, zip(*levels))
+        is_leaf = gain <= MIN_GAIN
+        return {
+            "node_no": pa.array(node_no),
+            "place": pa.array(place, mask=is_leaf),
+            "threshold": pa.array(threshold, mask=is_leaf),
+            "n_draws": pa.array(n_draws.astype(np.int64)),
+            "mean": pa.array(mean),
+            "mse": pa.array(mse),
+            "gain": pa.array(gain, mask=is_leaf),
+        }
+
+    def _best_splits(
+        self,
+        rows: np.ndarray,
+        node_of_row: np.ndarray,
+        n_draws: np.ndarray,
+        weights: np.ndarray,
+        deviations: np.ndarray,
+        features_per_node: int,
+        random: np.random.Generator,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node, the feature's position, the threshold and the gain of its best split."""
+        nodes = np.arange(len(n_draws))
+        tried = np.broadcast_to(np.arange(len(self._keys))[:, None], (len(self._keys), len(nodes)))
+        if features_per_node < len(tried):
+            tried = random.permuted(tried, axis=0)[:features_per_node]
+            keys = self._keys[tried[:, node_of_row], rows]
+        else:
+            keys = self._keys.take(rows, axis=1)
+        keys |= node_of_row << 2 * _BITS
+        keys.sort(axis=1)
+        ordered = keys & _ROW_MASK
+
+        sizes = np.bincount(node_of_row)
+        ends, node_at = np.cumsum(sizes), np.repeat(nodes, sizes)
+        draws_to_end = np.cumsum(n_draws)
+        drawn = np.cumsum(weights.take(ordered), axis=1)
+        after = draws_to_end[node_at] - drawn
+        after[:, ends - 1] = np.inf
+        drawn -= (draws_to_end - n_draws)[node_at]
+        drawn *= after
+
+        # A node's deviations sum to 0, so the running sum starts afresh at every node.
+        merit = np.cumsum(deviations.take(ordered), axis=1)
+        merit *= merit
+        merit /= drawn
+        merit[:, :-1] *= keys[:, 1:] ^ keys[:, :-1] > _ROW_MASK
+
+        # Features tie all the time in small nodes. Always taking the first would inflate its
+        # importance, so chance decides.
+        best = np.maximum.reduceat(merit, ends - sizes, axis=1)
+        winner = np.argmax(best * (1 + 1e-9 * random.random(best.shape)), axis=0)
+        best = best[winner, nodes]
+        hits = np.flatnonzero(merit[winner[node_at], np.arange(len(rows))] == best[node_at])
+        cut = hits[np.searchsorted(hits, ends - sizes)]
+
+        place = tried[winner, nodes]
+        below, above = (self._values[place, ordered[winner, at]] for at in (cut, cut + 1))
+        midpoint = below / 2 + above / 2
+        return place, np.where(midpoint < above, midpoint, below), best * n_draws
+
+
+def _rows_under(
+    chosen: np.ndarray, rows: np.ndarray, node_of_row: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the chosen nodes, and their nodes counted among the chosen."""
+    kept = chosen[node_of_row]
+    return rows[kept], (np.cumsum(chosen) - 1)[node_of_row[kept]]
