@@ -56,15 +56,15 @@ class VersionedTable:
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
         if any(step.kind == _UPSERT for step in steps[1:]):
-            return self._newest_per_key(rows)
+            rows = self._newest_per_key(rows)
         return rows.drop(_VERSION)
 
     def read_version(self, version: int) -> DataFrame:
-        """The rows that one step wrote."""
+        """The rows that one step was given."""
         steps = [step for step in self._steps() if step.version == version]
         if not steps:
             raise FileNotFoundError(f"version {version} is not stored at {self._folder.path}")
-        return self._read_steps(steps).drop(_VERSION)
+        return self._read_steps(steps).where(F.col(_VERSION) == version).drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Make ``rows`` the whole table. Returns the version, by default the next one."""
@@ -99,12 +99,10 @@ class VersionedTable:
                 f"version {version}; was a stream restarted without its checkpoint?"
             )
 
-        stamp = F.lit(version).cast("bigint")
-        stamped = rows.withColumn(_VERSION, stamp)
+        stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
         live = _since_last_full(steps)
         if kind == _UPSERT and len(live) >= self._compact_after:
-            merged = self._newest_per_key(stamped.unionByName(self._read_steps(live)))
-            stamped, kind = merged.withColumn(_VERSION, stamp), _FULL
+            stamped, kind = self._newest_per_key(stamped.unionByName(self._read_steps(live))), _FULL
 
         name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
         self._folder.write_text(f"{name}/{_SCHEMA_FILE}", stamped.schema.json())
@@ -126,8 +124,7 @@ class VersionedTable:
         return reader.parquet(*(f"{self._folder.path}/{step.folder}" for step in steps))
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != _VERSION]
-        newest = F.max_by(F.struct(*columns), _VERSION).alias("newest")
+        newest = F.max_by(F.struct("*"), _VERSION).alias("newest")
         return rows.groupBy(*self._key).agg(newest).select("newest.*")
 
 
