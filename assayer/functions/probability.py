@@ -23,7 +23,8 @@ def odds(probability: ColumnOrName) -> Column:
 
 def is_probability(value: ColumnOrName) -> Column:
     """Whether the value lies in [0, 1]. Null and NaN do not."""
-    return F.coalesce(as_column(value).between(0.0, 1.0), F.lit(False))
+    value = as_column(value)
+    return value.isNotNull() & value.between(0.0, 1.0)
 
 
 def calibrate(

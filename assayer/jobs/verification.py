@@ -46,15 +46,17 @@ def plan_and_log(
     scored = risk.attach_scores(files, disks).select(*files.columns, "status", "risk", "is_error")
     scored = store(scored, "scored-files")
     plan = planning.plan_verification(risk.only_ok(scored), batches, factor)
-    with cached(plan) as plan:
-        report = planning.verification_report(plan, ("batch_id", "factor", "file_class"))
-        # A batch is logged only once its files are on the stored list.
-        _, unrated = run_together(
-            spark,
-            lambda: WorkList(spark, f"{output}/work_list").replace(planning.work_list(plan)),
-            lambda: set_aside(scored.select(*files.columns, "status"), "unrated_files"),
-        )
-        logs = append_to_logs(report, f"{output}/logs")
+    decided = plan.select(*files.columns, "is_error", "factor", "file_class", "risk_rank", "selected")
+    plan, unrated = run_together(
+        spark,
+        lambda: store(decided.withColumn("file_path", F.expr("if(selected, file_path, null)")), "plan"),
+        lambda: set_aside(scored.select(*files.columns, "status"), "unrated_files"),
+    )
+
+    # A batch is logged only once its files are on the stored list.
+    WorkList(spark, f"{output}/work_list").replace(planning.work_list(plan))
+    report = planning.verification_report(plan, ("batch_id", "factor", "file_class"))
+    logs = append_to_logs(report, f"{output}/logs")
 
     summary = planning.summarize_batches(logs, ("file_class", "factor")).drop("n_selected")
     return finish(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from assayer.functions.columns import double_literal, quoted
 from assayer.operators.evaluation import SCORE_TOLERANCE
 from assayer.operators.moments import Design, Moments, centred_scatter, moment_sums
-from assayer.session import small_table
+from assayer.session import cached, small_table
 
 # The standard settings: the lasso's search grid, and the elastic net's strength, L1 share and
 # iteration limit.
@@ -205,7 +205,9 @@ def fit_elastic_net_pipeline(
         tol=0.0,
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, regression]).fit(rows)
+    # MLlib reads the rows a second time for its training summary.
+    with cached(rows.select(*features, label)) as training:
+        return Pipeline(stages=[assembler, regression]).fit(training)
 
 
 def minimise_penalised(

@@ -20,16 +20,18 @@ RISK_SUMS = ("n_files", "total_blocks", "log_survival", "odds")
 
 def calibrate_disks(disk_scores: DataFrame, models: DriveModels) -> DataFrame:
     """Give each disk a ``status``, an ``is_error`` flag and, if it is ok, a ``probability``."""
-    valid_score = probability.is_probability("score")
-    status = F.when(~models.is_listed(), "unknown_model").when(~valid_score, "bad_score")
-    return disk_scores.select(
-        "disk_id",
-        "drive_model",
-        "score",
-        status.otherwise(OK).alias("status"),
-        F.when(valid_score, models.calibrate()).alias("probability"),
-        has_failed().alias("is_error"),
+    status = (
+        F.when(~models.is_listed(), "unknown_model")
+        .when(~probability.is_probability("score"), "bad_score")
+        .otherwise(OK)
     )
+    return _describe_disks(disk_scores, models).withColumn("status", status)
+
+
+def usable_disks(disk_scores: DataFrame, models: DriveModels) -> DataFrame:
+    """The disks that :func:`calibrate_disks` finds ok, by a filter that reaches the scan."""
+    usable = disk_scores.where(models.is_listed() & probability.is_probability("score"))
+    return _describe_disks(usable, models)
 
 
 def has_failed(flag: str = "failed") -> Column:
@@ -128,3 +130,8 @@ def disk_failure_chances(files: DataFrame, disks: DataFrame) -> DataFrame:
         probability.exactly_one_prob("probability").alias("p_exactly_one"),
         probability.any_prob("probability").alias("p_any"),
     )
+
+
+def _describe_disks(disk_scores: DataFrame, models: DriveModels) -> DataFrame:
+    disks = disk_scores.select("disk_id", "drive_model", "score", has_failed().alias("is_error"))
+    return models.with_probability(disks)

@@ -43,18 +43,20 @@ def running_totals(
     """
     by, maxima = list(by), maxima or {}
     values = {f"_{name}": value for name, value in {**sums, **maxima}.items()}
-    rows = rows.withColumns(values)
     slices = _find_slices(rows, by, order)
     keys = by
     if slices:
         rows, keys = slices.assign(rows), [*by, "_slice"]
 
+    # Shuffling first keeps the derived values and sort keys out of the shuffle.
     window = Window.partitionBy(*keys).orderBy(*order)
-    result = rows.withColumns(_window_totals(window, sums, maxima))
+    shuffled = rows.repartition(*keys).withColumns(values)
+    result = shuffled.withColumns(_window_totals(window, sums, maxima))
     if group_data is not None:
         result = result.join(slices.spread(group_data) if slices else group_data, keys, "left")
     if slices:
-        result = _add_earlier_slices(result, rows, slices.group_key, sums, maxima)
+        sliced = rows.withColumns(values)
+        result = _add_earlier_slices(result, sliced, slices.group_key, sums, maxima)
     return result.drop("_group", "_cuts", "_slice", *values)
 
 

@@ -102,8 +102,15 @@ def _resample_rmse(
     counts: np.ndarray, means: np.ndarray, variances: np.ndarray, resamples: int, seed: int
 ) -> np.ndarray:
     """The RMSE of each resample. What varies within the bands is added as normal noise."""
-    random = np.random.default_rng(seed)
     n = counts.sum()
+    # The bands up to the mean are too alike to shape a tail, so they are drawn as one.
+    low = np.arange(len(means)) <= np.searchsorted(means[1:], counts @ means / n)
+    low_mean = np.average(means[low], weights=counts[low])
+    low_variance = np.average(variances[low] + (means[low] - low_mean) ** 2, weights=counts[low])
+    counts = np.append(counts[~low], counts[low].sum())
+    means, variances = np.append(means[~low], low_mean), np.append(variances[~low], low_variance)
+
+    random = np.random.default_rng(seed)
     draws = random.multinomial(int(n), counts / n, size=resamples)
     total = draws @ means + np.sqrt(draws @ variances) * random.standard_normal(resamples)
     return np.sqrt(np.maximum(total, 0.0) / n)

@@ -15,7 +15,8 @@ def read_calibrated_disks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_usable_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disks with a valid score and a listed drive model."""
-    return risk.only_ok(read_calibrated_disks(spark, data_dir))
+    disk_scores = read_table(spark, data_dir, "disk_scores")
+    return risk.usable_disks(disk_scores, read_drive_models(spark, data_dir))
 
 
 def calibrated_disk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +38,8 @@ def score_capture_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drive model's failure rate estimated from the scores alone, beside the listed one."""
     models = read_drive_models(spark, data_dir)
-    disks = risk.calibrate_disks(read_table(spark, data_dir, "disk_scores"), models)
-    return calibration.estimate_failure_rates(risk.only_ok(disks), models)
+    disks = risk.usable_disks(read_table(spark, data_dir, "disk_scores"), models)
+    return calibration.estimate_failure_rates(disks, models)
 
 
 def logistic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:

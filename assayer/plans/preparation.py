@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from assayer.operators import features, profiling, splits
 from assayer.sources.sinks import write_table
 from assayer.sources.storage import work_folder
-from assayer.sources.tables import LABEL, MEASURES, read_rated_wines, read_table, read_wines
+from assayer.sources.tables import (
+    LABEL,
+    MEASURES,
+    read_rated_wines,
+    read_table,
+    read_wine_records,
+    read_wines,
+)
 
 HASH_WIDTHS = tuple(1 << bits for bits in range(4, 19))
 
@@ -33,7 +40,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wine's measures and vineyard hashed into a sparse vector."""
-    hashed = features.hash_features(read_wines(spark, data_dir), MEASURES, ["vineyard"])
+    hashed = features.hash_features(read_wine_records(spark, data_dir), MEASURES, ["vineyard"])
     return features.with_sparse_entries(hashed).select("sample_id", "slots", "amounts", LABEL)
 
 
@@ -45,19 +52,19 @@ def hash_width_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the wines about 80/20, so that no wine changes sides as the table grows."""
-    sets = _deliver(splits.random_split(read_wines(spark, data_dir), "sample_id"), output)
+    sets = _deliver(splits.random_split(read_wine_records(spark, data_dir), "sample_id"), output)
     return sets.select("sample_id", LABEL, "split")
 
 
 def exact_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shuffle the wines into sets of exact sizes, 80/20."""
-    sets = _deliver(splits.exact_split(read_wines(spark, data_dir), "sample_id"), output)
+    sets = _deliver(splits.exact_split(read_wine_records(spark, data_dir), "sample_id"), output)
     return sets.select("sample_id", LABEL, "split", "n_test")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the graded wines 80/20 so that both sets keep the proportions of the grades."""
-    wines = read_wines(spark, data_dir)
+    wines = read_wine_records(spark, data_dir)
     sets = _deliver(splits.stratified_split(wines, "sample_id", LABEL), output)
     return sets.selectExpr(
         "sample_id", LABEL, "split", "label_rows AS grade_rows", "label_test_rows AS grade_test_rows"

@@ -185,7 +185,7 @@ def replan_after_rescore(
     batches = read_table(spark, data_dir, "batches")
 
     def plan_from(disk_scores: DataFrame) -> DataFrame:
-        disks = risk.only_ok(risk.calibrate_disks(disk_scores, models))
+        disks = risk.usable_disks(disk_scores, models)
         return planning.work_list(planning.plan_verification(risk.rate_files(files, disks), batches))
 
     stored = WorkList(spark, output or work_folder(spark, "work-list"))

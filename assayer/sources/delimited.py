@@ -54,8 +54,8 @@ def source_path() -> Column:
 def attach_priors(rows: DataFrame, models: DriveModels, source: Column) -> DataFrame:
     """Add the drive model that ``source`` names, and its class counts. Naming none is an error."""
     unknown = F.raise_error(F.concat(F.lit("no listed drive model is named in: "), source))
-    named = rows.withColumn("drive_model", F.coalesce(models.named_in(source), unknown))
-    return named.withColumn("_counts", models.counts()).select(*named.columns, "_counts.*")
+    model = F.coalesce(models.named_in(source), unknown)
+    return models.with_counts(rows.withColumn("drive_model", model))
 
 
 def header_name(column: str) -> str:
@@ -94,7 +94,7 @@ def read_score_folders(spark: SparkSession, path: str, models: DriveModels) -> D
         SCORE_FIELD: ("score", "double"),
         FAILED_FIELD: ("failed", "int"),
     }
-    folder = F.regexp_extract("source_path", "/(?:drive_model=)?([^/]*)/[^/]*$", 1)
+    folder = F.substring_index(F.split_part("source_path", F.lit("/"), F.lit(-2)), "drive_model=", -1)
     # Spark escapes some characters of a partition folder's name.
     unescaped = F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
     scores = read_positional(spark, path, columns)

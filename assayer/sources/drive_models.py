@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import ColumnOrName, as_column
-from assayer.functions.probability import calibrate
+from assayer.functions.probability import calibrate, is_probability
 from assayer.sources.tables import read_table
 
 MAX_DRIVE_MODELS = 1_000
@@ -69,9 +69,10 @@ class DriveModels:
             for row in rows
         )
 
-    def is_listed(self, model: ColumnOrName = "drive_model") -> Column:
-        """Whether a name is in the catalogue, by exact match. Never null."""
-        return F.coalesce(as_column(model).isin(list(self.by_name)), F.lit(False))
+    def is_listed(self) -> Column:
+        """Whether ``drive_model`` is in the catalogue, by exact match. Never null."""
+        model = F.col("drive_model")
+        return model.isNotNull() & model.isin(list(self.by_name))
 
     def named_in(self, path: ColumnOrName) -> Column:
         """The first model whose name occurs in a path, case-sensitively; null if none does."""
@@ -79,19 +80,18 @@ class DriveModels:
         matches = [F.when(path.contains(name), name) for name in self.by_name]
         return F.coalesce(*matches, F.lit(None).cast("string"))
 
-    def counts(self, model: ColumnOrName = "drive_model") -> Column:
-        """A model's class counts as a struct; null for a model that is not listed."""
+    def with_counts(self, rows: DataFrame) -> DataFrame:
+        """Add the class counts of each row's ``drive_model``; null if it is not listed."""
         text = json.dumps({name: counts._asdict() for name, counts in self.by_name.items()})
         fields = ", ".join(f"{field}: bigint" for field in ClassCounts._fields)
         catalogue = F.from_json(F.lit(text), f"map<string, struct<{fields}>>")
-        return F.try_element_at(catalogue, as_column(model))
-
-    def calibrate(
-        self, score: ColumnOrName = "score", model: ColumnOrName = "drive_model"
-    ) -> Column:
-        """A score corrected with its model's counts; null for a model that is not listed."""
-        counts = self.counts(model)
-        return calibrate(score, *(counts[field] for field in ClassCounts._fields))
+        found = rows.withColumn("_counts", F.try_element_at(catalogue, "drive_model"))
+        return found.select(*rows.columns, "_counts.*")
+
+    def with_probability(self, disks: DataFrame) -> DataFrame:
+        """Add ``probability``, the calibrated ``score``; null without a valid score and model."""
+        calibrated = F.when(is_probability("score"), calibrate("score", *ClassCounts._fields))
+        return self.with_counts(disks).select(*disks.columns, calibrated.alias("probability"))
 
 
 def read_drive_models(spark: SparkSession, data_dir: str) -> DriveModels:

@@ -90,21 +90,29 @@ def stream_table(
     return reader.parquet(inbox)
 
 
+def read_wine_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wine sample once, for work that needs its text too: whole rows compare by hashing."""
+    return read_table(spark, data_dir, "wine_samples").distinct()
+
+
 def read_wines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wine sample once."""
+    """Every wine sample once. Only the columns that are used are read and shuffled."""
     return read_table(spark, data_dir, "wine_samples").dropDuplicates(["sample_id"])
 
 
-def read_complete_wines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wine sample whose measures are all finite, once."""
-    samples = read_table(spark, data_dir, "wine_samples")
+def complete_wines(samples: DataFrame) -> DataFrame:
+    """Every wine sample whose measures are all finite, once. Works on streams too."""
     return samples.where(all_finite(MEASURES)).dropDuplicates(["sample_id"])
 
 
 def rated_wines(samples: DataFrame) -> DataFrame:
-    """Every wine sample with a grade and finite measures, once. Works on streams too."""
-    rated = samples.where(F.col(LABEL).isNotNull() & all_finite(MEASURES))
-    return rated.dropDuplicates(["sample_id"])
+    """The complete wines that have a grade. Works on streams too."""
+    return complete_wines(samples.where(F.col(LABEL).isNotNull()))
+
+
+def read_complete_wines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored wines that a model can score."""
+    return complete_wines(read_table(spark, data_dir, "wine_samples"))
 
 
 def read_rated_wines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ class LatestDiskScores(StreamingJob):
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         new = latest_scores(only_ok(rows))
         latest = combine_with_stored(self.scores, new, ["disk_id"], latest_scores, delivery)
-        calibrated = latest.withColumn("probability", self._models.calibrate())
+        calibrated = self._models.with_probability(latest)
         run_together(
             self.spark,
             lambda: self.scores.upsert(calibrated, delivery),
