@@ -1,7 +1,8 @@
 """Finishing a branch of a regression tree inside a task, once its rows fit in memory.
 
-All nodes of a level are split at once with array operations: one sort orders the rows by node and
-value, and one running sum gives the gain of every threshold.
+All nodes of a level are split at once with array operations. Their rows lie node after node, one
+sort per feature orders them by value within their node, and one running sum then gives the gain
+of every threshold.
 """
 
 import numpy as np
@@ -10,9 +11,15 @@ import pyarrow as pa
 # A split has to lower the summed squared error by more than this.
 MIN_GAIN = 1e-9
 
-# A sort key packs a node, the rank of a value and a row into this many bits each.
-_BITS = 21
-_ROW_MASK = (1 << _BITS) - 1
+# A sort key packs a node, the rank of a value and a position into this many bits each.
+_KEY_BITS = 21
+_POSITION_MASK = (1 << _KEY_BITS) - 1
+# A row's draws take the low bits of one integer and its fixed-point deviation from the node's mean
+# the others, so that a single running sum serves both.
+_DRAW_BITS = 24
+_DEVIATION_RANGE = 2.0**38
+# Features are worked through in blocks of about this many values, which stay in the CPU's cache.
+_BLOCK_VALUES = 24_000
 
 
 class BranchRows:
@@ -20,114 +27,137 @@ class BranchRows:
 
     def __init__(self, values: np.ndarray, labels: np.ndarray) -> None:
         """``values`` has one row per feature and one column per training row."""
-        if len(labels) > _ROW_MASK:
-            raise ValueError(f"a branch holds at most {_ROW_MASK} rows")
+        if len(labels) > _POSITION_MASK:
+            raise ValueError(f"a branch holds at most {_POSITION_MASK} rows")
         self._values, self._labels = values, labels
         ranks = np.stack([np.unique(feature, return_inverse=True)[1] for feature in values])
-        self._keys = ranks << _BITS | np.arange(len(labels))
+        self._ranks = ranks.astype(np.min_scalar_type(ranks.max()))
 
     def grow(
         self,
-        weights: np.ndarray,
+        draws: np.ndarray,
         root_no: int,
         max_depth: int,
         features_per_node: int,
         random: np.random.Generator,
     ) -> dict[str, pa.Array]:
-        """Grow the branch under node ``root_no`` on rows drawn ``weights`` times; return its nodes."""
-        rows = np.flatnonzero(weights)
-        node_of_row, node_no = np.zeros(len(rows), np.intp), np.array([root_no])
-        deviations, levels = np.zeros(len(weights)), []
+        """Grow the branch under ``root_no`` on rows drawn ``draws`` times, and return its nodes."""
+        rows, levels = np.flatnonzero(draws), []
+        node_no, sizes = np.array([root_no]), np.array([len(rows)])
         while node_no.size:
-            weight, label = weights[rows], self._labels[rows]
-            n_draws = np.bincount(node_of_row, weight)
-            mean = np.bincount(node_of_row, weight * label) / n_draws
-            error = label - mean[node_of_row]
-            deviations[rows] = weight * error
-            sse = np.bincount(node_of_row, weight * error * error)
-
-            place = np.zeros(len(node_no), np.int32)
-            threshold, gain = np.zeros(len(node_no)), np.zeros(len(node_no))
+            starts, drawn, label = np.cumsum(sizes) - sizes, draws[rows], self._labels[rows]
+            n_draws = np.add.reduceat(drawn, starts, dtype=np.int64)
+            mean = np.add.reduceat(drawn * label, starts) / n_draws
+            error = label - mean.repeat(sizes)
+            sse = np.add.reduceat(drawn * error * error, starts)
+
+            # No partial sum of a node's deviations exceeds the root of its draws times its error.
+            scale = _DEVIATION_RANGE / np.sqrt(n_draws * np.maximum(sse, MIN_GAIN))
+            deviation = np.rint(drawn * error * scale.repeat(sizes)).astype(np.int64)
+            packed = (deviation << _DRAW_BITS) + drawn
+
+            place, threshold = np.full(len(sizes), -1, np.int32), np.zeros(len(sizes))
+            levels.append((node_no, place, threshold, n_draws, mean, sse))
             impure = (sse > MIN_GAIN) & (node_no >> max_depth == 0)
-            if impure.any():
-                among = _rows_under(impure, rows, node_of_row)
-                place[impure], threshold[impure], gain[impure] = self._best_splits(
-                    *among, n_draws[impure], weights, deviations, features_per_node, random
-                )
-            levels.append((node_no, place, threshold, n_draws, mean, sse / n_draws, gain))
-
-            is_split = gain > MIN_GAIN
-            rows, parent = _rows_under(is_split, rows, node_of_row)
-            goes_right = self._values[place[is_split][parent], rows] > threshold[is_split][parent]
-            node_of_row = 2 * parent + goes_right
-            node_no = (2 * node_no[is_split, None] + (0, 1)).ravel()
-
-        node_no, place, threshold, n_draws, mean, mse, gain = map(np.concatenate, zip(*levels))
-        is_leaf = gain <= MIN_GAIN
-        return {
-            "node_no": pa.array(node_no),
-            "place": pa.array(place, mask=is_leaf),
-            "threshold": pa.array(threshold, mask=is_leaf),
-            "n_draws": pa.array(n_draws.astype(np.int64)),
-            "mean": pa.array(mean),
-            "mse": pa.array(mse),
-            "gain": pa.array(gain, mask=is_leaf),
-        }
-
-    def _best_splits(
+            if not impure.any():
+                break
+            kept, at = impure.repeat(sizes), np.flatnonzero(impure)
+            rows, packed, sizes = rows[kept], packed[kept], sizes[at]
+            tried = self._draw_features(len(at), features_per_node, random)
+            rows, chosen, cut, merit = self._best_cuts(rows, sizes, n_draws[at], packed, tried)
+
+            below, above = (self._values[chosen, rows[side]] for side in (cut - 1, cut))
+            midpoint = below / 2 + above / 2
+            gains = merit * n_draws[at] / scale[at] ** 2 > MIN_GAIN
+            place[at] = np.where(gains, chosen, -1)
+            threshold[at] = np.where(midpoint < above, midpoint, below)
+
+            right = np.cumsum(sizes) - cut
+            rows = rows[gains.repeat(sizes)]
+            sizes = np.column_stack([sizes - right, right])[gains].ravel()
+            node_no = (2 * node_no[at[gains], None] + (0, 1)).ravel()
+        return _node_columns(*map(np.concatenate, zip(*levels)))
+
+    def _draw_features(self, n_nodes: int, count: int, random: np.random.Generator) -> np.ndarray:
+        """The features to try, as one column per node, or one for all if every feature is tried.
+
+        The order is random because features tie all the time in small nodes, and always taking the
+        first would inflate its importance.
+        """
+        n_features = len(self._ranks)
+        every = np.arange(n_features)[:, None].repeat(n_nodes if count < n_features else 1, axis=1)
+        return random.permuted(every, axis=0)[:count]
+
+    def _best_cuts(
         self,
         rows: np.ndarray,
-        node_of_row: np.ndarray,
+        sizes: np.ndarray,
         n_draws: np.ndarray,
-        weights: np.ndarray,
-        deviations: np.ndarray,
-        features_per_node: int,
-        random: np.random.Generator,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per node, the feature's position, the threshold and the gain of its best split."""
-        nodes = np.arange(len(n_draws))
-        tried = np.broadcast_to(np.arange(len(self._keys))[:, None], (len(self._keys), len(nodes)))
-        if features_per_node < len(tried):
-            tried = random.permuted(tried, axis=0)[:features_per_node]
-            keys = self._keys[tried[:, node_of_row], rows]
-        else:
-            keys = self._keys.take(rows, axis=1)
-        keys |= node_of_row << 2 * _BITS
-        keys.sort(axis=1)
-        ordered = keys & _ROW_MASK
-
-        sizes = np.bincount(node_of_row)
-        ends, node_at = np.cumsum(sizes), np.repeat(nodes, sizes)
-        draws_to_end = np.cumsum(n_draws)
-        drawn = np.cumsum(weights.take(ordered), axis=1)
-        after = draws_to_end[node_at] - drawn
-        after[:, ends - 1] = np.inf
-        drawn -= (draws_to_end - n_draws)[node_at]
-        drawn *= after
-
-        # A node's deviations sum to 0, so the running sum starts afresh at every node.
-        merit = np.cumsum(deviations.take(ordered), axis=1)
-        merit *= merit
-        merit /= drawn
-        merit[:, :-1] *= keys[:, 1:] ^ keys[:, :-1] > _ROW_MASK
-
-        # Features tie all the time in small nodes. Always taking the first would inflate its
-        # importance, so chance decides.
-        best = np.maximum.reduceat(merit, ends - sizes, axis=1)
-        winner = np.argmax(best * (1 + 1e-9 * random.random(best.shape)), axis=0)
-        best = best[winner, nodes]
-        hits = np.flatnonzero(merit[winner[node_at], np.arange(len(rows))] == best[node_at])
-        cut = hits[np.searchsorted(hits, ends - sizes)]
-
-        place = tried[winner, nodes]
-        below, above = (self._values[place, ordered[winner, at]] for at in (cut, cut + 1))
-        midpoint = below / 2 + above / 2
-        return place, np.where(midpoint < above, midpoint, below), best * n_draws
-
-
-def _rows_under(
-    chosen: np.ndarray, rows: np.ndarray, node_of_row: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the chosen nodes, and their nodes counted among the chosen."""
-    kept = chosen[node_of_row]
-    return rows[kept], (np.cumsum(chosen) - 1)[node_of_row[kept]]
+        packed: np.ndarray,
+        tried: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Order each node's rows by its best feature.
+
+        Returns the rows, and per node the feature, where its right side starts, and the squared
+        deviation of its left side over the product of both sides' draws.
+        """
+        ends, draws_to_end = np.cumsum(sizes), np.cumsum(n_draws)
+        positions = np.arange(len(rows))
+        node_keys = (np.arange(len(sizes)) << 2 * _KEY_BITS).repeat(sizes) | positions
+        first_draw = (draws_to_end - n_draws).astype(np.float32).repeat(sizes)
+        last_draw = draws_to_end.astype(np.float32).repeat(sizes)
+        last_draw[ends - 1] = np.inf
+
+        ordered = np.empty((len(tried), len(rows)), np.int32)
+        merit = np.empty(ordered.shape, np.float32)
+        step = max(1, _BLOCK_VALUES // len(rows))
+        for block in (slice(first, first + step) for first in range(0, len(tried), step)):
+            if tried.shape[1] == 1:
+                ranks = self._ranks[tried[block, 0]].take(rows, axis=1, mode="clip")
+            else:
+                ranks = self._ranks[tried[block].repeat(sizes, axis=1), rows]
+            keys = np.left_shift(ranks, _KEY_BITS, dtype=np.int64)
+            keys |= node_keys
+            keys.sort(axis=1)
+            ranks = (keys >> _KEY_BITS).astype(ranks.dtype)
+            keys &= _POSITION_MASK
+            ordered[block] = keys
+
+            # A node's deviations sum to 0, so their running sum starts afresh at every node.
+            running = packed.take(keys, mode="clip").cumsum(axis=1, out=keys)
+            draws = (running.astype(np.int32) & (1 << _DRAW_BITS) - 1).astype(np.float32)
+            running >>= _DRAW_BITS
+            deviation = running.astype(np.float32)
+            deviation[:, :-1] *= ranks[:, 1:] != ranks[:, :-1]
+            np.divide(deviation**2, (draws - first_draw) * (last_draw - draws), out=merit[block])
+
+        at_position = merit.max(axis=0)
+        best = np.maximum.reduceat(at_position, ends - sizes)
+        hits = np.flatnonzero(at_position == best.repeat(sizes))
+        last_left = hits[np.searchsorted(hits, ends - sizes)]
+        winner = merit[:, last_left].argmax(axis=0)
+        order = ordered.take((winner * len(rows)).repeat(sizes) + positions, mode="clip")
+        chosen = np.take_along_axis(tried, winner[None], axis=0)[0]
+        return rows.take(order, mode="clip"), chosen, last_left + 1, best.astype(float)
+
+
+def _node_columns(
+    node_no: np.ndarray,
+    place: np.ndarray,
+    threshold: np.ndarray,
+    n_draws: np.ndarray,
+    mean: np.ndarray,
+    sse: np.ndarray,
+) -> dict[str, pa.Array]:
+    """After the root, the nodes come in pairs, in the order of the splits that they belong to."""
+    is_leaf, gain = place < 0, sse.copy()
+    gain[~is_leaf] -= sse[1::2] + sse[2::2]
+    return {
+        "node_no": pa.array(node_no),
+        "place": pa.array(place, mask=is_leaf),
+        "threshold": pa.array(threshold, mask=is_leaf),
+        "n_draws": pa.array(n_draws),
+        "mean": pa.array(mean),
+        "mse": pa.array(sse / n_draws),
+        "gain": pa.array(gain, mask=is_leaf),
+    }

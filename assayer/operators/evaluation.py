@@ -111,8 +111,11 @@ def best_params(candidates: DataFrame, by: Sequence[str], tie_order: Sequence[st
 
     details = [name for name in candidates.columns if name not in by]
     winner = F.min_by(F.struct(*details), F.struct(*tie_order)).alias("winner")
-    tied = competing.join(searches, list(by)).where(merit >= F.col("best") - SCORE_TOLERANCE)
-    return tied.groupBy(*by, "n_runs").agg(winner).select(*by, "n_runs", "winner.*")
+    # Spark splits a skewed join only if neither side comes straight out of an aggregation.
+    compared = competing.join(searches.hint("rebalance"), list(by))
+    tied = compared.where(merit >= F.col("best") - SCORE_TOLERANCE)
+    search = F.struct(*by, "n_runs").alias("search")
+    return tied.groupBy(search).agg(winner).select("search.*", "winner.*")
 
 
 def worst_predictions(

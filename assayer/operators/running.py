@@ -1,24 +1,17 @@
 """Ranks and running totals over ordered groups of any size.
 
 A window function sorts a whole group in one task. Here a group that is too large for that is cut
-into slices of consecutive rows. Each slice is windowed on its own and then shifted by the totals
-of the slices before it. The cuts come from a hash sample and only decide how the work is spread:
-the result is exact wherever they fall.
+into slices of consecutive rows (see :mod:`slicing`). Each slice is windowed on its own and then
+shifted by the totals of the slices before it.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assayer.functions.draws import uniform_draw
+from assayer.operators.slicing import Slices, find_slices
 
-# A slice holds about this many rows, or more where the number of slices would pass its bound.
-SLICE_ROWS = 32_768
-# The bound on what is broadcast: one sort key, and one row of totals, per slice.
-MAX_SLICES = 65_536
-
-_SAMPLES_PER_SLICE = 16
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -41,23 +34,21 @@ def running_totals(
     ``group_data`` has at most one row per group. It is left-joined slice by slice, which reuses
     the window's shuffle and keeps a large group spread out.
     """
-    by, maxima = list(by), maxima or {}
+    keys, maxima = list(by), maxima or {}
     values = {f"_{name}": value for name, value in {**sums, **maxima}.items()}
-    slices = _find_slices(rows, by, order)
-    keys = by
+    slices = find_slices(rows, by, order)
     if slices:
         rows, keys = slices.assign(rows), [*by, "_slice"]
 
     # Shuffling first keeps the derived values and sort keys out of the shuffle.
-    window = Window.partitionBy(*keys).orderBy(*order)
     shuffled = rows.repartition(*keys).withColumns(values)
+    window = Window.partitionBy(*keys).orderBy(*order)
     result = shuffled.withColumns(_window_totals(window, sums, maxima))
     if group_data is not None:
         result = result.join(slices.spread(group_data) if slices else group_data, keys, "left")
     if slices:
-        sliced = rows.withColumns(values)
-        result = _add_earlier_slices(result, sliced, slices.group_key, sums, maxima)
-    return result.drop("_group", "_cuts", "_slice", *values)
+        result = _add_earlier_slices(result, rows.withColumns(values), slices, sums, maxima)
+    return result.drop(*Slices.COLUMNS, *values)
 
 
 def with_rank(
@@ -70,67 +61,7 @@ def with_rank(
     return running_totals(rows, by, order, {"rows": F.lit(1)}, group_data=group_data)
 
 
-class _Slices:
-    """The sort keys at which the large groups are cut."""
-
-    def __init__(
-        self, cuts: DataFrame, most_cuts: int, by: list[str], order: Sequence[Column]
-    ) -> None:
-        self._cuts, self._most_cuts, self._by, self._order = cuts, most_cuts, by, order
-        self.group_key = ["_group"] if by else []
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: the number of cuts at or below a row, found by binary search."""
-        rows = self._with_cuts(rows)
-        rows = rows.withColumns({"_key": _sort_key(self._order), "_slice": F.lit(0)})
-        for bit in reversed(range(max(self._most_cuts, 1).bit_length())):
-            step = 1 << bit
-            further = f"if(get(_cuts, _slice + {step - 1}) <= _key, _slice + {step}, _slice)"
-            rows = rows.withColumn("_slice", F.expr(further))
-        return rows.drop("_key")
-
-    def spread(self, group_data: DataFrame) -> DataFrame:
-        """Repeat each group's row once for each of its slices."""
-        numbers = F.expr("explode(sequence(0, coalesce(array_size(_cuts), 0)))")
-        return self._with_cuts(group_data).withColumn("_slice", numbers).drop("_group", "_cuts")
-
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        if not self._by:
-            return rows.withColumn("_cuts", self._cuts.scalar())
-        # Joining on a struct matches null keys too.
-        keyed = rows.withColumn("_group", F.struct(*self._by))
-        return keyed.join(F.broadcast(self._cuts), "_group", "left")
-
-
-def _find_slices(rows: DataFrame, by: list[str], order: Sequence[Column]) -> _Slices | None:
-    """Estimate the group sizes and choose cuts; ``None`` if every group fits one task."""
-    group = [F.struct(*by).alias("_group")] if by else []
-    draw = uniform_draw("slices", 0, order[-1])
-    rate = min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS)
-
-    sizes = rows.where(draw < rate).groupBy(*by).count()
-    sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    if by and (largest or 0) < 2 * _SAMPLES_PER_SLICE:
-        return None
-
-    rate *= min(1.0, MAX_SLICES * _SAMPLES_PER_SLICE / max(sampled, 1))
-    sample = F.sort_array(F.collect_list(_sort_key(order)))
-    spaced = F.filter(sample, lambda _, place: (place + 1) % _SAMPLES_PER_SLICE == 0)
-    cuts = rows.where(draw < rate).groupBy(*group).agg(spaced.alias("_cuts"))
-    if by:
-        cuts = cuts.where(F.size("_cuts") > 0)
-
-    # Fixing the cuts now means that every branch of the plan, and every retry, sees the same.
-    fixed = cuts.toArrow()
-    most_cuts = max((len(keys) for keys in fixed["_cuts"]), default=0)
-    return _Slices(rows.sparkSession.createDataFrame(fixed, cuts.schema), most_cuts, by, order)
-
-
-def _sort_key(order: Sequence[Column]) -> Column:
-    return F.struct(*(key.alias(f"key_{place}") for place, key in enumerate(order)))
-
-
-def _window_totals(window, sums: Mapping, maxima: Mapping) -> dict[str, Column]:
+def _window_totals(window: WindowSpec, sums: Mapping, maxima: Mapping) -> dict[str, Column]:
     earlier, whole = window.rowsBetween(*_EARLIER_ROWS), window.rowsBetween(*_ALL_ROWS)
     totals = {f"{name}_before": F.max(f"_{name}").over(earlier) for name in maxima}
     zero = F.lit(0)
@@ -142,14 +73,17 @@ def _window_totals(window, sums: Mapping, maxima: Mapping) -> dict[str, Column]:
 
 
 def _add_earlier_slices(
-    windowed: DataFrame, sliced: DataFrame, group_key: list[str], sums: Mapping, maxima: Mapping
+    windowed: DataFrame, sliced: DataFrame, slices: Slices, sums: Mapping, maxima: Mapping
 ) -> DataFrame:
-    """Turn totals within a slice into totals within the group, for the groups that were cut."""
-    keys = [*group_key, "_slice"]
+    """Turn totals within a slice into totals within the group, for the groups that were cut.
+
+    The offsets have one row per slice of those groups, so their number has a fixed bound.
+    """
+    keys = [*slices.group_key, "_slice"]
     aggregates = [f"sum(_{name}) AS _{name}" for name in sums]
     aggregates += [f"max(_{name}) AS _{name}" for name in maxima]
-    per_slice = sliced.where("_cuts IS NOT NULL").groupBy(*keys).agg(*map(F.expr, aggregates))
-    across = _window_totals(Window.partitionBy(*group_key).orderBy("_slice"), sums, maxima)
+    per_slice = slices.only_cut_groups(sliced).groupBy(*keys).agg(*map(F.expr, aggregates))
+    across = _window_totals(Window.partitionBy(*slices.group_key).orderBy("_slice"), sums, maxima)
     offsets = per_slice.select(*keys, *(v.alias(f"_outer_{name}") for name, v in across.items()))
 
     merged = {f"{name}_before": f"greatest({name}_before, _outer_{name}_before)" for name in maxima}

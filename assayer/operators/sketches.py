@@ -68,7 +68,10 @@ def bootstrap_rmse(
         F.min(error).alias("smallest"),
         F.max(error).alias("largest"),
     )
-    groups = bands.groupBy(*by).agg(
+    # Few bytes make much work here, so the shuffle must not be coalesced by its size.
+    partitions = int(predictions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread_out = bands.repartition(partitions, *by) if by else bands
+    groups = spread_out.groupBy(*by).agg(
         F.sum("count").alias("n"),
         F.expr("sqrt(sum(count * mean) / sum(count))").alias("rmse"),
         F.min("smallest").alias("smallest"),

@@ -39,6 +39,12 @@ def small_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trained_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures ranked by their importance in the standard forest, fitted on all rated wines."""
+    model = forest.fit_forest(read_rated_wines(spark, data_dir), WINE_FOREST)
+    return forest.ranked_importances(spark, model)
+
+
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of a forest beside those of least squares, on the same five folds."""
     folded = read_folded_wines(spark, data_dir).select("sample_id", "fold", LABEL, *MEASURES)

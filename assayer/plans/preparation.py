@@ -77,5 +77,11 @@ def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return folded.select("sample_id", "fold", "fold_rows")
 
 
+def stable_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the rated wines into five random folds that stay the same as the table grows."""
+    folded = splits.assign_folds(read_rated_wines(spark, data_dir), "sample_id")
+    return folded.select("sample_id", "fold")
+
+
 def _deliver(wines: DataFrame, output: str | None) -> DataFrame:
     return write_table(wines, output or work_folder(wines.sparkSession, "split"), ["split"])

@@ -13,6 +13,7 @@ from assayer.functions.numeric import zero_below
 from assayer.operators import planning, risk
 from assayer.operators.sketches import approximate_distinct, approximate_quantiles
 from assayer.plans.disks import read_calibrated_disks, read_usable_disks
+from assayer.session import run_together
 from assayer.sources.drive_models import PRESETS, read_drive_models
 from assayer.sources.score_lines import latest_scores, merge_scores, parse_score_lines
 from assayer.sources.sinks import store, write_table
@@ -126,6 +127,11 @@ def batch_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.verification_report(read_plan(spark, data_dir), ("batch_id", "factor"))
 
 
+def verification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file class and factor, the batches' mean cost and errors caught at the scores on record."""
+    return planning.summarize_batches(read_batch_results(spark, data_dir), ("file_class", "factor"))
+
+
 def factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file class, how cost and errors caught grow as the target tightens."""
     plans = planning.plan_at_factors(
@@ -183,18 +189,22 @@ def replan_after_rescore(
     record = read_table(spark, data_dir, "disk_scores")
     files = read_files(spark, data_dir, "file_path")
     batches = read_table(spark, data_dir, "batches")
+    stored = WorkList(spark, output or work_folder(spark, "work-list"))
 
     def plan_from(disk_scores: DataFrame) -> DataFrame:
         disks = risk.usable_disks(disk_scores, models)
         return planning.work_list(planning.plan_verification(risk.rate_files(files, disks), batches))
 
-    stored = WorkList(spark, output or work_folder(spark, "work-list"))
-    if not stored.exists():
-        stored.replace(plan_from(record))
+    def store_first_list() -> None:
+        if not stored.exists():
+            stored.replace(plan_from(record))
+
+    def replan() -> DataFrame:
+        lines = risk.only_ok(parse_score_lines(read_table(spark, data_dir, "score_lines"), models))
+        return plan_from(store(merge_scores(record, latest_scores(lines)), "rescored-disks"))
 
-    lines = risk.only_ok(parse_score_lines(read_table(spark, data_dir, "score_lines"), models))
-    rescored = store(merge_scores(record, latest_scores(lines)), "rescored-disks")
-    changes = stored.update_to(plan_from(rescored))
+    _, wanted = run_together(spark, store_first_list, replan)
+    changes = stored.update_to(wanted)
     return changes.where(F.col("change") != "moved").select("file_id", "batch_id", "change")
 
 

@@ -138,6 +138,17 @@ SELECT batch_id, factor, count(*) AS n_files, count(*) FILTER (selected) AS n_se
 FROM planned GROUP BY batch_id, factor
 """
 
+VERIFICATION_SUMMARY = f"""
+WITH {PLANNED},
+reports AS (
+    SELECT file_class, factor, count(*) FILTER (selected) AS n_selected, {RATIOS}
+    FROM planned GROUP BY batch_id, file_class, factor
+)
+SELECT file_class, factor, count(*) AS n_batches, sum(n_selected)::BIGINT AS n_selected,
+    avg(io_overhead) AS io_overhead, avg(capture_rate) AS capture_rate
+FROM reports GROUP BY file_class, factor
+"""
+
 FACTOR_SWEEP = f"""
 WITH {RATED},
 swept AS (SELECT * EXCLUDE (factor), unnest([0, 1, 2, 10, 100]) AS factor FROM with_settings),

@@ -66,8 +66,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], object], at_once: int
         return [future.result() for future in futures]
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Turn a few local rows, such as a model's weights, into a DataFrame without running a job."""
-    layout = StructType.fromDDL(schema)
+    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(layout.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)

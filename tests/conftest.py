@@ -1,6 +1,6 @@
 import pytest
 
-from assayer.operators import running, tree_paths, tree_walk
+from assayer.operators import slicing, tree_paths, tree_walk
 from assayer.session import get_session
 from tests import awkward_tables
 
@@ -24,7 +24,7 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture
 def small_tasks(monkeypatch):
     """Shrink what one task may hold, so that a few hundred rows count as a hot group."""
-    monkeypatch.setattr(running, "SLICE_ROWS", 32)
+    monkeypatch.setattr(slicing, "SLICE_ROWS", 32)
     monkeypatch.setattr(tree_paths, "TASK_NODES", 100)
     monkeypatch.setattr(tree_walk, "TILE_PAIRS", 100)
     monkeypatch.setattr(tree_walk, "TILE_TREES", 2)

@@ -81,7 +81,7 @@ def test_ties_go_to_the_earlier_feature_and_pure_nodes_stay_leaves(spark):
 @given(st.lists(st.tuples(*[st.integers(0, 4)] * 4), min_size=1, max_size=30), st.integers(1, 6))
 def test_a_branch_takes_a_best_split_at_every_node(rows, max_depth):
     table = np.array(rows, float)
-    x, y, weights = table[:, :2], table[:, 2], table[:, 3]
+    x, y, weights = table[:, :2], table[:, 2], table[:, 3].astype(int)
     weights[0] += 1
     grown = BranchRows(x.T, y).grow(weights, 1, max_depth, 2, np.random.default_rng(0))
     columns = {name: column.to_pylist() for name, column in grown.items()}

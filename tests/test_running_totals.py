@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.operators import running
+from assayer.operators import running, slicing
 from assayer.session import session_settings, small_table
 from tests.awkward_tables import ids, skewed
 from tests.support import by_key
@@ -29,8 +29,8 @@ def as_table(spark, rows):
 def test_totals_are_exact_however_groups_are_sliced(
     spark, rows, monkeypatch, by, slice_rows, max_slices
 ):
-    monkeypatch.setattr(running, "SLICE_ROWS", slice_rows)
-    monkeypatch.setattr(running, "MAX_SLICES", max_slices)
+    monkeypatch.setattr(slicing, "SLICE_ROWS", slice_rows)
+    monkeypatch.setattr(slicing, "MAX_SLICES", max_slices)
     order = [F.col("value"), F.col("key")]
     sums, maxima = {"amount": F.col("amount")}, {"top": F.col("key")}
     actual = by_key(running.running_totals(as_table(spark, rows), by, order, sums, maxima=maxima), "key")
