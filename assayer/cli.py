@@ -53,7 +53,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> JobResult:
-    return TRAINING_JOBS[options.job](_read_lines(spark, options.input, "wine_lines"), options.output)
+    lines = _read_lines(spark, options.input, "wine_lines")
+    return TRAINING_JOBS[options.job](lines, options.output)
 
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> JobResult:

@@ -8,11 +8,13 @@ from assayer.operators import planning, risk
 from assayer.session import cached, run_together
 from assayer.sources.drive_models import DriveModels
 from assayer.sources.score_lines import latest_scores, parse_score_lines
-from assayer.sources.sinks import store
+from assayer.sources.sinks import scratch_tables
 from assayer.sources.tables import distinct_files
 from assayer.sources.verification_store import WorkList, append_to_logs
 from assayer.sources.versioned import VersionedTable
 
+_DECISION = ("is_error", "factor", "file_class", "risk_rank", "selected")
+
 
 def plan_and_log(
     score_lines: DataFrame,
@@ -24,40 +26,38 @@ def plan_and_log(
 ) -> JobResult:
     """Choose the files to read back in every batch, and report mean cost and errors caught.
 
-    Each disk takes its newest valid score line. ``factor`` overrides the batches' own. In
-    ``output``, ``work_list``, ``invalid_lines`` and ``unrated_files`` describe the latest run, while
-    ``logs`` keeps one entry per batch for good: a rerun or restart only adds the missing ones.
+    Each disk takes its newest valid score line, and ``factor`` overrides the batches' own. In
+    ``output``, the tables ``work_list``, ``invalid_lines`` and ``unrated_files`` describe the
+    latest run. ``logs`` keeps one entry per batch for good: a rerun only adds the missing ones.
     """
     spark = write_log.sparkSession
+    files = distinct_files(write_log, "file_path")
 
-    def set_aside(rows: DataFrame, name: str) -> dict[str, int]:
+    def set_aside(rows: DataFrame, columns: list[str], name: str) -> dict[str, int]:
         table = VersionedTable(spark, f"{output}/{name}")
-        table.replace(rows.where(F.col("status") != risk.OK))
+        table.replace(rows.where(F.col("status") != risk.OK).select(*columns, "status"))
         return dict(sorted(table.read().groupBy("status").count().collect()))
 
-    with cached(parse_score_lines(score_lines, models)) as lines:
-        disks, invalid = run_together(
+    def list_and_log(rated: DataFrame) -> DataFrame:
+        plan = planning.plan_verification(rated, batches, factor)
+        plan = plan.withColumn("file_path", F.when(F.col("selected"), F.col("file_path")))
+        plan = hold(plan.select(*files.columns, *_DECISION))
+        # A batch is logged only once its files are on the stored list.
+        WorkList(spark, f"{output}/work_list").replace(planning.work_list(plan))
+        report = planning.verification_report(plan, ("batch_id", "factor", "file_class"))
+        return append_to_logs(report, f"{output}/logs")
+
+    with scratch_tables(spark) as hold, cached(parse_score_lines(score_lines, models)) as lines:
+        disks = hold(risk.calibrate_disks(latest_scores(risk.only_ok(lines)), models))
+        scored = risk.attach_scores(files, disks)
+        scored = hold(scored.select(*files.columns, "status", "risk", "is_error"))
+        logs, invalid, unrated = run_together(
             spark,
-            lambda: store(risk.calibrate_disks(latest_scores(risk.only_ok(lines)), models), "disks"),
-            lambda: set_aside(lines.select(*score_lines.columns, "status"), "invalid_lines"),
+            lambda: list_and_log(risk.only_ok(scored)),
+            lambda: set_aside(lines, score_lines.columns, "invalid_lines"),
+            lambda: set_aside(scored, files.columns, "unrated_files"),
         )
 
-    files = distinct_files(write_log, "file_path")
-    scored = risk.attach_scores(files, disks).select(*files.columns, "status", "risk", "is_error")
-    scored = store(scored, "scored-files")
-    plan = planning.plan_verification(risk.only_ok(scored), batches, factor)
-    decided = plan.select(*files.columns, "is_error", "factor", "file_class", "risk_rank", "selected")
-    plan, unrated = run_together(
-        spark,
-        lambda: store(decided.withColumn("file_path", F.expr("if(selected, file_path, null)")), "plan"),
-        lambda: set_aside(scored.select(*files.columns, "status"), "unrated_files"),
-    )
-
-    # A batch is logged only once its files are on the stored list.
-    WorkList(spark, f"{output}/work_list").replace(planning.work_list(plan))
-    report = planning.verification_report(plan, ("batch_id", "factor", "file_class"))
-    logs = append_to_logs(report, f"{output}/logs")
-
     summary = planning.summarize_batches(logs, ("file_class", "factor")).drop("n_selected")
     return finish(
         summary,

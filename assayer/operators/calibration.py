@@ -86,7 +86,8 @@ def logistic_recalibration(disks: DataFrame, penalty: float = 0.01) -> DataFrame
         log_odds, weights = _points(bins)
         failed = np.tile(bins["is_error"].to_numpy(bool), 2)
         solution = _fit_logistic(log_odds, failed, weights, penalty)
-        return pd.DataFrame([(key[0], bins["n"].sum(), bins["n"][bins["is_error"]].sum(), *solution)])
+        n_failed = bins["n"][bins["is_error"]].sum()
+        return pd.DataFrame([(key[0], bins["n"].sum(), n_failed, *solution)])
 
     schema = (
         "drive_model string, n_disks bigint, n_failed bigint, intercept double, slope double, "

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayer.functions import metrics
 from assayer.functions.numeric import round_to_class
 
-# The metrics that a search can be judged by, each with the sign that makes higher better.
+# The metrics that a search can be decided by, each with the sign that makes higher better.
 METRIC_DIRECTIONS = {"neg_mse": 1, "rmse": -1, "r2": 1}
 # Scores closer than this are a tie.
 SCORE_TOLERANCE = 1e-9
@@ -42,7 +42,7 @@ def mape_accuracy(
 def confusion(
     rows: DataFrame, by: Sequence[str], label: str, prediction: str = "prediction"
 ) -> DataFrame:
-    """Per group, how often each label is rounded to each grade, with recall and precision shares."""
+    """Per group, how often each label is rounded to each grade, and that count's two shares."""
     n = F.col("n")
     return _grade_counts(rows, by, label, prediction).withColumns(
         {

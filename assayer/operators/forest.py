@@ -29,11 +29,14 @@ _PARTITION_ROWS = (25_000, 2_000_000)
 
 @dataclass(frozen=True)
 class ForestSpec:
-    """What a forest learns from and how it grows. ``key`` is unique and all values are finite."""
+    """What a forest learns from and how it grows.
+
+    All values must be finite. ``key`` names the unique column by which rows are resampled.
+    """
 
     features: Sequence[str]
     label: str
-    key: str
+    key: str = "id"
     n_trees: int = 20
     max_depth: int = 10
     feature_share: float = 1 / 3
@@ -96,6 +99,8 @@ def predict_out_of_fold(
     folded: DataFrame, spec: ForestSpec, folds: Sequence[int], output: str = "prediction"
 ) -> DataFrame:
     """Predict each ``fold`` with a forest fitted on the others. The fits run side by side."""
+    if not folds:
+        return folded.withColumn(output, F.lit(None).cast("double"))
     fold = F.col("fold")
     fits = (partial(fit_forest, folded.where(fold != held_out), spec) for held_out in folds)
     models = run_together(folded.sparkSession, *fits)
@@ -148,10 +153,10 @@ def tree_nodes(spark: SparkSession, model: PipelineModel) -> DataFrame:
     levels = f"sequence(0, {forest.getMaxDepth()})"
     numbered = f"""transform(nodes, node ->
         (aggregate({levels}, (0 AS id, 1L AS no), {step}).no AS node_no, node AS node))"""
-    fields = F.struct("id", "leftChild", "rightChild", "split", "rawCount", "prediction", "impurity")
+    fields = ["id", "leftChild", "rightChild", "split", "rawCount", "prediction", "impurity"]
     nodes = (
         saved.groupBy("treeID")
-        .agg(F.sort_array(F.collect_list(fields)).alias("nodes"))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("nodes"))
         .selectExpr("treeID", f"inline({numbered})")
         .select("treeID", "node_no", "node.*")
     )

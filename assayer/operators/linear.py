@@ -83,7 +83,8 @@ class CrossValidation:
 
     def out_of_fold_prediction(self) -> Column:
         """Each row's prediction by the model that was fitted without its ``fold``."""
-        cases = [F.when(F.col("fold") == at, model.prediction()) for at, model in self.models.items()]
+        fold = F.col("fold")
+        cases = [F.when(fold == at, model.prediction()) for at, model in self.models.items()]
         return F.coalesce(*cases, F.lit(None).cast("double"))
 
     @property
@@ -150,7 +151,7 @@ def cross_validate(
 def tune_lasso(
     folds: Mapping[int, Moments], alphas: Sequence[float] = LASSO_ALPHAS
 ) -> tuple[dict[float, CrossValidation], float]:
-    """Cross-validate each alpha. Returns the results, and the lowest alpha with the best mean R2."""
+    """Cross-validate each alpha. Returns the results and the lowest alpha with the best R2."""
     results = {alpha: cross_validate(partial(fit_lasso, alpha=alpha), folds) for alpha in alphas}
     merit = {a: -np.inf if cv.r2_mean is None else cv.r2_mean for a, cv in results.items()}
     best = max(merit.values())
@@ -207,6 +208,8 @@ def fit_elastic_net_pipeline(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     # MLlib reads the rows a second time for its training summary.
     with cached(rows.select(*features, label)) as training:
+        if training.isEmpty():
+            raise ValueError("a model needs at least one training row")
         return Pipeline(stages=[assembler, regression]).fit(training)
 
 

@@ -12,7 +12,7 @@ from assayer.session import small_table
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Per column, how many values are missing, and the range, moments and ``label_corr`` of the rest.
+    """Per column, the missing values, and the range, moments and ``label_corr`` of the rest.
 
     All columns are profiled in one pass, and each gets its row even if there is no data.
     """

@@ -5,12 +5,15 @@ into slices of consecutive rows (see :mod:`slicing`). Each slice is windowed on
 shifted by the totals of the slices before it.
 """
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate, takewhile
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assayer.operators.slicing import Slices, find_slices
+from assayer.operators.slicing import Slices, find_slices, sort_key
+from assayer.session import cached
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -61,6 +64,47 @@ def with_rank(
     return running_totals(rows, by, order, {"rows": F.lit(1)}, group_data=group_data)
 
 
+def cut_into_runs(
+    rows: DataFrame, order: Sequence[Column], lengths: Callable[[int], Sequence[int]]
+) -> tuple[Column, list[int]]:
+    """Cut all rows, in order, into runs of the lengths that ``lengths`` gives for their number.
+
+    Returns an expression for a row's run, from 0, and those lengths. Only the keys at which runs
+    start are looked up, by counting the slices and sorting the few that hold one. The rows
+    themselves are neither shuffled nor sorted.
+    """
+    key = sort_key(order)
+    sliced = find_slices(rows, [], order).assign(rows).select("_slice", key.alias("key"))
+    with cached(sliced) as keys:
+        counts = dict(keys.groupBy("_slice").count().collect())
+        sizes = [counts.get(number, 0) for number in range(max(counts, default=0) + 1)]
+        *slice_starts, total = accumulate(sizes, initial=0)
+        run_lengths = list(lengths(total))
+
+        starts = []
+        for place in takewhile(lambda place: place < total, accumulate(run_lengths)):
+            number = bisect_right(slice_starts, place) - 1
+            starts.append((number, place - slice_starts[number]))
+        first_keys = _keys_at(keys, starts)
+
+    key_type = sliced.schema["key"].dataType
+    passed = (key >= F.struct(*map(F.lit, first_keys[start])).cast(key_type) for start in starts)
+    return sum((start.cast("int") for start in passed), F.lit(0)), run_lengths
+
+
+def _keys_at(keys: DataFrame, places: list[tuple[int, int]]) -> dict[tuple[int, int], Row]:
+    """The keys at some places, each given as a slice and a position in it."""
+    if not places:
+        return {}
+    position = F.row_number().over(Window.partitionBy("_slice").orderBy("key")) - 1
+    found = (
+        keys.where(F.col("_slice").isin([number for number, _ in places]))
+        .withColumn("position", position)
+        .where(" OR ".join(f"_slice = {number} AND position = {at}" for number, at in places))
+    )
+    return {(number, at): key for number, key, at in found.collect()}
+
+
 def _window_totals(window: WindowSpec, sums: Mapping, maxima: Mapping) -> dict[str, Column]:
     earlier, whole = window.rowsBetween(*_EARLIER_ROWS), window.rowsBetween(*_ALL_ROWS)
     totals = {f"{name}_before": F.max(f"_{name}").over(earlier) for name in maxima}

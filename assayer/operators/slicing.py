@@ -46,7 +46,7 @@ class Slices:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: the number of cuts at or below a row, found by binary search."""
         rows = self._with_cuts(rows)
-        rows = rows.withColumns({"_key": _sort_key(self.order), "_slice": F.lit(0)})
+        rows = rows.withColumns({"_key": sort_key(self.order), "_slice": F.lit(0)})
         for bit in reversed(range(max(self.most_cuts, 1).bit_length())):
             step = 1 << bit
             further = f"if(get(_cuts, _slice + {step - 1}) <= _key, _slice + {step}, _slice)"
@@ -72,30 +72,36 @@ class Slices:
 def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Slices | None:
     """Choose cuts for the large groups; ``None`` if there are groups and each fits one task."""
     draw = uniform_draw("slices", 0, order[-1]).alias("draw")
-    keyed = rows.select(_group(by).alias("_group"), _sort_key(order).alias("key"), draw)
+    keyed = rows.select(_group(by).alias("_group"), sort_key(order).alias("key"), draw)
     sample = _bounded_sample(keyed)
 
     sampled_keys = defaultdict(list)
     for group, key, _ in sample:
         sampled_keys[group].append(key)
-    step = _SAMPLES_PER_SLICE
-    cuts = {g: sorted(keys)[step::step] for g, keys in sampled_keys.items() if len(keys) >= 2 * step}
+    large = {g: keys for g, keys in sampled_keys.items() if len(keys) >= 2 * _SAMPLES_PER_SLICE}
+    cuts = {g: sorted(keys)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE] for g, keys in large.items()}
     if by and not cuts:
         return None
 
     # Where few rows lie in cut groups, it is cheaper to read only those again than to go over the
     # shuffle of all rows.
     leading = {group[0] for group in cuts}
-    selective = 2 * sum(len(sampled_keys[group]) for group in cuts) < len(sample)
+    selective = 2 * sum(map(len, large.values())) < len(sample)
     scan_filter = F.lit(True)
     if by and selective and len(leading) <= _MAX_FILTER_VALUES and None not in leading:
         scan_filter = F.col(by[0]).isin(list(leading))
 
-    schema = StructType([keyed.schema["_group"]]).add("_cuts", ArrayType(keyed.schema["key"].dataType))
+    group_field, key_field, _ = keyed.schema
+    schema = StructType([group_field]).add("_cuts", ArrayType(key_field.dataType))
     table = small_table(rows.sparkSession, cuts.items() or [((0,), [])], schema)
     return Slices(by, order, table, max(map(len, cuts.values()), default=0), scan_filter)
 
 
+def sort_key(order: Sequence[Column]) -> Column:
+    """Several sort keys as one struct that compares the same way."""
+    return F.struct(*(key.alias(f"key_{place}") for place, key in enumerate(order)))
+
+
 def _bounded_sample(keyed: DataFrame) -> list[Row]:
     """Rows at the rate that gives slices of ``SLICE_ROWS``, thinned out if those are too many."""
     limit = MAX_SLICES * _SAMPLES_PER_SLICE
@@ -109,8 +115,5 @@ def _bounded_sample(keyed: DataFrame) -> list[Row]:
 
 
 def _group(by: Sequence[str]) -> Column:
+    """Without grouping columns, all rows form the one group ``(0,)``."""
     return F.struct(*by or [F.lit(0)])
-
-
-def _sort_key(order: Sequence[Column]) -> Column:
-    return F.struct(*(key.alias(f"key_{place}") for place, key in enumerate(order)))

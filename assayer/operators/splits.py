@@ -4,6 +4,7 @@ Rows need a unique ``key``. What a row is assigned depends on keys and the seed,
 partitioning or row order.
 """
 
+import math
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -11,14 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.draws import shuffle_key, uniform_draw
-from assayer.operators.running import with_rank
+from assayer.operators.running import cut_into_runs, with_rank
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.2
 RANDOM_SPLIT_SEED = 57104
 
-_RANK_COLUMNS = ("rows_before", "rows_total")
-
 
 class Sets(NamedTuple):
     """The two sides of a split."""
@@ -44,10 +43,13 @@ def exact_split(
     rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = 0
 ) -> DataFrame:
     """Add ``split`` with exactly ``n_test`` test rows: the given share, rounded up."""
-    ranked = with_rank(rows, [], _shuffled("split", seed, key))
-    sized = ranked.withColumn("n_test", _share_rounded_up("rows_total", test_share))
-    is_test = F.col("rows_before") < F.col("n_test")
-    return sized.withColumn("split", _side(is_test)).drop(*_RANK_COLUMNS)
+
+    def sizes(n: int) -> tuple[int, int]:
+        n_test = math.ceil(n * _as_fraction(test_share))
+        return n_test, n - n_test
+
+    run, (n_test, _) = cut_into_runs(rows, _shuffled("split", seed, key), sizes)
+    return rows.withColumns({"split": _side(run == 0), "n_test": F.lit(n_test).cast("bigint")})
 
 
 def stratified_split(
@@ -63,7 +65,7 @@ def stratified_split(
     quotas = _label_quotas(labelled, label, test_share)
     ranked = with_rank(labelled, [label], _shuffled("split", seed, key), group_data=quotas)
     is_test = F.col("rows_before") < F.col("label_test_rows")
-    return ranked.withColumn("split", _side(is_test)).drop(*_RANK_COLUMNS)
+    return ranked.withColumn("split", _side(is_test)).drop("rows_before", "rows_total")
 
 
 def assign_folds(rows: DataFrame, key: str, folds: int = 5, seed: int = 0) -> DataFrame:
@@ -76,42 +78,38 @@ def contiguous_folds(rows: DataFrame, key: str, folds: int = 5) -> DataFrame:
 
     Adds ``fold`` and its size, ``fold_rows``.
     """
-    return _cut_into_folds(with_rank(rows, [], [F.col(key)]), folds)
+    return _cut_into_folds(rows, [F.col(key)], folds)
 
 
 def shuffled_folds(rows: DataFrame, key: str, folds: int = 5, seed: int = 0) -> DataFrame:
     """Like :func:`contiguous_folds`, in random order."""
-    return _cut_into_folds(with_rank(rows, [], _shuffled("fold", seed, key)), folds)
+    return _cut_into_folds(rows, _shuffled("fold", seed, key), folds)
 
 
-def _cut_into_folds(ranked: DataFrame, folds: int) -> DataFrame:
+def _cut_into_folds(rows: DataFrame, order: list[Column], folds: int) -> DataFrame:
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
-    size, n_larger = f"(rows_total div {folds})", f"(rows_total % {folds})"
-    fold = (
-        f"if(rows_before < {n_larger} * ({size} + 1),"
-        f" rows_before div ({size} + 1), (rows_before - {n_larger}) div {size})"
-    )
-    return (
-        ranked.withColumn("fold", F.expr(fold).cast("int"))
-        .withColumn("fold_rows", F.expr(f"{size} + int(fold < {n_larger})"))
-        .drop(*_RANK_COLUMNS)
+    fold, sizes = cut_into_runs(
+        rows, order, lambda n: [n // folds + (at < n % folds) for at in range(folds)]
     )
+    fold_rows = F.lit(sizes)[F.col("fold")].cast("bigint")
+    return rows.withColumn("fold", fold).withColumn("fold_rows", fold_rows)
 
 
 def _label_quotas(rows: DataFrame, label: str, test_share: float) -> DataFrame:
     """The windows here see one row per label."""
     sizes = rows.groupBy(label).agg(F.count("*").alias("label_rows"))
     all_labels = Window.partitionBy()
-    # The product of two row counts can pass the range of a long.
-    product = "n_test * label_rows"
+    numerator, denominator = _as_fraction(test_share).as_integer_ratio()
+    n_test = F.expr(f"(n * {numerator} + {denominator - 1}) div {denominator}")
     shares = (
         sizes.withColumn("n", F.sum("label_rows").over(all_labels))
-        .withColumn("n_test", _share_rounded_up("n", test_share).cast("decimal(18, 0)"))
-        .selectExpr("*", f"{product} div n AS whole", f"{product} % n AS remainder")
+        # The product of two row counts can pass the range of a long.
+        .withColumn("n_test", n_test.cast("decimal(18, 0)"))
+        .selectExpr("*", "n_test * label_rows div n AS whole", "n_test * label_rows % n AS rest")
     )
     places_left = F.col("n_test") - F.sum("whole").over(all_labels)
-    turn = F.row_number().over(all_labels.orderBy(F.desc("remainder"), label))
+    turn = F.row_number().over(all_labels.orderBy(F.desc("rest"), label))
     quota = F.col("whole") + (turn <= places_left).cast("int")
     return shares.select(label, "label_rows", quota.alias("label_test_rows"))
 
@@ -124,11 +122,6 @@ def _side(is_test: Column) -> Column:
     return F.when(is_test, TEST).otherwise(TRAIN)
 
 
-def _share_rounded_up(count: str, share: float) -> Column:
-    numerator, denominator = _as_fraction(share).as_integer_ratio()
-    return F.expr(f"({count} * {numerator} + {denominator - 1}) div {denominator}")
-
-
 def _as_fraction(share: float) -> Fraction:
     if not 0 < share < 1:
         raise ValueError("the test share must lie strictly between 0 and 1")

@@ -31,7 +31,7 @@ def score_linear(wines: DataFrame, models: DataFrame, output: str = "prediction"
 
 
 def score_forest(wines: DataFrame, nodes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Per wine, ``n_trees`` and the mean (``prediction``), ``lowest`` and ``highest`` of its leaves.
+    """Per wine, ``n_trees``, and its leaves' mean (``prediction``), ``lowest`` and ``highest``.
 
     The last three are null for a wine that has no tree or lacks a measure.
     """
@@ -117,7 +117,8 @@ def refresh_node_statistics(rated: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def forest_size_curve(rated: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per tree, its own RMSE and that of its winery's trees up to it, in order of ``tree_id``."""
-    votes = _reach_trees(rated, nodes, ["sample_id", "winery_id", LABEL], ["tree_id", "mean_quality"])
+    keep = ["sample_id", "winery_id", LABEL]
+    votes = _reach_trees(rated, nodes, keep, ["tree_id", "mean_quality"])
     # A window holds one wine's votes, however many wines its winery has.
     so_far = Window.partitionBy("sample_id").orderBy("tree_id")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)

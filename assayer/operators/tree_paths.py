@@ -25,7 +25,7 @@ _CYCLE = "the child links of a tree form a cycle"
 
 
 def child_steps(nodes: DataFrame, *parent_columns: str) -> DataFrame:
-    """One row per child of a split: its ``node_id``, ``went_left``, ``parent_id`` and ``parent_*``."""
+    """Per child of a split, its ``node_id``, ``went_left``, ``parent_id`` and ``parent_*``."""
     return nodes.where(tree_walk.is_split()).selectExpr(
         "node_id AS parent_id",
         *(f"{name} AS parent_{name}" for name in parent_columns),
@@ -128,7 +128,8 @@ def _passes(links: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _follow_links(state: DataFrame, names: list[str]) -> DataFrame:
     """Double each ``_link``, and add the named values of the node it led to as ``_above``."""
-    targets = state.select(F.col("node_id").alias("_link"), F.struct("_link", *names).alias("_above"))
+    above = F.struct("_link", *names).alias("_above")
+    targets = state.select(F.col("node_id").alias("_link"), above)
     linking = state.where("_link IS NOT NULL").join(targets, "_link", "left")
     followed = linking.unionByName(state.where("_link IS NULL"), allowMissingColumns=True)
     return followed.withColumn("_link", F.col("_above._link"))

@@ -1,4 +1,4 @@
-"""Calibrating the disks' failure scores and judging how good they are."""
+"""Calibrating the disks' failure scores and measuring how good they are."""
 
 from pyspark.sql import DataFrame, SparkSession
 

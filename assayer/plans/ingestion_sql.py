@@ -60,7 +60,7 @@ parsed AS (
         {integer("fields[12]")} AS grade
     FROM split
 ),
-judged AS (
+classified AS (
     SELECT *,
         CASE WHEN {trimmed("raw_line")} = '' THEN 'blank'
              WHEN len(fields) <> 12 THEN 'field_count'
@@ -71,7 +71,7 @@ judged AS (
 )
 SELECT line_id, file_name, status, {_TYPED_MEASURES},
     CASE WHEN status = 'ok' THEN grade END AS quality
-FROM judged
+FROM classified
 """
 
 WINE_FILE_SCHEMAS = f"""

@@ -58,7 +58,7 @@ def random_split(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def exact_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shuffle the wines into sets of exact sizes, 80/20."""
-    sets = _deliver(splits.exact_split(read_wine_records(spark, data_dir), "sample_id"), output)
+    sets = _deliver(splits.exact_split(read_wines(spark, data_dir), "sample_id"), output)
     return sets.select("sample_id", LABEL, "split", "n_test")
 
 
@@ -66,9 +66,8 @@ def stratified_split(spark: SparkSession, data_dir: str, output: str | None = No
     """Split the graded wines 80/20 so that both sets keep the proportions of the grades."""
     wines = read_wine_records(spark, data_dir)
     sets = _deliver(splits.stratified_split(wines, "sample_id", LABEL), output)
-    return sets.selectExpr(
-        "sample_id", LABEL, "split", "label_rows AS grade_rows", "label_test_rows AS grade_test_rows"
-    )
+    quotas = ("label_rows AS grade_rows", "label_test_rows AS grade_test_rows")
+    return sets.selectExpr("sample_id", LABEL, "split", *quotas)
 
 
 def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging past tuning runs by the predictions they logged for held-out wines.
+"""Scoring past tuning runs by the predictions they logged for held-out wines.
 
 Every analysis counts each logged prediction once, if it is finite and has a true grade.
 """
@@ -26,7 +26,7 @@ def mape_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run judged as a classifier: the weighted F1 of its predictions rounded to grades."""
+    """Every run scored as a classifier: the weighted F1 of its predictions rounded to grades."""
     return evaluation.weighted_f1(read_predictions(spark, data_dir), _RUN, LABEL)
 
 

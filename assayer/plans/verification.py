@@ -16,7 +16,7 @@ from assayer.plans.disks import read_calibrated_disks, read_usable_disks
 from assayer.session import run_together
 from assayer.sources.drive_models import PRESETS, read_drive_models
 from assayer.sources.score_lines import latest_scores, merge_scores, parse_score_lines
-from assayer.sources.sinks import store, write_table
+from assayer.sources.sinks import scratch_tables, store, write_table
 from assayer.sources.storage import work_folder
 from assayer.sources.tables import read_files, read_table
 from assayer.sources.verification_store import WorkList, append_to_logs
@@ -128,7 +128,7 @@ def batch_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file class and factor, the batches' mean cost and errors caught at the scores on record."""
+    """Per file class and factor, the mean cost and errors caught at the scores on record."""
     return planning.summarize_batches(read_batch_results(spark, data_dir), ("file_class", "factor"))
 
 
@@ -192,8 +192,8 @@ def replan_after_rescore(
     stored = WorkList(spark, output or work_folder(spark, "work-list"))
 
     def plan_from(disk_scores: DataFrame) -> DataFrame:
-        disks = risk.usable_disks(disk_scores, models)
-        return planning.work_list(planning.plan_verification(risk.rate_files(files, disks), batches))
+        rated = risk.rate_files(files, risk.usable_disks(disk_scores, models))
+        return planning.work_list(planning.plan_verification(rated, batches))
 
     def store_first_list() -> None:
         if not stored.exists():
@@ -201,10 +201,11 @@ def replan_after_rescore(
 
     def replan() -> DataFrame:
         lines = risk.only_ok(parse_score_lines(read_table(spark, data_dir, "score_lines"), models))
-        return plan_from(store(merge_scores(record, latest_scores(lines)), "rescored-disks"))
+        return plan_from(hold(merge_scores(record, latest_scores(lines))))
 
-    _, wanted = run_together(spark, store_first_list, replan)
-    changes = stored.update_to(wanted)
+    with scratch_tables(spark) as hold:
+        _, wanted = run_together(spark, store_first_list, replan)
+        changes = stored.update_to(wanted)
     return changes.where(F.col("change") != "moved").select("file_id", "batch_id", "change")
 
 

@@ -27,7 +27,7 @@ def get_session(
     name: str = "assayer", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session. The master and all sizing are left to the launcher unless given."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -94,7 +94,7 @@ def read_score_folders(spark: SparkSession, path: str, models: DriveModels) -> D
         SCORE_FIELD: ("score", "double"),
         FAILED_FIELD: ("failed", "int"),
     }
-    folder = F.substring_index(F.split_part("source_path", F.lit("/"), F.lit(-2)), "drive_model=", -1)
+    folder = F.expr("substring_index(split_part(source_path, '/', -2), 'drive_model=', -1)")
     # Spark escapes some characters of a partition folder's name.
     unescaped = F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
     scores = read_positional(spark, path, columns)

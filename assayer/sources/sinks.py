@@ -1,11 +1,13 @@
 """Writing results as plain Parquet tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from assayer.functions.columns import quoted
-from assayer.sources.storage import Folder, work_folder
+from assayer.sources.storage import Folder, scratch_folder, work_folder
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -19,6 +21,14 @@ def store(rows: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
     return write_table(rows, path or work_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like :func:`store` whose tables last only until the end of the block."""
+    numbers = count()
+    with scratch_folder(spark) as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+
+
 def append_missing(
     rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -30,7 +40,10 @@ def append_missing(
     missing = rows
     if Folder(rows.sparkSession, path).exists():
         missing = rows.join(read_like(rows, path).select(*key), list(key), "left_anti")
-    missing.write.mode("append").partitionBy(*partition_by).parquet(path)
+    # With the default algorithm, a commit would also publish the tasks that a killed run had
+    # finished, whose rows are now being written again.
+    writer = missing.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    writer.mode("append").partitionBy(*partition_by).parquet(path)
     return read_like(rows, path)
 
 

@@ -1,10 +1,12 @@
 """Shared storage: fresh work folders, and small files on any Hadoop file system.
 
-Nothing here, or anywhere else in the package, overwrites or deletes a path.
+The package never overwrites a path, and removes none but the scratch folders that it makes here.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/assayer/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, uniquely named work folder, and remove it at the end of the block."""
+    path = work_folder(spark, "scratch")
+    files, to_path = _file_system(spark, path)
+    files.mkdirs(to_path(path))
+    try:
+        yield path
+    finally:
+        files.delete(to_path(path), True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of rows in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -45,9 +59,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._files = self._to_path(self.path).getFileSystem(settings)
+        self._files, self._to_path = _file_system(spark, self.path)
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -74,3 +86,9 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and its class of paths."""
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), to_path

@@ -71,4 +71,5 @@ def append_to_logs(report: DataFrame, path: str) -> DataFrame:
     readable = F.substring(F.regexp_replace(name, r"[^\w-]", "_"), 1, 100)
     folder = F.when(readable == name, name).otherwise(F.concat_ws(".", readable, F.sha1(name)))
     entries = report.withColumn("log_name", log_name()).withColumn("log", folder)
-    return append_missing(entries.hint("rebalance", "log"), path, ["batch_id"], partition_by=["log"])
+    by_log = entries.hint("rebalance", "log")
+    return append_missing(by_log, path, key=["batch_id"], partition_by=["log"])

@@ -40,7 +40,7 @@ class VersionedTable:
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._key = list(key)
+        self.key = list(key)
         self._compact_after = compact_after
 
     def exists(self, before: int | None = None) -> bool:
@@ -76,7 +76,7 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Add rows, at most one per key, in place of stored rows with the same key."""
-        if not self._key:
+        if not self.key:
             raise ValueError("an upsert needs a table with a key")
         return self._commit(rows, _UPSERT, version)
 
@@ -125,7 +125,7 @@ class VersionedTable:
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct("*"), _VERSION).alias("newest")
-        return rows.groupBy(*self._key).agg(newest).select("newest.*")
+        return rows.groupBy(*self.key).agg(newest).select("newest.*")
 
 
 def _since_last_full(steps: list[_Step]) -> list[_Step]:

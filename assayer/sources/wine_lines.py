@@ -11,7 +11,7 @@ from assayer.sources.ingest import Ingested, ingest
 from assayer.sources.tables import LABEL, MEASURES
 
 SEPARATOR = ";"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _DATA_LINE = f"(?:{text.NUMBER_FIELD}{SEPARATOR}){{{len(MEASURES)}}}{text.INTEGER_FIELD}"
 
@@ -28,9 +28,9 @@ def parse_wine_lines(lines: DataFrame) -> DataFrame:
         f"try_cast(if(_numeric, get(_fields, {place}), null) AS {kind}) AS {name}"
         for place, (name, kind) in enumerate(types.items())
     ]
-    typed = lines.withColumns(
-        {"_fields": F.split(raw_line, SEPARATOR), "_numeric": text.matches_whole(raw_line, _DATA_LINE)}
-    ).selectExpr("*", *casts)
+    numeric = text.matches_whole(raw_line, _DATA_LINE)
+    split = lines.withColumns({"_fields": F.split(raw_line, SEPARATOR), "_numeric": numeric})
+    typed = split.selectExpr("*", *casts)
 
     status = (
         F.when(F.col(LABEL).isNotNull() & all_finite(MEASURES), "ok")

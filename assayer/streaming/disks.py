@@ -7,7 +7,7 @@ from assayer.operators.risk import OK, only_ok
 from assayer.session import run_together
 from assayer.sources.drive_models import DriveModels
 from assayer.sources.score_lines import latest_scores, parse_score_lines
-from assayer.streaming.runner import StreamingJob, combine_with_stored
+from assayer.streaming.runner import StreamingJob, upsert_combined
 
 
 class LatestDiskScores(StreamingJob):
@@ -23,11 +23,11 @@ class LatestDiskScores(StreamingJob):
         return parse_score_lines(stream, self._models)
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        new = latest_scores(only_ok(rows))
-        latest = combine_with_stored(self.scores, new, ["disk_id"], latest_scores, delivery)
-        calibrated = self._models.with_probability(latest)
+        def newest(lines: DataFrame) -> DataFrame:
+            return self._models.with_probability(latest_scores(lines))
+
         run_together(
             self.spark,
-            lambda: self.scores.upsert(calibrated, delivery),
+            lambda: upsert_combined(self.scores, latest_scores(only_ok(rows)), newest, delivery),
             lambda: self.quarantine.append(rows.where(F.col("status") != OK), delivery),
         )

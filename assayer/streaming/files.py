@@ -3,6 +3,8 @@
 ``disks`` are calibrated disks (see :func:`assayer.operators.risk.calibrate_disks`).
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from assayer.functions.clock import utc_hour
 from assayer.functions.probability import within_target
 from assayer.operators import planning, risk
 from assayer.session import cached
-from assayer.sources.sinks import store
-from assayer.streaming.runner import StreamingJob, combine_with_stored
+from assayer.sources.sinks import scratch_tables
+from assayer.streaming.runner import StreamingJob, upsert_combined
 
 _FILE = ("file_id", "batch_id", "disk_id", "size_blocks", "written_at")
 _RATED_FILE = ("file_id", "batch_id", "size_blocks", "risk", "is_error")
@@ -38,14 +40,14 @@ class FileRisks(_FileJob):
         self.quarantine = self.table("quarantine")
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        with cached(risk.attach_scores(rows, self._disks).select(*_FILE, "status", "risk")) as files:
-            unrated = files.where(F.col("status") != risk.OK).drop("risk")
-            self.risks.append(risk.only_ok(files), delivery)
-            self.quarantine.append(unrated, delivery)
+        scored = risk.attach_scores(rows, self._disks).select(*_FILE, "status", "risk")
+        with cached(scored):
+            self.risks.append(risk.only_ok(scored), delivery)
+            self.quarantine.append(scored.where(F.col("status") != risk.OK).drop("risk"), delivery)
 
 
 class BatchErrorRates(_FileJob):
-    """Keep each batch's error rate per bit current in ``rates``, from sums and not from its files."""
+    """Keep each batch's error rate per bit current in ``rates``, by adding to its sums."""
 
     def __init__(
         self, spark: SparkSession, folder: str, disks: DataFrame, batches: DataFrame
@@ -55,12 +57,11 @@ class BatchErrorRates(_FileJob):
         self.rates = self.table("rates", "batch_id")
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        def add_up(parts: DataFrame) -> DataFrame:
-            return parts.groupBy("batch_id").agg(*(F.sum(c).alias(c) for c in risk.RISK_SUMS))
+        def rates(parts: DataFrame) -> DataFrame:
+            sums = parts.groupBy("batch_id").agg(*(F.sum(c).alias(c) for c in risk.RISK_SUMS))
+            return risk.error_rates(sums, self._batches)
 
-        new = risk.risk_sums(self._rate(rows))
-        sums = combine_with_stored(self.rates, new, ["batch_id"], add_up, delivery)
-        self.rates.upsert(risk.error_rates(sums, self._batches), delivery)
+        upsert_combined(self.rates, risk.risk_sums(self._rate(rows)), rates, delivery)
 
 
 class HourlyRisk(_FileJob):
@@ -81,9 +82,7 @@ class HourlyRisk(_FileJob):
             F.col("risk").alias("expected_errors"),
             F.col("risk").alias("max_risk"),
         )
-        new = self._add_up(per_file)
-        hours = combine_with_stored(self.hours, new, self._KEY, self._add_up, delivery)
-        self.hours.upsert(hours, delivery)
+        upsert_combined(self.hours, self._add_up(per_file), self._add_up, delivery)
 
     def _add_up(self, parts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("n_files", "total_blocks", "expected_errors")]
@@ -91,7 +90,7 @@ class HourlyRisk(_FileJob):
 
 
 class _PlanningJob(_FileJob):
-    """Keeps every rated file in ``files``, so that a batch can be planned over all it has so far."""
+    """Keeps every rated file in ``files``, to plan a batch over all that it has so far."""
 
     def __init__(
         self, spark: SparkSession, folder: str, disks: DataFrame, batches: DataFrame
@@ -100,11 +99,17 @@ class _PlanningJob(_FileJob):
         self._batches = batches
         self.files = self.table("files")
 
-    def _files_of_touched_batches(self, rows: DataFrame, delivery: int) -> DataFrame:
+    def deliver(self, rows: DataFrame, delivery: int) -> None:
         rated = self._rate(rows).select(*_RATED_FILE, F.lit(delivery).alias("arrived_in"))
         self.files.append(rated, delivery)
-        touched = self.files.read_version(delivery).select("batch_id").distinct()
-        return self.files.read(keys=store(touched, "touched-batches"))
+        with scratch_tables(self.spark) as hold:
+            # Once stored, the list has a known size, and Spark broadcasts it if it is short.
+            touched = hold(self.files.read_version(delivery).select("batch_id").distinct())
+            self._replan(self.files.read(keys=touched), delivery)
+
+    @abstractmethod
+    def _replan(self, files: DataFrame, delivery: int) -> None:
+        """Act on all files so far of the batches that a delivery touches."""
 
 
 class VerificationReports(_PlanningJob):
@@ -117,12 +122,11 @@ class VerificationReports(_PlanningJob):
         self.plan = self.table("plan", "file_id")
         self.report = self.table("report", "batch_id")
 
-    def deliver(self, rows: DataFrame, delivery: int) -> None:
-        files = self._files_of_touched_batches(rows, delivery)
+    def _replan(self, files: DataFrame, delivery: int) -> None:
         plan = planning.plan_verification(files, self._batches)
         self.plan.upsert(plan.select(*_RATED_FILE, "factor", "risk_rank", "selected"), delivery)
-        replanned = self.plan.read_version(delivery)
-        self.report.upsert(planning.verification_report(replanned, ("batch_id", "factor")), delivery)
+        stored = self.plan.read_version(delivery)
+        self.report.upsert(planning.verification_report(stored, ("batch_id", "factor")), delivery)
 
 
 class EarlyVerification(_PlanningJob):
@@ -139,8 +143,7 @@ class EarlyVerification(_PlanningJob):
         super().__init__(spark, folder, disks, batches)
         self.choices = self.table("choices")
 
-    def deliver(self, rows: DataFrame, delivery: int) -> None:
-        files = self._files_of_touched_batches(rows, delivery)
+    def _replan(self, files: DataFrame, delivery: int) -> None:
         if self.choices.exists(before=delivery):
             # A chosen file still counts toward its batch's size, but is no longer a risk.
             earlier = self.choices.read(before=delivery).select("file_id", "chosen_in")

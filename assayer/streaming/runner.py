@@ -9,7 +9,7 @@ watermark to drop rows or forget keys; the keys seen so far are kept off the hea
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -44,9 +44,10 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With ``every``, such as ``"1 minute"``, the job runs until stopped."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self._deliver_once).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         with session_settings(stream.sparkSession, _STATE_SETTINGS):
-            return writer.start(outputMode="update", checkpointLocation=f"{self.folder}/checkpoint")
+            return writer.foreachBatch(self._deliver_once).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -67,15 +68,17 @@ class StreamingJob(ABC):
                 self.deliver(rows, delivery)
 
 
-def combine_with_stored(
-    table: VersionedTable,
-    new: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    delivery: int,
-) -> DataFrame:
-    """Combine a delivery's per-key figures with what was stored for those keys before it."""
+def upsert_combined(
+    table: VersionedTable, new: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: int
+) -> None:
+    """Update the keys that a delivery touches.
+
+    ``new`` holds the delivery's own figures per key. ``combine`` gets them together with those
+    stored for the same keys before, and returns one row per key.
+    """
     if not table.exists(before=delivery):
-        return new
-    stored = table.read(before=delivery, keys=new.select(*key)).select(*new.columns)
-    return combine(new.union(stored))
+        table.upsert(combine(new), delivery)
+        return
+    with cached(new):
+        stored = table.read(before=delivery, keys=new.select(*table.key))
+        table.upsert(combine(new.union(stored.select(*new.columns))), delivery)

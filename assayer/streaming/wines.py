@@ -43,7 +43,10 @@ class WineScoring(StreamingJob):
             scored = score_both(rows.where(complete), self._linear_models, self._tree_nodes)
             self.predictions.append(scored, delivery)
 
-        run_together(self.spark, score, lambda: self.quarantine.append(rows.where(~complete), delivery))
+        def set_aside() -> None:
+            self.quarantine.append(rows.where(~complete), delivery)
+
+        run_together(self.spark, score, set_aside)
 
 
 class DailyMetrics(StreamingJob):
@@ -147,18 +150,18 @@ class ForestRetraining(StreamingJob):
         serving_delivery, serving_name = self._serving(before=delivery)
         recent = self._recent_wines(held_out)
 
-        def judge(model: PipelineModel) -> tuple[int, float | None]:
+        def score(model: PipelineModel) -> tuple[int, float | None]:
             scored = forest.predict(model, recent)
             return tuple(scored.agg(F.count("*"), metrics.rmse(LABEL, "prediction")).first())
 
-        def judge_incumbent() -> float | None:
+        def score_incumbent() -> float | None:
             path = f"{self.folder}/{serving_name}"
-            return judge(PipelineModel.load(path))[1] if serving_name else None
+            return score(PipelineModel.load(path))[1] if serving_name else None
 
         candidate, incumbent_rmse = run_together(
-            self.spark, lambda: forest.fit_forest(train, self._spec), judge_incumbent
+            self.spark, lambda: forest.fit_forest(train, self._spec), score_incumbent
         )
-        n_recent, candidate_rmse = judge(candidate)
+        n_recent, candidate_rmse = score(candidate)
         promoted = not serving_name or (n_recent > 0 and candidate_rmse < incumbent_rmse)
         if promoted:
             serving_delivery, serving_name = delivery, f"models/{delivery}-{uuid.uuid4().hex}"

@@ -77,7 +77,7 @@ def wine(chance: random.Random) -> tuple[list[float], int]:
 
 
 def wine_samples(chance: random.Random, wineries: list[int], count: int) -> list:
-    vineyards = ["Côte", "Côte", "côte ", "", "坂", "x" * 1_500, None, *"abcdefg"]
+    vineyards = ["Côte", "Co\u0302te", "côte ", "", "坂", "x" * 1_500, None, *"abcdefg"]
     rows = []
     for sample_id in ids(chance, count):
         measures, grade = wine(chance)
@@ -89,19 +89,21 @@ def wine_samples(chance: random.Random, wineries: list[int], count: int) -> list
 
 
 def wine_lines(chance: random.Random, count: int) -> list:
-    odd_fields = ["", "NA", "NaN", "inf", "<0.3", "7,1", "1e999", "0x1p3", "1d", "٣", "1e", ".", "7\n"]
+    odd_fields = ["", "7\n", *"NA NaN inf <0.3 7,1 1e999 0x1p3 1d ٣ 1e .".split()]
     good_fields = ["7.", ".5", "+1e-05", " 3\t", "4\r", "+5", "3000000000"]
-    odd_lines = ["", " \t\r", HEADER, "﻿" + HEADER, HEADER.replace('"', "") + "\r", "#" * 4_000]
+    headers = [HEADER, "\ufeff" + HEADER, HEADER.replace('"', "") + "\r"]
+    odd_lines = ["", " \t\r", *headers, "#" * 4_000]
     rows = []
     for line_id in ids(chance, count):
         measures, grade = wine(chance)
-        fields = [mostly(chance, str(x), *odd_fields, *good_fields[:-1], share=0.02) for x in measures]
+        unusual = [*odd_fields, *good_fields[:-1]]
+        fields = [mostly(chance, str(x), *unusual, share=0.02) for x in measures]
         fields.append(mostly(chance, str(grade), "6.0", "Quality", *good_fields[3:], share=0.05))
         line = ";".join(fields)
         line = mostly(chance, line, line + ";", line[:20], *odd_lines)
         file_name = skewed(chance, ["big.csv", "ü b.csv", *map(str, range(30))])
         rows.append((line_id, file_name, chance.randint(1, 40), line))
-    return [*rows, (1, "big.csv", 0, "﻿" + HEADER), (2, "only-header.csv", 1, HEADER)]
+    return [*rows, (1, "big.csv", 0, "\ufeff" + HEADER), (2, "only-header.csv", 1, HEADER)]
 
 
 def linear_models(chance: random.Random, wineries: list[int]) -> list:
@@ -176,9 +178,10 @@ def score_lines(chance: random.Random, disks: list[int], count: int) -> list:
 
 def batch_settings(chance: random.Random, batches: list[int]) -> list:
     classes = ["small", "medium", "large", "Large", None, "", "größe/α=1%", "y" * 300]
+    factors = [None, -1, 0, 1, 2, 2, 100]
     rows = [(batches[0], "small", 2, at(1))]
     for batch in batches[1:]:
-        rows.append((batch, chance.choice(classes), chance.choice([None, -1, 0, 1, 2, 2, 100]), at(1)))
+        rows.append((batch, chance.choice(classes), chance.choice(factors), at(1)))
     return rows
 
 

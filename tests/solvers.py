@@ -27,7 +27,7 @@ def rmse(y: np.ndarray, predicted: np.ndarray) -> float:
     return np.sqrt(np.mean((y - predicted) ** 2))
 
 
-def split_gains(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> list[tuple[float, int, float]]:
+def split_gains(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> list[tuple]:
     """The gain, feature and threshold of every possible split, by feature and then threshold."""
 
     def sse(side: np.ndarray) -> float:
@@ -37,7 +37,8 @@ def split_gains(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> list[tuple
     for place, column in enumerate(x.T):
         values = np.unique(column)
         for threshold in (values[:-1] + values[1:]) / 2:
-            gains.append((whole - sse(column <= threshold) - sse(column > threshold), place, threshold))
+            left = column <= threshold
+            gains.append((whole - sse(left) - sse(~left), place, threshold))
     return gains
 
 

@@ -78,12 +78,15 @@ def assert_same_rows(
 
 
 def _plain(row: dict) -> list:
-    return [v.replace(tzinfo=v.tzinfo or UTC) if isinstance(v, datetime) else v for v in row.values()]
+    return [_utc_text(value) if isinstance(value, datetime) else value for value in row.values()]
+
+
+def _utc_text(moment: datetime) -> str:
+    return moment.replace(tzinfo=moment.tzinfo or UTC).astimezone(UTC).isoformat()
 
 
 def _sort_key(row: list) -> tuple:
-    exact = [str(v.timestamp() if isinstance(v, datetime) else v) for v in row if _is_exact(v)]
-    return exact, [f"{v:.6e}" for v in row if isinstance(v, float)]
+    return [str(v) for v in row if _is_exact(v)], [f"{v:.6e}" for v in row if isinstance(v, float)]
 
 
 def _is_exact(value: object) -> bool:

@@ -29,7 +29,8 @@ def test_estimated_rates_maximise_the_likelihood(spark):
     models = DriveModels((name, COUNTS) for name in scores)
     rates = by_key(calibration.estimate_failure_rates(disks, models), "drive_model")
 
-    assert [rates[name].estimated_rate for name in list(scores)[1:]] == pytest.approx([0, 1, 0.25, 0.2])
+    known = {"all low": 0, "all high": 1, "no evidence": 0.25, "certain": 0.2}
+    assert {name: rates[name].estimated_rate for name in known} == pytest.approx(known)
     assert (rates["mixed"].n_disks, rates["mixed"].listed_rate) == (30_002, 0.001)
 
     score, rate = np.array(scores["mixed"]), 0.5
@@ -50,7 +51,8 @@ def test_recalibration_reaches_the_optimum_over_the_single_disks(spark):
     }
     rows = [(m, float(s), bool(f)) for m, case in cases.items() for s, f in zip(*case)]
     rows += [("usual", 0.0, True), ("usual", 1.0, False), ("only ends", 1.0, True)]
-    fits = by_key(calibration.logistic_recalibration(small_table(spark, rows, DISKS)), "drive_model")
+    disks = small_table(spark, rows, DISKS)
+    fits = by_key(calibration.logistic_recalibration(disks), "drive_model")
 
     assert fits.keys() == cases.keys()
     for name, (score, failed) in cases.items():

@@ -30,7 +30,8 @@ def test_lines_keep_their_numbers_across_blocks_and_files(spark, tmp_path):
 
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
-    (tmp_path / "wines.csv").write_text('"fixed acidity";"note";"quality"\n7.4;süß;6\n7;;5\n', "utf-8")
+    text = '"fixed acidity";"note";"quality"\n7.4;süß;6\n7;;5\n'
+    (tmp_path / "wines.csv").write_text(text, "utf-8")
     rows = delimited.read_delimited(spark, str(tmp_path))
     assert rows.dtypes == [("fixed acidity", "double"), ("note", "string"), ("quality", "int")]
     assert rows.collect() == [(7.4, "süß", 6), (7.0, None, 5)]

@@ -31,7 +31,8 @@ def planted(spark, n: int, seed: int):
     x = random.uniform(-1, 1, (n, 3))
     y = np.where(x[:, 0] < -0.2, -3.0, np.cos(4 * x[:, 1]) + random.normal(0, 0.1, n))
     rows = [(key, *row) for key, row in enumerate(np.column_stack([x, y]).tolist())]
-    return small_table(spark, rows, "id bigint, step double, wave double, noise double, y double"), x, y
+    schema = "id bigint, step double, wave double, noise double, y double"
+    return small_table(spark, rows, schema), x, y
 
 
 def descend(nodes: dict, features: list[str], x: np.ndarray, node_no: int = 1, reached=None):
@@ -91,13 +92,15 @@ def test_a_branch_takes_a_best_split_at_every_node(rows, max_depth):
     for node, own in descend(numbered, [0, 1], x, reached=weights > 0):
         assert node["n_draws"] == weights[own].sum()
         assert node["mean"] == pytest.approx(np.average(y[own], weights=weights[own]))
-        gains = {(at, cut): gain for gain, at, cut in solvers.split_gains(x[own], y[own], weights[own])}
+        cuts = solvers.split_gains(x[own], y[own], weights[own])
+        gains = {(place, threshold): gain for gain, place, threshold in cuts}
         best = max(gains.values(), default=0)
         if node["place"] is None:
             assert best < 1e-8 or node["node_no"] >= 1 << max_depth
         else:
             assert node["node_no"] < 1 << max_depth
-            assert [node["gain"], gains[node["place"], node["threshold"]]] == pytest.approx([best] * 2)
+            assert gains[node["place"], node["threshold"]] == pytest.approx(best)
+            assert node["gain"] == pytest.approx(best)
 
 
 @pytest.mark.parametrize(
@@ -133,7 +136,8 @@ def test_a_deep_forest_is_sound_and_predicts_the_mean_of_its_trees(
             remaining = sum(child.n_draws * child.mse for child in children)
             assert node.gain == pytest.approx(node.n_draws * node.mse - remaining, abs=1e-7)
 
-    assert [row.prediction for row in sorted(grown.predict(held_out).collect())] == pytest.approx(votes)
+    predictions = [row.prediction for row in sorted(grown.predict(held_out).collect())]
+    assert predictions == pytest.approx(votes)
     assert solvers.r2(y, votes) > 0.9
     importances = sorted(grown.ranked_importances().collect(), key=lambda row: row.importance_rank)
     assert [row.feature for row in importances] == FEATURES
@@ -183,6 +187,12 @@ def test_the_cross_validated_forest_beats_least_squares(spark):
     assert rows["forest_prediction"].between(rows["quality"].min(), rows["quality"].max()).all()
 
 
+def test_the_trained_forest_finds_the_planted_measures(spark, awkward):
+    rows = forests.trained_forest_importances(spark, awkward).orderBy("importance_rank").collect()
+    assert [row.feature for row in rows[:2]] == ["alcohol", "volatile_acidity"]
+    assert (len(rows), sum(row.importance for row in rows)) == (11, pytest.approx(1))
+
+
 def test_tuning_picks_the_depth_with_the_lowest_error(spark):
     tuned = forest.tune_forest(planted(spark, 800, seed=3)[0], SPEC, depths=(5, 1))
     assert tuned.rmse_by_depth[5] < tuned.rmse_by_depth[1]

@@ -70,10 +70,13 @@ def test_resample_counts_follow_a_poisson_distribution(spark):
 )
 def test_calibration_of_the_presets(spark, preset, expected):
     calibrated = probability.calibrate("x", *PRESETS[preset])
-    assert evaluate(spark, calibrated, [0.0, 0.1, 0.5, 0.9, 1.0]) == pytest.approx(expected, rel=1e-6)
+    scores = [0.0, 0.1, 0.5, 0.9, 1.0]
+    assert evaluate(spark, calibrated, scores) == pytest.approx(expected, rel=1e-6)
 
 
-@pytest.mark.parametrize("risks", [[], [0.3], [0.1, 0.2, 0.3], [1.0, 0.2], [1.0, 1.0], [0.0, 1e-14]])
+@pytest.mark.parametrize(
+    "risks", [[], [0.3], [0.1, 0.2, 0.3], [1.0, 0.2], [1.0, 1.0], [0.0, 1e-14]]
+)
 def test_chances_match_an_enumeration_of_all_outcomes(spark, risks):
     by_errors = [0.0] * (len(risks) + 2)
     for outcome in product([False, True], repeat=len(risks)):

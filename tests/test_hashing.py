@@ -91,8 +91,11 @@ def test_hashed_elastic_net_equals_a_dense_fit(spark, awkward):
 @pytest.mark.parametrize("n_texts", [0, 1, 12])
 def test_colliding_constant_and_absent_texts(spark, n_texts):
     width, random = 8, np.random.default_rng(2)
-    twin = next(f"b{n}" for n in count() if murmur3(f"b{n}") % width == murmur3("a") % width)
-    intruder = next(f"{n}" for n in count() if murmur3(f"vineyard={n}") % width == murmur3("c") % width)
+
+    def suffix_colliding(prefix: str, term: str) -> str:
+        return next(f"{n}" for n in count() if (murmur3(f"{prefix}{n}") - murmur3(term)) % 8 == 0)
+
+    twin, intruder = "b" + suffix_colliding("b", "a"), suffix_colliding("vineyard=", "c")
     texts = ["t", intruder, *map(str, range(100, 110))][:n_texts] or [None]
     numeric, values = ["a", twin, "c"], random.normal(size=(200, 4))
     rows = [

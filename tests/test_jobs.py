@@ -66,7 +66,8 @@ def test_linear_comparison_job(spark, folder, good_lines, tmp_path):
         assert row.cv_r2_mean == pytest.approx(solvers.r2(y, intercept + x @ weights), abs=0.03)
         assert (row.weights is None) == (model != "ols")
     lassos = [row for row in rows.values() if row.model == "lasso"]
-    assert [row for row in rows.values() if row.is_best] == [max(lassos, key=lambda r: r.cv_r2_mean)]
+    best = max(lassos, key=lambda row: row.cv_r2_mean)
+    assert [row for row in rows.values() if row.is_best] == [best]
 
     ols, (intercept, weights) = rows["ols", 0.0], solvers.ridge(x[~test], y[~test])
     predicted = intercept + x[test] @ weights
@@ -104,7 +105,8 @@ def test_forest_explanation_job(spark, folder, good_lines, tmp_path):
     rows = table.orderBy("importance_rank").collect()
     intercept, weights = solvers.ridge(x, y)
 
-    assert {row.feature for row in rows[:3]} == {"alcohol", "volatile_acidity", "free_sulfur_dioxide"}
+    leading = {row.feature for row in rows[:3]}
+    assert leading == {"alcohol", "volatile_acidity", "free_sulfur_dioxide"}
     assert sum(row.importance for row in rows) == pytest.approx(1)
     assert rows == sorted(rows, key=lambda r: (-round(r.importance, 2), MEASURES.index(r.feature)))
     assert (rows[0].n_test, rows[0].n_train + rows[0].n_test) == (math.ceil(len(y) / 5), len(y))
@@ -157,6 +159,7 @@ def test_the_command_line_plans_from_a_score_file_with_a_preset(spark, tmp_path,
     files = [(10, 1, 0, 300, "/sound", None), (11, 1, 1, 100, "/weak", None)]
     write_rows(tmp_path / "log.parquet", "batch_files", files)
 
-    cli.main(["verify", *(f"{tmp_path}/{name}" for name in ("ST4000DM000.csv", "log.parquet", "out"))])
+    paths = [f"{tmp_path}/{name}" for name in ("ST4000DM000.csv", "log.parquet", "out")]
+    cli.main(["verify", *paths])
     assert capsys.readouterr().out.split()[-5:] == ["small", "2", "1", "0.25", "1.0"]
     assert WorkList(spark, f"{tmp_path}/out/work_list").read().first().file_path == "/weak"

@@ -88,8 +88,9 @@ def test_lasso_tuning(spark, wines):
 
     best = max(means, key=means.get)
     assert all(row[3:] == (False, None, None) for alpha, row in rows.items() if alpha != best)
-    assert rows[best].is_best
-    assert_weights([*rows[best].weights, rows[best].intercept], solvers.lasso(wines.x, wines.y, best))
+    winner = rows[best]
+    assert winner.is_best
+    assert_weights([*winner.weights, winner.intercept], solvers.lasso(wines.x, wines.y, best))
 
 
 def test_out_of_fold_predictions(spark, wines):

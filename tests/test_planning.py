@@ -16,7 +16,8 @@ BATCHES = "batch_id bigint, factor int, file_class string"
 
 
 def exactly_one(risks: list[float]) -> float:
-    return sum(p * math.prod(1 - q for q in risks[:i] + risks[i + 1 :]) for i, p in enumerate(risks))
+    sound = [1 - risk for risk in risks]
+    return sum(risk * math.prod(sound[:at] + sound[at + 1 :]) for at, risk in enumerate(risks))
 
 
 def search_plan(risks: list[float], total_size: int, factor: int) -> list[int]:
@@ -127,7 +128,15 @@ def test_replanning_updates_the_stored_list_once(spark, awkward, tmp_path):
 
     assert verification.replan_after_rescore(spark, awkward, str(tmp_path)).isEmpty()
     assert_same_rows(stored.read(), after)
-    assert set(by_key(verification.files_to_verify(spark, awkward, str(tmp_path)), "file_id")) == before
+    replaced = verification.files_to_verify(spark, awkward, str(tmp_path))
+    assert set(by_key(replaced, "file_id")) == before
+
+
+def test_logging_again_adds_nothing(spark, awkward, tmp_path):
+    first = verification.log_batches(spark, awkward, str(tmp_path)).toArrow()
+    expected = run_sql(verification_sql.BATCH_VERIFICATION_REPORT, awkward)
+    assert_same_rows(first.select(expected.column_names), expected)
+    assert_same_rows(verification.log_batches(spark, awkward, str(tmp_path)), first)
 
 
 def test_the_join_splits_a_disk_that_holds_a_third_of_the_files(spark, awkward):

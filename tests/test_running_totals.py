@@ -33,7 +33,8 @@ def test_totals_are_exact_however_groups_are_sliced(
     monkeypatch.setattr(slicing, "MAX_SLICES", max_slices)
     order = [F.col("value"), F.col("key")]
     sums, maxima = {"amount": F.col("amount")}, {"top": F.col("key")}
-    actual = by_key(running.running_totals(as_table(spark, rows), by, order, sums, maxima=maxima), "key")
+    totals = running.running_totals(as_table(spark, rows), by, order, sums, maxima=maxima)
+    actual = by_key(totals, "key")
 
     groups = defaultdict(list)
     for key, team, _, amount in sorted(rows, key=lambda row: (row[2], row[0])):

@@ -32,8 +32,8 @@ def test_risk_quantiles(spark, folder):
 
 
 def test_error_quantiles(spark, folder):
-    used = run_sql(f"WITH {scoring_sql.PREDICTIONS} SELECT run_id, abs(error) AS e FROM used", folder)
-    errors = dict(list(used.to_pandas().groupby("run_id")["e"]))
+    used = run_sql(f"WITH {scoring_sql.PREDICTIONS} FROM used", folder).to_pandas()
+    errors = dict(list(used["error"].abs().groupby(used["run_id"])))
     rows = by_key(scoring.approx_error_quantiles(spark, folder), "run_id")
     assert {run: row.n for run, row in rows.items()} == {run: len(e) for run, e in errors.items()}
     for run, row in rows.items():

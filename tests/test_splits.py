@@ -19,7 +19,8 @@ def assert_about_a_fifth(rows) -> None:
     "split", [preparation.random_split, preparation.exact_split, preparation.stratified_split]
 )
 def test_splits_are_unrelated_to_id_and_grade_and_delivered_separately(spark, tmp_path, split):
-    rows = sorted(by_key(split(spark, data_dir("sf0.01"), f"{tmp_path}/sets"), "sample_id").values())
+    wines = split(spark, data_dir("sf0.01"), f"{tmp_path}/sets")
+    rows = sorted(by_key(wines, "sample_id").values())
     for start in range(0, len(rows) - 500, 500):
         assert_about_a_fifth(rows[start : start + 500])
     for grade in (4, 5, 6, 7):
@@ -32,7 +33,8 @@ def test_splits_are_unrelated_to_id_and_grade_and_delivered_separately(spark, tm
 
 def test_a_random_split_moves_no_row_as_the_table_grows(spark):
     smaller = splits.random_split(spark.range(500), "id")
-    assert_same_rows(smaller, splits.random_split(spark.range(0, 900, 1, 3), "id").where("id < 500"))
+    larger = splits.random_split(spark.range(0, 900, 1, 3), "id")
+    assert_same_rows(smaller, larger.where("id < 500"))
     assert smaller.collect() != splits.random_split(spark.range(500), "id", seed=1).collect()
 
 
@@ -47,7 +49,8 @@ def test_draws_do_not_depend_on_layout_or_slicing(spark, request):
     def draw(rows):
         labelled = rows.withColumn("label", F.col("id") % 3)
         exact, folds = splits.exact_split(rows, "id"), splits.shuffled_folds(rows, "id")
-        return [t.toArrow() for t in (exact, folds, splits.stratified_split(labelled, "id", "label"))]
+        stratified = splits.stratified_split(labelled, "id", "label")
+        return [table.toArrow() for table in (exact, folds, stratified)]
 
     expected = draw(spark.range(600))
     request.getfixturevalue("small_tasks")
@@ -79,9 +82,12 @@ def test_contiguous_folds_are_balanced_with_the_larger_first(spark, small_tasks,
     assert [(row.fold, row.fold_rows) for row in rows] == expected
 
 
-def test_drawn_folds_are_about_equal(spark):
-    sizes = dict(splits.assign_folds(spark.range(9_000), "id", 3).groupBy("fold").count().collect())
-    assert sizes == pytest.approx({0: 3_000, 1: 3_000, 2: 3_000}, abs=200)
+def test_stable_folds_are_about_equal_and_depend_on_the_id_alone(spark):
+    folds = preparation.stable_folds(spark, data_dir("sf0.01"))
+    sizes = dict(folds.groupBy("fold").count().collect())
+    assert sizes == pytest.approx(dict.fromkeys(range(5), sum(sizes.values()) / 5), rel=0.1)
+    some = folds.where("sample_id < 3000")
+    assert_same_rows(splits.assign_folds(some.drop("fold"), "sample_id"), some)
 
 
 def test_a_share_outside_the_unit_interval_is_refused(spark):

@@ -3,8 +3,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from assayer.session import small_table
-from assayer.sources.sinks import append_missing, write_table
-from assayer.sources.storage import shared_folder, work_folder
+from assayer.sources.sinks import append_missing, scratch_tables, write_table
+from assayer.sources.storage import Folder, shared_folder, work_folder
 from assayer.sources.verification_store import append_to_logs
 from assayer.sources.versioned import VersionedTable
 
@@ -13,9 +13,9 @@ def pairs(spark, **values):
     return small_table(spark, values.items(), "key string, value int")
 
 
-def stopping_midway(spark):
-    stop = F.when(F.col("id") == 7, F.raise_error("stopped")).otherwise(0)
-    return spark.range(0, 8, 1, 4).select(F.col("id").cast("string").alias("key"), stop.alias("value"))
+def eight_rows(spark, stop_at: int = -1):
+    value = F.when(F.col("id") == stop_at, F.raise_error("stopped")).otherwise(0).alias("value")
+    return spark.range(0, 8, 1, 4).select(F.col("id").cast("string").alias("key"), value)
 
 
 def data_files(folder) -> dict:
@@ -28,6 +28,15 @@ def test_work_folders_are_fresh_and_shared(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark))
 
 
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with scratch_tables(spark) as hold:
+        held = hold(pairs(spark, a=1))
+        folder = Folder(spark, held.inputFiles()[0].rsplit("/", 2)[0])
+        assert held.collect() == [("a", 1)] and folder.exists()
+    assert not folder.exists()
+    assert Folder(spark, shared_folder(spark)).exists()
+
+
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     write_table(pairs(spark, a=1), f"{tmp_path}/table")
     with pytest.raises(PySparkException, match="already exists"):
@@ -62,7 +71,7 @@ def test_a_stop_in_the_middle_of_a_write_leaves_the_earlier_table(spark, tmp_pat
     table = VersionedTable(spark, str(tmp_path))
     table.replace(pairs(spark, a=1))
     with pytest.raises(Exception, match="stopped"):
-        table.replace(stopping_midway(spark))
+        table.replace(eight_rows(spark, stop_at=7))
     assert dict(table.read().collect()) == {"a": 1}
     table.replace(pairs(spark, b=2))
     assert dict(table.read().collect()) == {"b": 2}
@@ -70,10 +79,17 @@ def test_a_stop_in_the_middle_of_a_write_leaves_the_earlier_table(spark, tmp_pat
 
 def test_appending_after_a_stop_adds_each_row_once(spark, tmp_path):
     path = f"{tmp_path}/table"
-    with pytest.raises(Exception, match="stopped"):
-        append_missing(stopping_midway(spark), path, ["key"])
     append_missing(pairs(spark, a=1), path, ["key"])
-    assert sorted(append_missing(pairs(spark, a=9, b=2), path, ["key"]).collect()) == [("a", 1), ("b", 2)]
+    with pytest.raises(Exception, match="stopped"):
+        append_missing(eight_rows(spark, stop_at=7), path, ["key"])
+    stored = append_missing(eight_rows(spark).union(pairs(spark, a=9)), path, ["key"])
+    assert sorted(stored.collect()) == [*((str(key), 0) for key in range(8)), ("a", 1)]
+
+
+def test_what_a_killed_writer_left_behind_is_not_published(spark, tmp_path):
+    leftover = tmp_path / "_temporary" / "0" / "task_202501010000_0001_m_000000"
+    pairs(spark, a=1).write.parquet(str(leftover))
+    assert append_missing(pairs(spark, a=1), str(tmp_path), ["key"]).collect() == [("a", 1)]
 
 
 def test_each_log_is_a_folder_whose_entries_stay_untouched(spark, tmp_path):

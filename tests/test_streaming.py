@@ -86,7 +86,8 @@ def test_hourly_risk(spark, awkward, on_files):
 
 def test_verification_reports(awkward, on_files):
     job = on_files(files.VerificationReports, "batches")
-    assert_same_rows(job.report.read(), run_sql(verification_sql.BATCH_VERIFICATION_REPORT, awkward))
+    report = run_sql(verification_sql.BATCH_VERIFICATION_REPORT, awkward)
+    assert_same_rows(job.report.read(), report)
     plan = run_sql(verification_sql.VERIFICATION_PLAN, awkward)
     assert_same_rows(job.plan.read().select(*plan.column_names), plan)
 
@@ -145,7 +146,7 @@ def test_daily_metrics(spark, awkward, tmp_path, feed):
 
 def test_least_squares_refresh(spark, awkward, tmp_path, feed):
     job = feed(wines.LeastSquaresRefresh(spark, f"{tmp_path}/job"), "wine_lines")
-    good = run_sql(f"FROM ({ingestion_sql.WINE_FILE_INGEST}) WHERE status = 'ok'", awkward).to_pandas()
+    good = run_sql(ingestion_sql.WINE_FILE_INGEST, awkward).to_pandas().query("status == 'ok'")
     intercept, weights = solvers.ridge(good[list(tables.MEASURES)].values, good["quality"].values)
 
     published = by_key(job.coefficients.read(), "term")
