@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions import metrics
 from assayer.functions.numeric import round_to_class
+from assayer.operators.selection import first_near_best
 
 # The metrics that a search can be decided by, each with the sign that makes higher better.
 METRIC_DIRECTIONS = {"neg_mse": 1, "rmse": -1, "r2": 1}
@@ -100,22 +101,16 @@ def mean_score() -> Column:
 def best_params(candidates: DataFrame, by: Sequence[str], tie_order: Sequence[str]) -> DataFrame:
     """Per search, ``n_runs`` and the candidate whose ``mean_score`` is best for its ``metric``.
 
-    Among candidates that tie with the best, the first in ``tie_order`` wins. Both steps are
-    aggregations, so a search may have any number of candidates.
+    Among candidates that tie with the best, the first in ``tie_order`` wins. Candidates without a
+    score do not compete.
     """
     lower_is_better = [name for name, sign in METRIC_DIRECTIONS.items() if sign < 0]
     sign = F.when(F.col("metric").isin(lower_is_better), -1).otherwise(1)
-    merit = sign * F.col("mean_score")
     competing = candidates.where(F.col("mean_score").isNotNull())
-    searches = competing.groupBy(*by).agg(F.count("*").alias("n_runs"), F.max(merit).alias("best"))
-
-    details = [name for name in candidates.columns if name not in by]
-    winner = F.min_by(F.struct(*details), F.struct(*tie_order)).alias("winner")
-    # Spark splits a skewed join only if neither side comes straight out of an aggregation.
-    compared = competing.join(searches.hint("rebalance"), list(by))
-    tied = compared.where(merit >= F.col("best") - SCORE_TOLERANCE)
-    search = F.struct(*by, "n_runs").alias("search")
-    return tied.groupBy(search).agg(winner).select("search.*", "winner.*")
+    merited = competing.withColumn("merit", sign * F.col("mean_score"))
+    winners = first_near_best(merited, by, "merit", lambda best: best - SCORE_TOLERANCE, tie_order)
+    details = candidates.drop(*by).columns
+    return winners.select(*by, F.col("n_entrants").alias("n_runs"), *details)
 
 
 def worst_predictions(

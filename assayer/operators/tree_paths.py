@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from assayer.operators import tree_walk
 from assayer.sources.storage import checkpoint
 
-TASK_NODES = 50_000
+TASK_NODES = 10_000
 
 # Enough for any depth that a 64-bit count can express.
 _MAX_PASSES = 64

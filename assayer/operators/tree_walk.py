@@ -26,9 +26,9 @@ from assayer.sources.storage import checkpoint
 # The largest tree that is brought into one task.
 MAX_TREE_NODES = 1_000_000
 # What a tile aims to hold: pairs of a row and a tree, trees, and nodes.
-TILE_PAIRS = 200_000
+TILE_PAIRS = 50_000
 TILE_TREES = 64
-TILE_NODES = 400_000
+TILE_NODES = 100_000
 # The list of owners with more than one tile is broadcast up to this length, and joined beyond it.
 MAX_BROADCAST_OWNERS = 500_000
 

@@ -1,5 +1,6 @@
 """Session set-up and helpers for running Spark work."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By default Spark neither coalesces nor splits the last shuffle of a plan that is being cached.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CACHE_LOCK = threading.Lock()
+
 
 def get_session(
     name: str = "assayer", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -53,8 +58,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    with _CACHE_LOCK, session_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

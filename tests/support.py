@@ -15,6 +15,15 @@ from pyspark.sql.types import StructType
 
 from assayer.sources.tables import SCHEMAS
 
+# Makes Spark treat the joins of tiny tables as it would those of large ones.
+AS_AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
+
 
 def data_dir(name: str) -> str:
     """One of the folders of ready-made tables."""

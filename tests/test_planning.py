@@ -9,7 +9,7 @@ from assayer.operators import planning
 from assayer.plans import verification, verification_sql
 from assayer.session import session_settings, small_table
 from assayer.sources.verification_store import WorkList
-from tests.support import assert_same_rows, by_key, data_dir, final_plan, run_sql
+from tests.support import AS_AT_SCALE, assert_same_rows, by_key, data_dir, final_plan, run_sql
 
 FILES = "batch_id bigint, file_id bigint, size_blocks bigint, risk double, is_error boolean"
 BATCHES = "batch_id bigint, factor int, file_class string"
@@ -140,14 +140,7 @@ def test_logging_again_adds_nothing(spark, awkward, tmp_path):
 
 
 def test_the_join_splits_a_disk_that_holds_a_third_of_the_files(spark, awkward):
-    as_at_scale = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    }
-    with session_settings(spark, as_at_scale):
+    with session_settings(spark, AS_AT_SCALE):
         plan_text = final_plan(verification.batch_error_rates(spark, awkward))
     assert "SortMergeJoin(skew=true) [disk_id" in plan_text
     assert "file_path" not in plan_text

@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 from collections import defaultdict
 from dataclasses import replace
 from itertools import count
@@ -17,12 +18,13 @@ from assayer.operators import evaluation, forest, stored_models
 from assayer.plans import ingestion_sql, verification, verification_sql
 from assayer.plans.disks import read_calibrated_disks
 from assayer.plans.forests import WINE_FOREST
+from assayer.session import session_settings
 from assayer.sources import tables
 from assayer.sources.drive_models import read_drive_models
 from assayer.sources.versioned import VersionedTable
 from assayer.streaming import disks, files, wines
 from tests import awkward_tables, solvers
-from tests.support import assert_same_rows, at, by_key, run_sql, write_rows
+from tests.support import AS_AT_SCALE, assert_same_rows, at, by_key, final_plan, run_sql, write_rows
 
 
 @pytest.fixture
@@ -70,6 +72,21 @@ def test_file_risks(spark, awkward, on_files):
     assert len(by_key(job.quarantine.read(), "file_id")) == n_files - risks.count()
 
 
+def test_a_hot_disk_is_split_within_a_delivery(spark, awkward, tmp_path):
+    plans = []
+
+    class Observed(files.FileRisks):
+        def deliver(self, rows, delivery):
+            plans.append(final_plan(self._rate(rows)))
+
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{awkward}/batch_files.parquet", tmp_path / "inbox")
+    job = Observed(spark, f"{tmp_path}/job", read_calibrated_disks(spark, awkward))
+    with session_settings(spark, AS_AT_SCALE):
+        job.catch_up(tables.stream_table(spark, f"{tmp_path}/inbox", "batch_files"))
+    assert "SortMergeJoin(skew=true) [disk_id" in plans[0]
+
+
 def test_batch_error_rates(awkward, on_files):
     rates = on_files(files.BatchErrorRates, "batches").rates.read().drop("log_survival", "odds")
     assert_same_rows(rates, run_sql(verification_sql.BATCH_ERROR_RATES, awkward))
