@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayer.jobs import training
 from assayer.jobs.report import JobResult
+from assayer.jobs.training_run import TrainingRun
 from assayer.jobs.verification import plan_and_log
 from assayer.session import get_session, small_table
+from assayer.sources.delimited import read_delimited
 from assayer.sources.drive_models import DriveModels
 from assayer.sources.raw_files import read_score_files, read_wine_files
 from assayer.sources.tables import SCHEMAS, read_as
@@ -39,6 +41,11 @@ def _parser() -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=job.__doc__.splitlines()[0])
         command.add_argument("input", help="a lab file, a folder of them, or a .parquet of lines")
         command.add_argument("output", help="a new folder for the results")
+        command.add_argument(
+            "--any-columns",
+            action="store_true",
+            help="take the columns from the header and infer their types; no line may be damaged",
+        )
         command.set_defaults(run=_train)
 
     command = jobs.add_parser("verify", help=plan_and_log.__doc__.splitlines()[0])
@@ -53,8 +60,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> JobResult:
-    lines = _read_lines(spark, options.input, "wine_lines")
-    return TRAINING_JOBS[options.job](lines, options.output)
+    if options.any_columns:
+        run = TrainingRun.from_columns(read_delimited(spark, options.input), options.output)
+    else:
+        lines = _read_lines(spark, options.input, "wine_lines")
+        run = TrainingRun.from_lines(lines, options.output)
+    return TRAINING_JOBS[options.job](run)
 
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> JobResult:

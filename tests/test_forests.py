@@ -6,9 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assayer.operators import deep_forest, forest
+from assayer.operators import deep_forest, forest, tree_levels
 from assayer.operators.branch_growth import BranchRows
-from assayer.operators.tree_levels import grow_exact_tree
 from assayer.plans import forests
 from assayer.plans.common_sql import WINES
 from assayer.session import small_table
@@ -69,10 +68,14 @@ def test_the_exact_tree_takes_the_best_of_all_splits(spark, awkward, small_tasks
             assert (node.feature, node.threshold) == (MEASURES[place], threshold)
 
 
-def test_ties_go_to_the_earlier_feature_and_pure_nodes_stay_leaves(spark):
+@pytest.mark.parametrize("broadcast_nodes", [100, 0])
+def test_ties_go_to_the_earlier_feature_and_pure_nodes_stay_leaves(
+    spark, monkeypatch, broadcast_nodes
+):
+    monkeypatch.setattr(tree_levels, "MAX_BROADCAST_NODES", broadcast_nodes)
     rows = [(1.0, 10.0, 5), (2.0, 20.0, 7), (3.0, 30.0, 7), (4.0, 40.0, 5)]
     table = small_table(spark, rows, "a double, b double, y int")
-    nodes = grow_exact_tree(table, ["b", "a"], "y", max_depth=5)
+    nodes = tree_levels.grow_exact_tree(table, ["b", "a"], "y", max_depth=5)
     tests = {row.node_no: (row.feature, row.threshold) for row in nodes.collect()}
     leaf = (None, None)
     assert tests == {1: ("b", 15.0), 2: leaf, 3: ("b", 35.0), 6: leaf, 7: leaf}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayer import cli
 from assayer.jobs import training
+from assayer.jobs.training_run import TrainingRun
 from assayer.operators.splits import random_split
 from assayer.plans import ingestion_sql, jobs
 from assayer.session import small_table
@@ -94,7 +95,7 @@ def test_forest_tuning_job_beats_least_squares_without_seeing_test_grades(
     lines = random_split(read_table(spark, folder, "wine_lines"), "line_id")
     regraded = F.expr("if(split = 'test', regexp_replace(raw_line, ';[0-9]$', ';1'), raw_line)")
     altered = lines.withColumn("raw_line", regraded).drop("split").repartition(3)
-    again = training.tune_forest_depth(altered, str(tmp_path)).table
+    again = training.tune_forest_depth(TrainingRun.from_lines(altered, str(tmp_path))).table
     assert again.first().test_rmse > 4
     assert_same_rows(*(result.drop("quality", "test_rmse") for result in (table, again)))
 
@@ -120,9 +121,9 @@ def test_forest_explanation_job(spark, folder, good_lines, tmp_path):
 def test_a_training_job_refuses_useless_input_and_a_used_folder(spark, tmp_path):
     lines = small_table(spark, [(1, "a.csv", 1, awkward_tables.HEADER)], SCHEMAS["wine_lines"])
     with pytest.raises(ValueError, match="no good line; found: 1 header"):
-        training.train_elastic_net(lines, str(tmp_path))
+        TrainingRun.from_lines(lines, str(tmp_path))
     with pytest.raises(FileExistsError):
-        training.train_elastic_net(lines, str(tmp_path))
+        TrainingRun.from_lines(lines, str(tmp_path))
 
 
 def test_a_restarted_verification_job_logs_no_batch_twice(spark, awkward, tmp_path):
@@ -153,6 +154,17 @@ def test_the_command_line_trains_on_a_lab_file(spark, tmp_path, capsys):
     assert printed == (tmp_path / "out" / "report.txt").read_text()
 
 
+def test_the_command_line_takes_any_columns_from_the_header(spark, tmp_path, capsys):
+    rows = [f"{n % 7};{3 + n % 5};{n % 5 / 2}" for n in range(120)]
+    (tmp_path / "lab.csv").write_text("\n".join(['"weight";"quality";"free SO2"', *rows, "1;5;"]))
+
+    cli.main(["explain-forest", "--any-columns", f"{tmp_path}/lab.csv", f"{tmp_path}/out"])
+    printed = capsys.readouterr().out
+    assert "Lines: 1 incomplete, 120 ok" in printed and "Accuracy: 100.0%" in printed
+    importances = spark.read.parquet(f"{tmp_path}/out/importances").select("feature", "rounded")
+    assert dict(importances.collect()) == {"free SO2": 1.0, "weight": 0.0}
+
+
 def test_the_command_line_plans_from_a_score_file_with_a_preset(spark, tmp_path, capsys):
     # The scores are made up: disk 0 is sound, and disk 1 is weak and has failed.
     (tmp_path / "ST4000DM000.csv").write_text("a,b,0.01,0\na,b,0.99,1\n")
