@@ -7,6 +7,8 @@ measurement, so a field has to match a pattern before it is cast.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assayer.functions.numeric import is_finite
+
 PADDING = " \t\r"
 
 # The quantifiers are possessive, so matching takes linear time on lines of any length.
@@ -27,8 +29,8 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 def parse_number(field: Column) -> Column:
     """The field as a finite double, or null if it is not a plain decimal number."""
-    value = F.when(matches_whole(field, NUMBER_FIELD), field.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    value = field.try_cast("double")
+    return F.when(matches_whole(field, NUMBER_FIELD) & is_finite(value), value)
 
 
 def parse_integer(field: Column) -> Column:

@@ -9,6 +9,7 @@ rows having to be stored.
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from assayer.session import cached, small_table
 # A slice holds about this many rows, or more where the number of slices would pass its bound.
 SLICE_ROWS = 32_768
 # The bound on what is collected and broadcast, however large the data is.
-MAX_SLICES = 65_536
+MAX_SLICES = 32_768
 
 _SAMPLES_PER_SLICE = 16
 _MAX_FILTER_VALUES = 100
@@ -28,13 +29,18 @@ _MAX_FILTER_VALUES = 100
 
 @dataclass(frozen=True)
 class Slices:
-    """The cuts of the large groups: an array ``_cuts`` of sort keys for each ``_group``."""
+    """The cuts of the large groups.
 
-    COLUMNS = ("_group", "_cuts", "_slice")
+    ``cuts`` is one array of sort keys, group after group. ``ranges`` says for each ``_group`` where
+    its own begin (``_first_cut``) and how many they are (``_n_cuts``).
+    """
+
+    COLUMNS = ("_group", "_first_cut", "_n_cuts", "_slice")
 
     by: Sequence[str]
     order: Sequence[Column]
-    cuts: DataFrame
+    cuts: Column
+    ranges: DataFrame
     most_cuts: int
     scan_filter: Column
 
@@ -44,29 +50,31 @@ class Slices:
         return ["_group"] if self.by else []
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: the number of cuts at or below a row, found by binary search."""
-        rows = self._with_cuts(rows)
-        rows = rows.withColumns({"_key": sort_key(self.order), "_slice": F.lit(0)})
-        for bit in reversed(range(max(self.most_cuts, 1).bit_length())):
-            step = 1 << bit
-            further = f"if(get(_cuts, _slice + {step - 1}) <= _key, _slice + {step}, _slice)"
-            rows = rows.withColumn("_slice", F.expr(further))
-        return rows.drop("_key")
+        """Add ``_slice``: the number of its group's cuts at or below a row, by binary search."""
+        rows = self._with_ranges(rows).withColumns({"_key": sort_key(self.order), "_at": F.lit(0)})
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            further = F.col("_at") + (1 << bit)
+            cut = F.get(self.cuts, F.col("_first_cut") + further - 1)
+            reached = (further <= F.col("_n_cuts")) & (cut <= F.col("_key"))
+            rows = rows.withColumn("_at", F.when(reached, further).otherwise(F.col("_at")))
+        # To trace a join key or push a filter, the optimizer substitutes each step into the next,
+        # which triples the expression per step. It cannot look through a generator.
+        return rows.withColumn("_slice", F.explode(F.array("_at"))).drop("_key", "_at")
 
     def spread(self, group_data: DataFrame) -> DataFrame:
         """Repeat each group's row once for each of its slices."""
-        numbers = F.expr("explode(sequence(0, coalesce(array_size(_cuts), 0)))")
-        return self._with_cuts(group_data).withColumn("_slice", numbers).drop("_group", "_cuts")
+        numbers = F.expr("explode(sequence(0, coalesce(_n_cuts, 0)))").alias("_slice")
+        return self._with_ranges(group_data).select(*group_data.columns, numbers)
 
     def only_cut_groups(self, assigned: DataFrame) -> DataFrame:
         """The rows of the groups that have cuts."""
-        return assigned.where(F.col("_cuts").isNotNull() & self.scan_filter)
+        return assigned.where(F.col("_n_cuts").isNotNull() & self.scan_filter)
 
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+    def _with_ranges(self, rows: DataFrame) -> DataFrame:
         if not self.by:
-            return rows.withColumn("_cuts", self.cuts.select("_cuts").scalar())
+            return rows.withColumns({"_first_cut": F.lit(0), "_n_cuts": F.lit(self.most_cuts)})
         keyed = rows.withColumn("_group", _group(self.by))
-        return keyed.join(F.broadcast(self.cuts), "_group", "left")
+        return keyed.join(F.broadcast(self.ranges), "_group", "left")
 
 
 def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Slices | None:
@@ -91,10 +99,13 @@ def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) ->
     if by and selective and len(leading) <= _MAX_FILTER_VALUES and None not in leading:
         scan_filter = F.col(by[0]).isin(list(leading))
 
-    group_field, key_field, _ = keyed.schema
-    schema = StructType([group_field]).add("_cuts", ArrayType(key_field.dataType))
-    table = small_table(rows.sparkSession, cuts.items() or [((0,), [])], schema)
-    return Slices(by, order, table, max(map(len, cuts.values()), default=0), scan_filter)
+    spark, (group_field, key_field, _) = rows.sparkSession, keyed.schema
+    all_keys = StructType().add("keys", ArrayType(key_field.dataType))
+    array = small_table(spark, [[list(chain(*cuts.values()))]], all_keys).scalar()
+    counts = [len(keys) for keys in cuts.values()]
+    layout = StructType([group_field, *StructType.fromDDL("_first_cut int, _n_cuts int")])
+    ranges = small_table(spark, zip(cuts, accumulate(counts, initial=0), counts), layout)
+    return Slices(by, order, array, ranges, max(counts, default=0), scan_filter)
 
 
 def sort_key(order: Sequence[Column]) -> Column:
@@ -104,14 +115,16 @@ def sort_key(order: Sequence[Column]) -> Column:
 
 def _bounded_sample(keyed: DataFrame) -> list[Row]:
     """Rows at the rate that gives slices of ``SLICE_ROWS``, thinned out if those are too many."""
-    limit = MAX_SLICES * _SAMPLES_PER_SLICE
     rate = min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS)
     sample = keyed.where(F.col("draw") < rate)
-    taken = sample.take(limit + 1)
-    if len(taken) <= limit:
+    # A sample that turns out to be small needs no count, and so no second pass.
+    taken = sample.take(MAX_SLICES)
+    if len(taken) < MAX_SLICES:
         return taken
+    limit = MAX_SLICES * _SAMPLES_PER_SLICE
     with cached(sample):
-        return sample.where(F.col("draw") < 0.9 * rate * limit / sample.count()).take(limit)
+        rate *= min(1.0, 0.9 * limit / sample.count())
+        return sample.where(F.col("draw") < rate).take(limit)
 
 
 def _group(by: Sequence[str]) -> Column:

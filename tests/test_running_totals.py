@@ -25,7 +25,7 @@ def as_table(spark, rows):
 
 
 @pytest.mark.parametrize("by", [["team"], []])
-@pytest.mark.parametrize(("slice_rows", "max_slices"), [(32_768, 65_536), (16, 65_536), (16, 5)])
+@pytest.mark.parametrize(("slice_rows", "max_slices"), [(32_768, 32_768), (16, 32_768), (16, 5)])
 def test_totals_are_exact_however_groups_are_sliced(
     spark, rows, monkeypatch, by, slice_rows, max_slices
 ):
@@ -68,6 +68,14 @@ def test_a_hot_group_of_tied_values_is_spread_over_the_tasks(spark):
     assert max(task.n for task in tasks) < 250_000
 
 
+def test_a_group_can_be_cut_as_often_as_the_largest_tables_need(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "SLICE_ROWS", 16)
+    rows = spark.range(270_000).select("id", F.expr("int(id < 0)").alias("team"))
+    names = small_table(spark, [(0, "hot")], "team int, name string")
+    ranked = running.with_rank(rows, ["team"], [F.col("id")], names)
+    assert ranked.where("rows_before = id AND name = 'hot'").count() == 270_000
+
+
 @pytest.mark.parametrize("by", [["team"], []])
 def test_no_rows_give_no_rows(spark, by):
     assert running.with_rank(as_table(spark, []), by, [F.col("key")]).collect() == []
