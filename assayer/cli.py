@@ -1,4 +1,4 @@
-"""Command line for the end-to-end jobs: ``python -m assayer JOB ...``."""
+"""Command line for the jobs: ``python -m assayer JOB ...``."""
 
 import argparse
 from collections.abc import Sequence
@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.jobs import training
-from assayer.jobs.report import JobResult
 from assayer.jobs.training_run import TrainingRun
 from assayer.jobs.verification import plan_and_log
 from assayer.session import get_session, small_table
 from assayer.sources.delimited import read_delimited
 from assayer.sources.drive_models import DriveModels
 from assayer.sources.raw_files import read_score_files, read_wine_files
-from assayer.sources.tables import SCHEMAS, read_as
+from assayer.sources.tables import SCHEMAS, read_as, stream_table
+from assayer.streaming import catalogue
 
 TRAINING_JOBS = {
     "elastic-net": training.train_elastic_net,
@@ -29,11 +29,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print its report."""
     options = _parser().parse_args(arguments)
     spark = get_session(f"assayer {options.job}", options.master)
-    print(options.run(spark, options).report)
+    print(options.run(spark, options))
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="assayer", description="Run an end-to-end job.")
+    parser = argparse.ArgumentParser(prog="assayer", description="Run a job.")
     parser.add_argument("--master", help="Spark master; by default the launcher's")
     jobs = parser.add_subparsers(dest="job", required=True)
 
@@ -56,19 +56,28 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--drive-models", help="the catalogue, as Parquet; by default the presets")
     command.add_argument("--factor", type=int, help="one factor for all batches; 0 reads nothing")
     command.set_defaults(run=_verify)
+
+    command = jobs.add_parser("follow", help="Start or resume a streaming job.")
+    command.add_argument("name", choices=catalogue.JOBS)
+    command.add_argument("inbox", help="the folder into which Parquet files are delivered")
+    command.add_argument("tables", help="the folder of the stored tables")
+    command.add_argument("output", help="the folder that keeps the checkpoint and the results")
+    command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command.add_argument("--files-per-delivery", type=int, help="take at most this many at once")
+    command.set_defaults(run=_follow)
     return parser
 
 
-def _train(spark: SparkSession, options: argparse.Namespace) -> JobResult:
+def _train(spark: SparkSession, options: argparse.Namespace) -> str:
     if options.any_columns:
         run = TrainingRun.from_columns(read_delimited(spark, options.input), options.output)
     else:
         lines = _read_lines(spark, options.input, "wine_lines")
         run = TrainingRun.from_lines(lines, options.output)
-    return TRAINING_JOBS[options.job](run)
+    return TRAINING_JOBS[options.job](run).report
 
 
-def _verify(spark: SparkSession, options: argparse.Namespace) -> JobResult:
+def _verify(spark: SparkSession, options: argparse.Namespace) -> str:
     batches = small_table(spark, [], SCHEMAS["batches"])
     if options.batches:
         batches = read_as(spark, options.batches, "batches")
@@ -77,7 +86,15 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> JobResult:
         models = DriveModels.from_table(read_as(spark, options.drive_models, "drive_models"))
     score_lines = _read_lines(spark, options.scores, "score_lines")
     write_log = read_as(spark, options.write_log, "batch_files")
-    return plan_and_log(score_lines, write_log, batches, models, options.output, options.factor)
+    result = plan_and_log(score_lines, write_log, batches, models, options.output, options.factor)
+    return result.report
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> str:
+    job = catalogue.set_up(spark, options.name, options.tables, options.output)
+    stream = stream_table(spark, options.inbox, job.source, options.files_per_delivery)
+    job.start(stream, options.every).awaitTermination()
+    return f"{options.output} is up to date with {options.inbox}"
 
 
 def _read_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:

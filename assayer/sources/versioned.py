@@ -124,6 +124,8 @@ class VersionedTable:
         return reader.parquet(*(f"{self._folder.path}/{step.folder}" for step in steps))
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            raise ValueError(f"{self._folder.path} holds upserts, so reading it needs its key")
         newest = F.max_by(F.struct("*"), _VERSION).alias("newest")
         return rows.groupBy(*self.key).agg(newest).select("newest.*")
 

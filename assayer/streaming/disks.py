@@ -1,4 +1,4 @@
-"""The job on the stream of raw score lines, in the layout of ``score_lines``."""
+"""The job on the stream of raw score lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from assayer.streaming.runner import StreamingJob, upsert_combined
 class LatestDiskScores(StreamingJob):
     """Keep each disk's newest valid score, calibrated, in ``scores``; ``quarantine`` the rest."""
 
+    source = "score_lines"
+
     def __init__(self, spark: SparkSession, folder: str, models: DriveModels) -> None:
         super().__init__(spark, folder)
         self._models = models

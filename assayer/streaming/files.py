@@ -1,4 +1,4 @@
-"""Jobs on the stream of written files, in the layout of ``batch_files``.
+"""Jobs on the stream of written files.
 
 ``disks`` are calibrated disks (see :func:`assayer.operators.risk.calibrate_disks`).
 """
@@ -20,6 +20,8 @@ _RATED_FILE = ("file_id", "batch_id", "size_blocks", "risk", "is_error")
 
 
 class _FileJob(StreamingJob):
+    source = "batch_files"
+
     def __init__(self, spark: SparkSession, folder: str, disks: DataFrame) -> None:
         super().__init__(spark, folder)
         self._disks = disks

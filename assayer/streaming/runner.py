@@ -10,6 +10,7 @@ watermark to drop rows or forget keys; the keys seen so far are kept off the hea
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +28,12 @@ _STATE_SETTINGS = {
 
 
 class StreamingJob(ABC):
-    """A job that keeps its checkpoint and its tables in one folder."""
+    """A job that keeps its checkpoint and its tables in one folder.
+
+    ``source`` names the table whose layout its stream has.
+    """
+
+    source: ClassVar[str]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

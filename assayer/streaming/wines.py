@@ -22,9 +22,11 @@ from assayer.streaming.runner import StreamingJob
 class WineScoring(StreamingJob):
     """Grade each arriving wine once with its winery's stored models, into ``predictions``.
 
-    Wines that lack a measure go to ``quarantine``. The stream has the layout of ``wine_samples``.
+    Wines that lack a measure go to ``quarantine``.
     """
 
+    source = "wine_samples"
+
     def __init__(
         self, spark: SparkSession, folder: str, linear_models: DataFrame, tree_nodes: DataFrame
     ) -> None:
@@ -50,8 +52,9 @@ class WineScoring(StreamingJob):
 
 
 class DailyMetrics(StreamingJob):
-    """Keep every run's error per UTC day in ``days``, from a stream of ``holdout_predictions``."""
+    """Keep every run's error per UTC day in ``days``, as its predictions are logged."""
 
+    source = "holdout_predictions"
     _KEY = ("run_id", "scored_on")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -68,11 +71,12 @@ class DailyMetrics(StreamingJob):
 
 
 class LeastSquaresRefresh(StreamingJob):
-    """Publish in ``coefficients`` the least-squares fit to all good ``wine_lines`` so far.
+    """Publish in ``coefficients`` the least-squares fit to all good lab lines so far.
 
     Only the lines' moments are kept, so old files are never read again.
     """
 
+    source = "wine_lines"
     _STATE = "origin array<double>, n bigint, sums array<double>, products array<double>"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -104,7 +108,7 @@ class LeastSquaresRefresh(StreamingJob):
 
 
 class ForestRetraining(StreamingJob):
-    """Retrain the grade forest as rated ``wine_samples`` arrive, and serve it only if it is better.
+    """Retrain the grade forest as rated wines arrive, and serve it only if it is better.
 
     A fifth of the wines, chosen by id, is never trained on. After each delivery a candidate is
     fitted on all the others so far, and replaces the serving model if its RMSE on the recent
@@ -112,6 +116,7 @@ class ForestRetraining(StreamingJob):
     that serves, so a promotion is as atomic as that row.
     """
 
+    source = "wine_samples"
     _DECISION = (
         "delivery bigint, n_train bigint, n_recent bigint, candidate_rmse double, "
         "incumbent_rmse double, promoted boolean, serving_delivery bigint, serving_model string"

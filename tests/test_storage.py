@@ -55,6 +55,8 @@ def test_upserts_replace_by_key_and_are_compacted(spark, tmp_path):
     assert dict(table.read_version(2).collect()) == {"c": None, "b": 3}
     assert len(table.superseded()) == 2
     assert not any(old in file for old in table.superseded() for file in table.read().inputFiles())
+    with pytest.raises(ValueError, match="needs its key"):
+        VersionedTable(spark, str(tmp_path)).read()
 
 
 def test_a_stored_version_is_not_written_again(spark, tmp_path):

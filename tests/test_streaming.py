@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from assayer import cli
 from assayer.functions.clock import utc_day
 from assayer.operators import evaluation, forest, stored_models
 from assayer.plans import ingestion_sql, verification, verification_sql
@@ -135,6 +136,17 @@ def test_early_verification_meets_the_target_after_every_delivery(on_files):
     assert len(chosen_in) < 0.6 * sum(map(len, batches.values()))
 
 
+def test_the_command_line_resumes_a_job(spark, awkward, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in ("first.parquet", "sent-again.parquet"):
+        shutil.copy(f"{awkward}/batch_files.parquet", tmp_path / "inbox" / name)
+        cli.main(["follow", "batch_error_rates", f"{tmp_path}/inbox", awkward, f"{tmp_path}/job"])
+    rates = VersionedTable(spark, f"{tmp_path}/job/rates", ["batch_id"])
+    expected = run_sql(verification_sql.BATCH_ERROR_RATES, awkward)
+    assert rates.read_version(1).isEmpty()
+    assert_same_rows(rates.read().select(*expected.column_names), expected)
+
+
 def test_latest_disk_scores(spark, awkward, tmp_path, feed):
     job = disks.LatestDiskScores(spark, f"{tmp_path}/job", read_drive_models(spark, awkward))
     feed(job, "score_lines")
