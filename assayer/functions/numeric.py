@@ -35,6 +35,12 @@ def count_not_finite(names: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"if({_finite_sql(name)}, 0, 1)" for name in names))
 
 
+def feature_array_sql(names: Sequence[str]) -> str:
+    """SQL for the named columns as one array of doubles; null unless all are finite."""
+    values = ", ".join(f"double({quoted(name)})" for name in names)
+    return f"if({' AND '.join(map(_finite_sql, names))}, array({values}), null)"
+
+
 def dot(names: Sequence[str], weights: str, start: str) -> Column:
     """The column ``start`` plus each named column times its element of the array ``weights``."""
     terms = (f"{quoted(name)} * {quoted(weights)}[{place}]" for place, name in enumerate(names))

@@ -12,16 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import double_literal, quoted
+from assayer.functions.numeric import feature_array_sql
 from assayer.operators.evaluation import SCORE_TOLERANCE
 from assayer.operators.moments import Design, Moments, centred_scatter, moment_sums
-from assayer.session import cached, small_table
+from assayer.session import small_table
 
 # The standard settings: the lasso's search grid, and the elastic net's strength, L1 share and
 # iteration limit.
@@ -65,6 +65,17 @@ class LinearModel:
         terms = (f"{double_literal(w)} * {quoted(f)}" for f, w in zip(self.features, self.weights))
         return F.expr(" + ".join([double_literal(self.intercept), *terms]))
 
+    def to_pipeline(self) -> PipelineModel:
+        """Feature preparation and model as stock MLlib stages, to be saved and loaded as one.
+
+        They add ``features`` and ``prediction``, both null for a row that lacks a value.
+        """
+        terms = (f"{double_literal(w)} * features[{at}]" for at, w in enumerate(self.weights))
+        prediction = " + ".join([double_literal(self.intercept), *terms])
+        added = (f"{feature_array_sql(self.features)} AS features", f"{prediction} AS prediction")
+        stages = [SQLTransformer(statement=f"SELECT *, {sql} FROM __THIS__") for sql in added]
+        return PipelineModel(stages)
+
     def score(self, rows: Moments) -> Score:
         """Score the model on the rows behind some moments, without reading them again."""
         residual = np.append(self.weights, -1.0)
@@ -190,29 +201,6 @@ def fit_ridge_per_group(
     )
 
 
-def fit_elastic_net_pipeline(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    strength: float = ELASTIC_NET_STRENGTH,
-    l1_ratio: float = ELASTIC_NET_L1_RATIO,
-) -> PipelineModel:
-    """The same elastic net as MLlib stages, for a model that any Spark application can load."""
-    regression = LinearRegression(
-        labelCol=label,
-        regParam=strength,
-        elasticNetParam=l1_ratio,
-        maxIter=ELASTIC_NET_ITERATIONS,
-        tol=0.0,
-    )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    # MLlib reads the rows a second time for its training summary.
-    with cached(rows.select(*features, label)) as training:
-        if training.isEmpty():
-            raise ValueError("a model needs at least one training row")
-        return Pipeline(stages=[assembler, regression]).fit(training)
-
-
 def minimise_penalised(
     gradient: Callable[[np.ndarray], np.ndarray],
     curvature: float,

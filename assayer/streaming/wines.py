@@ -14,6 +14,7 @@ from assayer.operators import evaluation, forest, linear, splits
 from assayer.operators.moments import Design, Moments, gather
 from assayer.operators.stored_models import score_both
 from assayer.session import run_together, small_table
+from assayer.sources.sinks import scratch_tables
 from assayer.sources.tables import LABEL, MEASURES, rated_wines, usable_predictions
 from assayer.sources.wine_lines import parse_wine_lines
 from assayer.streaming.runner import StreamingJob
@@ -31,7 +32,7 @@ class WineScoring(StreamingJob):
         self, spark: SparkSession, folder: str, linear_models: DataFrame, tree_nodes: DataFrame
     ) -> None:
         super().__init__(spark, folder)
-        self._linear_models, self._tree_nodes = linear_models, tree_nodes
+        self._models = (linear_models, tree_nodes)
         self.predictions = self.table("predictions")
         self.quarantine = self.table("quarantine")
 
@@ -42,8 +43,11 @@ class WineScoring(StreamingJob):
         complete = all_finite(MEASURES)
 
         def score() -> None:
-            scored = score_both(rows.where(complete), self._linear_models, self._tree_nodes)
-            self.predictions.append(scored, delivery)
+            with scratch_tables(self.spark) as hold:
+                # Only the models of the wineries in this delivery are shuffled.
+                wineries = hold(rows.select("winery_id").distinct())
+                models = (table.join(wineries, "winery_id", "left_semi") for table in self._models)
+                self.predictions.append(score_both(rows.where(complete), *models), delivery)
 
         def set_aside() -> None:
             self.quarantine.append(rows.where(~complete), delivery)

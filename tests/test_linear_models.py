@@ -3,13 +3,15 @@ from functools import partial
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 
 from assayer.operators import linear
 from assayer.operators.moments import Design, gather
 from assayer.plans import linear_models
 from assayer.plans.common_sql import WINES
 from assayer.session import small_table
-from assayer.sources.tables import MEASURES, SCHEMAS
+from assayer.sources.tables import MEASURES, SCHEMAS, read_rated_wines, read_wines
 from tests import solvers
 from tests.support import by_key, data_dir, run_sql
 
@@ -122,9 +124,20 @@ def test_unrated_wines_are_graded_by_the_saved_model(spark, awkward, tmp_path):
     expected = intercept + np.array(unrated["measures"].to_pylist()) @ weights
 
     assert [row.sample_id for row in rows] == unrated["sample_id"].to_pylist()
-    assert [row.prediction for row in rows] == pytest.approx(expected, abs=1e-6)
+    assert [row.prediction for row in rows] == pytest.approx(expected, abs=1e-9)
     assert [row.grade for row in rows] == np.round(expected).tolist()
-    assert len(PipelineModel.load(f"{tmp_path}/model").stages) == 2
+    scored = PipelineModel.load(f"{tmp_path}/model").transform(read_wines(spark, awkward))
+    assert scored.where("prediction IS NOT NULL").count() == len(rows) + len(wines.y)
+
+
+def test_the_elastic_net_is_the_one_that_mllib_fits(spark, awkward):
+    assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
+    settings = {"regParam": 0.03, "elasticNetParam": 0.8, "maxIter": 1250, "tol": 0.0}
+    training = assembler.transform(read_rated_wines(spark, awkward))
+    fitted = LinearRegression(labelCol="quality", **settings).fit(training)
+    rows = by_key(linear_models.elastic_net_coefficients(spark, awkward), "term")
+    expected = [*fitted.coefficients, fitted.intercept]
+    assert [rows[term].weight for term in TERMS] == pytest.approx(expected, abs=1e-6)
 
 
 def moments_of(spark, x: np.ndarray, y: np.ndarray):
