@@ -20,28 +20,45 @@ def read_usable_disks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrated_disk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every disk's score corrected for the undersampling behind its model's classifier."""
+    """One row per disk on record, with its failure probability or the reason that it has none.
+
+    Classifiers are trained on rebalanced data, so a raw score overstates the chance of failure by
+    orders of magnitude. ``status`` is ``unknown_model``, ``bad_score`` or ``ok``.
+    """
     disks = read_calibrated_disks(spark, data_dir)
     return disks.select("disk_id", "drive_model", "status", "probability")
 
 
 def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw and calibrated scores beside the real failures, by drive model and score band."""
+    """Ten score bands per drive model: how often their disks failed, and what the scores said.
+
+    Use it to see whether a classifier, raw or calibrated, can be taken at its word.
+    """
     return calibration.reliability(read_usable_disks(spark, data_dir))
 
 
 def score_capture_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every score threshold, the failures it catches and the sound disks it flags."""
+    """The ROC curve of each drive model's classifier, with one point per distinct score.
+
+    It shows what an alarm level would cost in false alarms. Disks with equal scores enter together.
+    """
     return calibration.capture_curve(read_usable_disks(spark, data_dir))
 
 
 def estimate_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drive model's failure rate estimated from the scores alone, beside the listed one."""
+    """Per drive model, the failure rate that best explains today's scores, and the listed one.
+
+    A gap between the two means that the catalogue's counts have gone stale.
+    """
     models = read_drive_models(spark, data_dir)
     disks = risk.usable_disks(read_table(spark, data_dir, "disk_scores"), models)
     return calibration.estimate_failure_rates(disks, models)
 
 
 def logistic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drive model's calibration learned from its real failures instead of fixed counts."""
+    """Per drive model, a fitted map from the log odds of a score to those of a failure.
+
+    It needs observed failures, but unlike the catalogue's counts it also corrects a classifier that
+    is too bold or too timid.
+    """
     return calibration.logistic_recalibration(read_usable_disks(spark, data_dir))

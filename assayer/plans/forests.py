@@ -13,7 +13,11 @@ WINE_FOREST = forest.ForestSpec(MEASURES, LABEL, key="sample_id")
 
 
 def regression_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of one readable tree of depth 3, with exact thresholds."""
+    """A single tree of depth 3 that shows which measures, at which levels, set the grades apart.
+
+    No resampling or binning is involved, so the tree is fully determined by the wines. Node ``k``
+    has the children ``2k`` and ``2k + 1``, and leaves have no feature.
+    """
     nodes = grow_exact_tree(read_rated_wines(spark, data_dir), MEASURES, LABEL, max_depth=3)
     return nodes.selectExpr(
         "int(node_no) AS node_no",
@@ -26,7 +30,11 @@ def regression_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def small_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of ten bootstrapped trees of depth 3, as a table that can be queried."""
+    """One row per node of a forest that is small enough to read, numbered as a single tree is.
+
+    Comparing its trees shows how stable the top splits are. ``n_draws`` counts a wine as often as
+    its tree's resample drew it.
+    """
     model = forest.fit_forest(read_rated_wines(spark, data_dir), WINE_FOREST.readable())
     return forest.tree_nodes(spark, model).selectExpr(
         "tree_no",
@@ -46,7 +54,10 @@ def trained_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-fold predictions of a forest beside those of least squares, on the same five folds."""
+    """Per rated wine, a forest's and a linear model's prediction, both fitted without its fold.
+
+    Scoring the two columns shows what the forest gains over the far cheaper model.
+    """
     folded = read_folded_wines(spark, data_dir).select("sample_id", "fold", LABEL, *MEASURES)
     folded = store(folded, "folded-wines")
     folds = gather_folds(folded, wine_design(spark, data_dir))

@@ -32,12 +32,19 @@ def score_file_ingest(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def wine_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lab file's column names and types, to find numbers that would be read as text."""
+    """One row per lab file and column, with the type that schema inference would give it.
+
+    A single stray word turns a whole column into text; this finds where that would happen.
+    """
     return infer_file_schemas(read_table(spark, data_dir, "wine_lines"))
 
 
 def disk_score_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge delivered score lines into a stored copy of the record, never over a newer score."""
+    """Bring a stored copy of the score record up to date with the delivered lines.
+
+    Each disk takes its newest valid line unless the record is newer still. ``action`` tells whether
+    the disk was inserted, updated or kept.
+    """
     return merge_score_lines(
         read_table(spark, data_dir, "score_lines"),
         read_drive_models(spark, data_dir),

@@ -22,30 +22,42 @@ HASH_WIDTHS = tuple(1 << bits for bits in range(4, 19))
 
 
 def wine_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, range, spread and correlation with the grade, for every numeric column."""
+    """One row of health figures for each measure and for the grade.
+
+    Nulls and values that are not finite are counted apart, and the statistics cover the rest.
+    """
     profile = profiling.profile_columns(read_wines(spark, data_dir), [*MEASURES, LABEL], LABEL)
     return profile.withColumnRenamed("label_corr", "quality_corr")
 
 
 def approx_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thresholds that cut every measure into 32 bins of about equal size."""
+    """31 approximate quantiles per measure, over its finite values: the edges of 32 even bins."""
     return profiling.split_candidates(read_wines(spark, data_dir), MEASURES)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wine's measures as one dense vector, with the grade kept apart."""
+    """Per wine, its measures as an array in the standard order, beside its grade.
+
+    A wine that lacks any measure has no array, and ``n_missing`` says how many it lacks.
+    """
     assembled = features.assemble_features(read_wines(spark, data_dir), MEASURES)
     return assembled.select("sample_id", "features", "n_missing", LABEL)
 
 
 def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wine's measures and vineyard hashed into a sparse vector."""
+    """Per wine, the non-zero entries of its hashed vector, which has room for the vineyard too.
+
+    Texts are hashed exactly as they were typed, and missing measures are simply absent.
+    """
     hashed = features.hash_features(read_wine_records(spark, data_dir), MEASURES, ["vineyard"])
     return features.with_sparse_entries(hashed).select("sample_id", "slots", "amounts", LABEL)
 
 
 def hash_width_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many features collide at each hash width, to choose the narrowest safe vector."""
+    """One row per hash width from 16 up, counting the features that would have to share a slot.
+
+    A narrower vector makes a cheaper model, until measures or vineyards start to be confused.
+    """
     samples = read_table(spark, data_dir, "wine_samples")
     return features.hash_collisions(samples, MEASURES, "vineyard", HASH_WIDTHS)
 

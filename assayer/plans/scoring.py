@@ -16,33 +16,39 @@ _RUN = ("run_id",)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's MSE, RMSE, MAE and R2, with all folds pooled."""
+    """One row of error metrics per run, over all its folds. A constant grade has no R2."""
     return evaluation.regression_metrics(read_predictions(spark, data_dir), _RUN, LABEL)
 
 
 def mape_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's mean absolute percentage error, and the accuracy derived from it."""
+    """Per run, the error as a percentage of the grade, and 100 minus that. Grade 0 is skipped."""
     return evaluation.mape_accuracy(read_predictions(spark, data_dir), _RUN, LABEL)
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run scored as a classifier: the weighted F1 of its predictions rounded to grades."""
+    """Per run, how well its predictions do as whole grades, by F1 weighted by frequency."""
     return evaluation.weighted_f1(read_predictions(spark, data_dir), _RUN, LABEL)
 
 
 def grade_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every run, which true grades are rounded to which predicted grades."""
+    """Each run's confusion matrix, as one row per pair of true and rounded grade that occurs.
+
+    On the diagonal, the two shares are recall and precision.
+    """
     return evaluation.confusion(read_predictions(spark, data_dir), _RUN, LABEL)
 
 
 def cv_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and spread of every run's per-fold scores."""
+    """Per run, how its scores vary from fold to fold. Each fold counts once, whatever its size."""
     scores = evaluation.fold_scores(read_predictions(spark, data_dir), _RUN, LABEL)
     return evaluation.cv_summary(scores, _RUN)
 
 
 def best_grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning grid point of every search, in the direction that its metric demands."""
+    """Per search, the run to keep: the lowest mean RMSE, or the highest mean of another metric.
+
+    Near ties go to the earlier grid point. Runs without a scored fold do not compete.
+    """
     runs = read_table(spark, data_dir, "tuning_runs")
     scored = runs.join(cv_score_summary(spark, data_dir), "run_id")
     candidates = scored.select(*runs.columns, evaluation.mean_score().alias("mean_score"))
@@ -50,14 +56,14 @@ def best_grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty predictions of every run that miss the true grade by most."""
+    """Each run's twenty largest errors, ranked, as a starting point for finding out why."""
     predictions = read_predictions(spark, data_dir)
     worst = evaluation.worst_predictions(predictions, _RUN, "prediction_id", LABEL)
     return worst.select("run_id", "error_rank", "prediction_id", LABEL, "prediction", "abs_error")
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of every run's absolute error, from a mergeable sketch."""
+    """Per run, the absolute error that half, 90% and 99% of its predictions stay within."""
     errors = sketches.quantiles(absolute_error(LABEL, "prediction"), list(ERROR_LEVELS.values()))
     per_level = [errors[place].alias(name) for place, name in enumerate(ERROR_LEVELS)]
     per_run = read_predictions(spark, data_dir).groupBy(*_RUN)
@@ -65,5 +71,8 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% resampling interval around every run's RMSE, to tell real differences from noise."""
+    """Per run, its RMSE with a 95% bootstrap interval.
+
+    Two runs whose intervals overlap widely may differ by chance alone.
+    """
     return sketches.bootstrap_rmse(read_predictions(spark, data_dir), _RUN, LABEL)

@@ -71,14 +71,17 @@ def file_input_audit(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def file_risks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rated file with its disk's score and error flag, and a risk scaled by its size."""
+    """One row per rated file: its disk's score, probability and flag, and the file's own risk."""
     return read_rated_files(spark, data_dir).select(
         "file_id", "batch_id", "disk_id", "size_blocks", "score", "probability", "risk", "is_error"
     )
 
 
 def batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's number of files, blocks, disks and files on failed disks."""
+    """The size of each batch, rated or not, and how many of its files lie on failed disks.
+
+    A batch that has settings but no file yet gets zeros.
+    """
     return risk.batch_totals(
         read_files(spark, data_dir),
         read_table(spark, data_dir, "disk_scores"),
@@ -87,14 +90,20 @@ def batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's error rate per bit before any read-back, and whether it meets its target."""
+    """Per batch, the error rate per bit that it would have if nothing were read back.
+
+    ``within_target`` tells which batches can skip verification; it is null where checking is off.
+    """
     sums = risk.risk_sums(read_rated_files(spark, data_dir))
     rates = risk.error_rates(sums, read_table(spark, data_dir, "batches"))
     return rates.drop("log_survival", "odds")
 
 
 def batch_disk_failure_chances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, the chances that none, exactly one or any of the disks holding it fails."""
+    """Per batch, how exposed it is to the loss of whole disks, each counted once.
+
+    The three chances are those of no failure, of a single one, and of one or more.
+    """
     chances = risk.disk_failure_chances(
         read_table(spark, data_dir, "batch_files"), read_usable_disks(spark, data_dir)
     )
@@ -103,27 +112,33 @@ def batch_disk_failure_chances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_risk_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's files by risk, with the error rate left after reading back each prefix."""
+    """Per rated file, the blocks read and the error rate left if reading stopped after it.
+
+    Within a batch, riskiest first, this traces the whole trade-off that any one plan is a point of.
+    """
     return planning.residual_risk(read_rated_files(spark, data_dir)).select(
         "file_id", "batch_id", "risk", "risk_rank", "read_blocks", "residual_rate"
     )
 
 
 def verification_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Decide and store for every rated file whether it must be read back."""
+    """Store the decision on every rated file, with its risk and rank, as a record for audits."""
     plan = read_plan(spark, data_dir).select("file_id", "batch_id", "risk", "risk_rank", "selected")
     return store(plan, "verification-plan", output)
 
 
 def files_to_verify(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the work list of files to read back, in place of any earlier list."""
+    """Store the list that the readers work through, in place of any earlier one.
+
+    It has the selected files only, each with its path and its turn within its batch.
+    """
     stored = WorkList(spark, output or work_folder(spark, "work-list"))
     stored.replace(planning.work_list(read_plan(spark, data_dir, "file_path")))
     return stored.read()
 
 
 def batch_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, how many files are read back, at what I/O cost, catching what share of errors."""
+    """One row per batch on its plan: the files and share of blocks read, and the errors caught."""
     return planning.verification_report(read_plan(spark, data_dir), ("batch_id", "factor"))
 
 
@@ -133,7 +148,10 @@ def verification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file class, how cost and errors caught grow as the target tightens."""
+    """What each of several factors would cost and catch, averaged over each file class's batches.
+
+    The batches' own factors are ignored. Use it to choose a class's factor.
+    """
     plans = planning.plan_at_factors(
         read_rated_files(spark, data_dir), read_table(spark, data_dir, "batches"), SWEEP_FACTORS
     )
@@ -142,7 +160,10 @@ def factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preset_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's plan at the default factor if all disks followed one built-in preset."""
+    """Each batch planned at the default factor once per built-in preset, applied to all disks.
+
+    The gap between a batch's rows shows how much its plan hangs on the assumed failure rate.
+    """
     scored = read_table(spark, data_dir, "disk_scores").where(probability.is_probability("score"))
     calibrated = F.array(*(probability.calibrate("score", *counts) for counts in PRESETS.values()))
     disks = scored.select(
@@ -157,12 +178,15 @@ def preset_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disk_reread_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The read-back work that the plans put on each disk."""
+    """Per disk, how much the plans read from it. Weak disks attract reads and can become busy."""
     return planning.disk_load(read_plan(spark, data_dir))
 
 
 def budgeted_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error rate each batch reaches when read-back is limited to a share of its size."""
+    """Per batch and I/O budget, what reading riskiest first achieves before the budget runs out.
+
+    This turns the usual question around, for when bandwidth is fixed and the target is not.
+    """
     plans = planning.plan_within_budgets(read_rated_files(spark, data_dir), BUDGET_PERCENTAGES)
     by = ("batch_id", "budget_pct")
     report = planning.verification_report(plans, by, planning.unread_rate().alias("residual_rate"))
@@ -170,7 +194,10 @@ def budgeted_verification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordering_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Riskiest files first against weakest disks or largest files first, at the same target."""
+    """Each batch planned to its own target in three reading orders: by risk, disk and size.
+
+    It shows what the risk order gains or loses against the two simpler rules.
+    """
     plans = planning.plan_by_policies(
         read_rated_files(spark, data_dir), read_table(spark, data_dir, "batches")
     )
@@ -215,21 +242,28 @@ def log_batches(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
 
 
 def approx_risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of file risk for each drive model, from a mergeable sketch."""
+    """Four quantiles of file risk per drive model, to see which models carry the risky files."""
     rated = read_rated_files(spark, data_dir)
     quantiles = approximate_quantiles(rated, ["drive_model"], "risk", RISK_LEVELS)
     return quantiles.selectExpr("drive_model", "level", "n AS n_files", "quantile AS risk")
 
 
 def approx_verification_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One risk cutoff per batch, by which a writer can decide file by file."""
+    """Per batch, a risk from which on a file is read back; null if none needs to be.
+
+    A writer can apply it to each file alone, without a ranking. It errs slightly toward reading
+    more.
+    """
     return planning.verification_cutoffs(
         read_rated_files(spark, data_dir), read_table(spark, data_dir, "batches")
     )
 
 
 def approx_disks_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many disks each batch is spread over; few disks do not fail independently."""
+    """A sketch count of each batch's distinct disks, beside its exact number of log rows.
+
+    The risk model treats files as independent, which is doubtful where the count is low.
+    """
     per_batch = read_table(spark, data_dir, "batch_files").groupBy("batch_id")
     return per_batch.agg(
         F.count("*").alias("n_rows"), approximate_distinct("disk_id").alias("n_disks")

@@ -17,7 +17,10 @@ from assayer.sources.tables import (
 def linear_batch_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Score and grade every wine with its winery's linear model, and store the result."""
+    """Store one row per wine with its winery's linear prediction and the nearest whole grade.
+
+    Wines that cannot be scored keep their row, and ``status`` says why.
+    """
     models = read_table(spark, data_dir, "linear_models")
     scored = stored_models.score_linear(read_wines(spark, data_dir), models)
     grade = round_to_class("prediction").alias("grade")
@@ -28,13 +31,19 @@ def linear_batch_scoring(
 def forest_batch_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Score every wine with its winery's forest, and store the result."""
+    """Store one row per wine with the mean and the range of its winery's trees' predictions.
+
+    Wines that lack a measure or a forest keep their row, without a prediction.
+    """
     scored = stored_models.score_forest(read_wines(spark, data_dir), _nodes(spark, data_dir))
     return store(scored, "forest-scores", output)
 
 
 def stored_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each winery's linear model against its forest, on its newly rated wines."""
+    """Per winery that has both, the errors of its linear model and its forest on current wines.
+
+    A tie goes to the linear model, which is cheaper to serve.
+    """
     return stored_models.compare_models(
         read_rated_wines(spark, data_dir),
         read_table(spark, data_dir, "linear_models"),
@@ -43,37 +52,52 @@ def stored_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forest prediction as a base value plus one contribution per measure."""
+    """Per complete wine with a forest, how far each measure moved its prediction from the mean.
+
+    ``base`` and the ``contributions`` add up to the prediction.
+    """
     wines = read_complete_wines(spark, data_dir)
     return stored_models.explain_predictions(wines, _nodes(spark, data_dir))
 
 
 def node_statistics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node's count, mean and error on the newly rated wines, to see what has gone stale."""
+    """Per stored node, the grades of the current wines that reach it, beside its stored mean.
+
+    Nodes where the two differ, or that no wine reaches any more, call for retraining.
+    """
     wines = read_rated_wines(spark, data_dir)
     return stored_models.refresh_node_statistics(wines, _nodes(spark, data_dir))
 
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each forest's error changes as trees are added, and how each tree does alone."""
+    """Per stored tree, its error on current wines, alone and together with the trees before it.
+
+    Where the second figure levels off, further trees only cost time.
+    """
     wines = read_rated_wines(spark, data_dir)
     return stored_models.forest_size_curve(wines, _nodes(spark, data_dir))
 
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures ranked by their importance in every winery's forest."""
+    """Eleven rows per winery: each measure's share of the error that its forest's splits remove."""
     gains = tree_inspection.split_gains(_nodes(spark, data_dir), "winery_id")
     importances = tree_inspection.feature_importances(gains, ["winery_id"], MEASURES)
     return tree_inspection.rank_importances(importances, MEASURES)
 
 
 def tree_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and depth of every tree, measured from its child links."""
+    """Per stored tree, its number of nodes, leaves and tested measures, and how deep it is.
+
+    ``mean_leaf_depth`` is the number of tests that a typical training wine went through.
+    """
     return tree_inspection.tree_shapes(_nodes(spark, data_dir), "winery_id")
 
 
 def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaf as a readable rule: one interval per measure tested on the way to it."""
+    """Per stored leaf, the range that each measure tested above it must lie in.
+
+    A leaf whose conditions contradict each other is marked as not reachable.
+    """
     return tree_inspection.leaf_rules(_nodes(spark, data_dir), MEASURES)
 
 

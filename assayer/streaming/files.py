@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assayer.functions.clock import utc_hour
 from assayer.functions.probability import within_target
 from assayer.operators import planning, risk
-from assayer.session import cached
+from assayer.session import cached, run_together
 from assayer.sources.sinks import scratch_tables
 from assayer.streaming.runner import StreamingJob, upsert_combined
 
@@ -43,9 +43,13 @@ class FileRisks(_FileJob):
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         scored = risk.attach_scores(rows, self._disks).select(*_FILE, "status", "risk")
+        unrated = scored.where(F.col("status") != risk.OK).drop("risk")
         with cached(scored):
-            self.risks.append(risk.only_ok(scored), delivery)
-            self.quarantine.append(scored.where(F.col("status") != risk.OK).drop("risk"), delivery)
+            run_together(
+                self.spark,
+                lambda: self.risks.append(risk.only_ok(scored), delivery),
+                lambda: self.quarantine.append(unrated, delivery),
+            )
 
 
 class BatchErrorRates(_FileJob):
