@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--batches", help="the batches' settings, as Parquet")
     command.add_argument("--drive-models", help="the catalogue, as Parquet; by default the presets")
     command.add_argument("--factor", type=int, help="one factor for all batches; 0 reads nothing")
+    command.add_argument("--file-class", help="one file class for all batches, to name their logs")
     command.set_defaults(run=_verify)
 
     command = jobs.add_parser("follow", help="Start or resume a streaming job.")
@@ -86,8 +87,8 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> str:
         models = DriveModels.from_table(read_as(spark, options.drive_models, "drive_models"))
     score_lines = _read_lines(spark, options.scores, "score_lines")
     write_log = read_as(spark, options.write_log, "batch_files")
-    result = plan_and_log(score_lines, write_log, batches, models, options.output, options.factor)
-    return result.report
+    overrides = {"factor": options.factor, "file_class": options.file_class}
+    return plan_and_log(score_lines, write_log, batches, models, options.output, **overrides).report
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> str:

@@ -23,11 +23,14 @@ def plan_and_log(
     models: DriveModels,
     output: str,
     factor: int | None = None,
+    file_class: str | None = None,
 ) -> JobResult:
     """Choose the files to read back in every batch, and report mean cost and errors caught.
 
-    Each disk takes its newest valid score line, and ``factor`` overrides the batches' own. In
-    ``output``, the tables ``work_list``, ``invalid_lines`` and ``unrated_files`` describe the
+    Each disk takes its newest valid score line. ``factor`` and ``file_class``, if given, override
+    the batches' own.
+
+    In ``output``, the tables ``work_list``, ``invalid_lines`` and ``unrated_files`` describe the
     latest run. ``logs`` keeps one entry per batch for good: a rerun only adds the missing ones.
     """
     spark = write_log.sparkSession
@@ -40,6 +43,8 @@ def plan_and_log(
 
     def list_and_log(rated: DataFrame) -> DataFrame:
         plan = planning.plan_verification(rated, batches, factor)
+        if file_class is not None:
+            plan = plan.withColumn("file_class", F.lit(file_class))
         plan = plan.withColumn("file_path", F.when(F.col("selected"), F.col("file_path")))
         plan = hold(plan.select(*files.columns, *_DECISION))
         # A batch is logged only once its files are on the stored list.

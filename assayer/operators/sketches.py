@@ -11,7 +11,7 @@ from assayer.functions.columns import ColumnOrName, double_array
 from assayer.functions.draws import shuffle_key
 from assayer.functions.metrics import absolute_error
 
-# A quantile is off by at most this fraction of the rows, inverted.
+# A quantile's position is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
 # 2^13 registers give a standard error of about 1%, and small sets are counted almost exactly.
 _DISTINCT_PRECISION = 13
@@ -20,8 +20,11 @@ _ERROR_BANDS_PER_DOUBLING = 2
 
 
 def approximate_distinct(key: str) -> Column:
-    """Aggregate: about how many distinct non-null keys a group has."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(key, _DISTINCT_PRECISION))
+    """Aggregate: about how many distinct non-null keys a group has, whatever their order."""
+    sketch = F.hll_sketch_agg(key, _DISTINCT_PRECISION)
+    # A sketch that was never merged estimates from the order in which its keys came. After a union,
+    # even with itself, it goes by its registers alone.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
 def quantiles(value: ColumnOrName, levels: Sequence[float]) -> Column:

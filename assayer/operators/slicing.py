@@ -116,13 +116,12 @@ def sort_key(order: Sequence[Column]) -> Column:
 def _bounded_sample(keyed: DataFrame) -> list[Row]:
     """Rows at the rate that gives slices of ``SLICE_ROWS``, thinned out if those are too many."""
     rate = min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS)
-    sample = keyed.where(F.col("draw") < rate)
-    # A sample that turns out to be small needs no count, and so no second pass.
-    taken = sample.take(MAX_SLICES)
-    if len(taken) < MAX_SLICES:
-        return taken
     limit = MAX_SLICES * _SAMPLES_PER_SLICE
-    with cached(sample):
+    with cached(keyed.where(F.col("draw") < rate)) as sample:
+        # Most samples are small enough to need no counting.
+        taken = sample.take(MAX_SLICES)
+        if len(taken) < MAX_SLICES:
+            return taken
         rate *= min(1.0, 0.9 * limit / sample.count())
         return sample.where(F.col("draw") < rate).take(limit)
 

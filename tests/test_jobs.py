@@ -175,3 +175,7 @@ def test_the_command_line_plans_from_a_score_file_with_a_preset(spark, tmp_path,
     cli.main(["verify", *paths])
     assert capsys.readouterr().out.split()[-5:] == ["small", "2", "1", "0.25", "1.0"]
     assert WorkList(spark, f"{tmp_path}/out/work_list").read().first().file_path == "/weak"
+
+    cli.main(["verify", *paths[:2], f"{tmp_path}/off", "--factor", "0", "--file-class", "large"])
+    assert capsys.readouterr().out.split()[-5:] == ["large", "0", "1", "0.0", "0.0"]
+    assert (tmp_path / "off" / "logs" / "log=normal_large").is_dir()

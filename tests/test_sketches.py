@@ -61,6 +61,12 @@ def test_disks_per_batch(spark, folder):
         assert abs(rows[batch_id].n_disks - n_disks) <= 0.05 * n_disks
 
 
+def test_order_and_repeats_do_not_change_a_distinct_estimate(spark):
+    rows = spark.range(0, 60_000, 1, 1).selectExpr("id % 20 AS team", "id")
+    layouts = (rows, rows.union(rows.where("id < 9000")).repartition(7))
+    assert_same_rows(*(r.groupBy("team").agg(sketches.approximate_distinct("id")) for r in layouts))
+
+
 def test_only_null_keys_count_as_none(spark):
     rows = small_table(spark, [(None,), (None,)], "key bigint")
     assert rows.agg(sketches.approximate_distinct("key")).first()[0] == 0
