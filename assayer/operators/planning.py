@@ -178,10 +178,12 @@ def plan_within_budgets(rated: DataFrame, percentages: Sequence[int]) -> DataFra
 
 def plan_by_policies(rated: DataFrame, batches: DataFrame) -> DataFrame:
     """One plan for each ordering in ``POLICIES``, all to the batch's own target."""
-    pairs = ", ".join(f"'{policy}', double({column})" for policy, column in POLICIES.items())
+    # Policies go by number through the shuffle and the sort, which is cheaper than by name.
+    pairs = ", ".join(f"{at}, double({column})" for at, column in enumerate(POLICIES.values()))
     files = rated.selectExpr("*", f"stack({len(POLICIES)}, {pairs}) AS (policy, priority)")
-    settings = batches.withColumn("policy", F.explode(F.lit(list(POLICIES))))
-    return plan_verification(files, settings, by=("batch_id", "policy"), priority="priority")
+    settings = batches.withColumn("policy", F.explode(F.lit(list(range(len(POLICIES))))))
+    plans = plan_verification(files, settings, by=("batch_id", "policy"), priority="priority")
+    return plans.withColumn("policy", F.lit(list(POLICIES))[F.col("policy")])
 
 
 def verification_cutoffs(rated: DataFrame, batches: DataFrame, slack: float = 0.04) -> DataFrame:

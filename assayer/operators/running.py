@@ -12,7 +12,7 @@ from itertools import accumulate, takewhile
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assayer.operators.slicing import Slices, find_slices, sort_key
+from assayer.operators.slicing import Slices, find_slices, group_key, sort_key
 from assayer.session import cached
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -119,23 +119,21 @@ def _window_totals(window: WindowSpec, sums: Mapping, maxima: Mapping) -> dict[s
 def _add_earlier_slices(
     windowed: DataFrame, sliced: DataFrame, slices: Slices, sums: Mapping, maxima: Mapping
 ) -> DataFrame:
-    """Turn totals within a slice into totals within the group, for the groups that were cut.
-
-    The offsets have one row per slice of those groups, so their number has a fixed bound.
-    """
-    keys = [*slices.group_key, "_slice"]
+    """Turn totals within a slice into totals within the group, for the groups that were cut."""
     aggregates = [f"sum(_{name}) AS _{name}" for name in sums]
     aggregates += [f"max(_{name}) AS _{name}" for name in maxima]
-    per_slice = slices.only_cut_groups(sliced).groupBy(*keys).agg(*map(F.expr, aggregates))
-    across = _window_totals(Window.partitionBy(*slices.group_key).orderBy("_slice"), sums, maxima)
-    offsets = per_slice.select(*keys, *(v.alias(f"_outer_{name}") for name, v in across.items()))
+    cut_groups = slices.only_cut_groups(sliced)
+    per_slice = cut_groups.groupBy(*slices.by, "_slice").agg(*map(F.expr, aggregates))
+    across = _window_totals(Window.partitionBy(*slices.by).orderBy("_slice"), sums, maxima)
+    outer = [total.alias(f"_outer_{name}") for name, total in across.items()]
+    offsets = per_slice.select(group_key(slices.by), "_slice", *outer)
 
     merged = {f"{name}_before": f"greatest({name}_before, _outer_{name}_before)" for name in maxima}
     for name in sums:
         merged[f"{name}_before"] = f"coalesce(_outer_{name}_before, 0) + {name}_before"
         merged[f"{name}_total"] = f"coalesce(_outer_{name}_total, {name}_total)"
     return (
-        windowed.join(F.broadcast(offsets), keys, "left")
+        slices.look_up(windowed, offsets, "_slice")
         .withColumns({name: F.expr(sql) for name, sql in merged.items()})
         .drop(*(f"_outer_{name}" for name in across))
     )

@@ -35,7 +35,7 @@ class Slices:
     its own begin (``_first_cut``) and how many they are (``_n_cuts``).
     """
 
-    COLUMNS = ("_group", "_first_cut", "_n_cuts", "_slice")
+    COLUMNS = ("_first_cut", "_n_cuts", "_slice")
 
     by: Sequence[str]
     order: Sequence[Column]
@@ -44,11 +44,6 @@ class Slices:
     most_cuts: int
     scan_filter: Column
 
-    @property
-    def group_key(self) -> list[str]:
-        """The column that holds ``by`` as a struct, on which a join matches null keys too."""
-        return ["_group"] if self.by else []
-
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: the number of its group's cuts at or below a row, by binary search."""
         rows = self._with_ranges(rows).withColumns({"_key": sort_key(self.order), "_at": F.lit(0)})
@@ -70,17 +65,26 @@ class Slices:
         """The rows of the groups that have cuts."""
         return assigned.where(F.col("_n_cuts").isNotNull() & self.scan_filter)
 
+    def look_up(self, rows: DataFrame, table: DataFrame, *also_by: str) -> DataFrame:
+        """Left-join a table that has a row per cut group, or per slice, and is therefore bounded.
+
+        Its ``_group`` holds the grouping columns as a struct, on which null keys match too.
+        """
+        if not self.by:
+            return rows.join(F.broadcast(table.drop("_group")), list(also_by), "left")
+        keyed = rows.withColumn("_group", group_key(self.by))
+        return keyed.join(F.broadcast(table), ["_group", *also_by], "left").drop("_group")
+
     def _with_ranges(self, rows: DataFrame) -> DataFrame:
         if not self.by:
             return rows.withColumns({"_first_cut": F.lit(0), "_n_cuts": F.lit(self.most_cuts)})
-        keyed = rows.withColumn("_group", _group(self.by))
-        return keyed.join(F.broadcast(self.ranges), "_group", "left")
+        return self.look_up(rows, self.ranges)
 
 
 def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Slices | None:
     """Choose cuts for the large groups; ``None`` if there are groups and each fits one task."""
     draw = uniform_draw("slices", 0, order[-1]).alias("draw")
-    keyed = rows.select(_group(by).alias("_group"), sort_key(order).alias("key"), draw)
+    keyed = rows.select(group_key(by), sort_key(order).alias("key"), draw)
     sample = _bounded_sample(keyed)
 
     sampled_keys = defaultdict(list)
@@ -108,6 +112,11 @@ def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) ->
     return Slices(by, order, array, ranges, max(counts, default=0), scan_filter)
 
 
+def group_key(by: Sequence[str]) -> Column:
+    """The grouping columns as one struct. Without any, all rows form the group ``(0,)``."""
+    return F.struct(*by or [F.lit(0)]).alias("_group")
+
+
 def sort_key(order: Sequence[Column]) -> Column:
     """Several sort keys as one struct that compares the same way."""
     return F.struct(*(key.alias(f"key_{place}") for place, key in enumerate(order)))
@@ -124,8 +133,3 @@ def _bounded_sample(keyed: DataFrame) -> list[Row]:
             return taken
         rate *= min(1.0, 0.9 * limit / sample.count())
         return sample.where(F.col("draw") < rate).take(limit)
-
-
-def _group(by: Sequence[str]) -> Column:
-    """Without grouping columns, all rows form the one group ``(0,)``."""
-    return F.struct(*by or [F.lit(0)])
