@@ -12,7 +12,7 @@ from assayer.session import get_session, small_table
 from assayer.sources.delimited import read_delimited
 from assayer.sources.drive_models import DriveModels
 from assayer.sources.raw_files import read_score_files, read_wine_files
-from assayer.sources.tables import SCHEMAS, read_as, stream_table
+from assayer.sources.tables import FILES_PER_DELIVERY, SCHEMAS, read_as, stream_table
 from assayer.streaming import catalogue
 
 TRAINING_JOBS = {
@@ -65,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("output", help="the folder that keeps the checkpoint and the results")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command.add_argument("--files-per-delivery", type=int, help="take at most this many at once")
-    command.set_defaults(run=_follow)
+    command.set_defaults(run=_follow, files_per_delivery=FILES_PER_DELIVERY)
     return parser
 
 

@@ -25,13 +25,16 @@ MEASURES = (
 )
 LABEL = "quality"
 
-MEASURES_SCHEMA = ", ".join(f"{measure} double" for measure in MEASURES)
+# A stream takes at most this many files at once, so that a backlog is worked off in bounded steps.
+FILES_PER_DELIVERY = 1_000
+
+_MEASURES_SCHEMA = ", ".join(f"{measure} double" for measure in MEASURES)
 
 SCHEMAS = {
     "wine_lines": "line_id bigint, file_name string, line_no int, raw_line string",
     "wine_samples": (
         "sample_id bigint, winery_id bigint, vineyard string, tested_at timestamp, "
-        f"{MEASURES_SCHEMA}, quality int"
+        f"{_MEASURES_SCHEMA}, quality int"
     ),
     "linear_models": "winery_id bigint, intercept double, weights array<double>",
     "tree_nodes": (
@@ -81,13 +84,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, inbox: str, name: str, files_per_delivery: int | None = None
+    spark: SparkSession, inbox: str, name: str, files_per_delivery: int = FILES_PER_DELIVERY
 ) -> DataFrame:
     """Follow a folder, and its subfolders, into which Parquet files of a table are delivered."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_delivery:
-        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    return reader.parquet(inbox)
+    # By default Spark would silently skip a file that is a week older than the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_delivery, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
 
 
 def read_wine_records(spark: SparkSession, data_dir: str) -> DataFrame:

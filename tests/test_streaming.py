@@ -1,6 +1,7 @@
 """Each job is fed the awkward tables in deliveries, and is made to fail once along the way."""
 
 import math
+import os
 import random
 import shutil
 from collections import defaultdict
@@ -136,10 +137,11 @@ def test_early_verification_meets_the_target_after_every_delivery(on_files):
     assert len(chosen_in) < 0.6 * sum(map(len, batches.values()))
 
 
-def test_the_command_line_resumes_a_job(spark, awkward, tmp_path):
+def test_the_command_line_resumes_a_job_with_a_file_of_any_age(spark, awkward, tmp_path):
     (tmp_path / "inbox").mkdir()
-    for name in ("first.parquet", "sent-again.parquet"):
-        shutil.copy(f"{awkward}/batch_files.parquet", tmp_path / "inbox" / name)
+    for name, modified in (("first.parquet", at(31)), ("old-copy.parquet", at(1))):
+        delivered = shutil.copy(f"{awkward}/batch_files.parquet", tmp_path / "inbox" / name)
+        os.utime(delivered, (modified.timestamp(),) * 2)
         cli.main(["follow", "batch_error_rates", f"{tmp_path}/inbox", awkward, f"{tmp_path}/job"])
     rates = VersionedTable(spark, f"{tmp_path}/job/rates", ["batch_id"])
     expected = run_sql(verification_sql.BATCH_ERROR_RATES, awkward)
