@@ -81,11 +81,13 @@ class Slices:
         return self.look_up(rows, self.ranges)
 
 
-def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Slices | None:
+def find_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column], slice_rows: int | None = None
+) -> Slices | None:
     """Choose cuts for the large groups; ``None`` if there are groups and each fits one task."""
     draw = uniform_draw("slices", 0, order[-1]).alias("draw")
     keyed = rows.select(group_key(by), sort_key(order).alias("key"), draw)
-    sample = _bounded_sample(keyed)
+    sample = _bounded_sample(keyed, slice_rows or SLICE_ROWS)
 
     sampled_keys = defaultdict(list)
     for group, key, _ in sample:
@@ -122,9 +124,9 @@ def sort_key(order: Sequence[Column]) -> Column:
     return F.struct(*(key.alias(f"key_{place}") for place, key in enumerate(order)))
 
 
-def _bounded_sample(keyed: DataFrame) -> list[Row]:
-    """Rows at the rate that gives slices of ``SLICE_ROWS``, thinned out if those are too many."""
-    rate = min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS)
+def _bounded_sample(keyed: DataFrame, slice_rows: int) -> list[Row]:
+    """Rows at the rate that gives slices of ``slice_rows``, thinned out if those are too many."""
+    rate = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     limit = MAX_SLICES * _SAMPLES_PER_SLICE
     with cached(keyed.where(F.col("draw") < rate)) as sample:
         # Most samples are small enough to need no counting.

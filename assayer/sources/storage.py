@@ -71,6 +71,13 @@ class Folder:
         found = self._files.globStatus(self._to_path(f"{literal}/{pattern}"))
         return [status.getPath().toString() for status in found or []]
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the folder's files that end in one suffix another."""
+        for path in self.glob(f"*{old}"):
+            target = path.removesuffix(old) + new
+            if not self._files.rename(self._to_path(path), self._to_path(target)):
+                raise OSError(f"could not rename {path}")
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file. It is an error if the file exists."""
         stream = self._files.create(self._to_path(f"{self.path}/{name}"), False)
