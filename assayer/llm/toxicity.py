@@ -35,7 +35,7 @@ EVIDENCE_FLOOR = 0.2
 
 # The characters of a word that each kind of feature looks at: all, and three prefixes.
 _FEATURE_SLICES = ((0, None), (0, 4), (0, 5), (0, 7))
-_STEPS, _STEP_WORDS, _LEARNING_RATE, _PENALTY = 400, 16_384, 1.0, 1e-3
+_STEPS, _STEP_WORDS, _LEARNING_RATE, _PENALTY = 300, 16_384, 1.0, 1e-3
 _SMALLEST_WEIGHT = 0.05
 # A given tag shifts a word's potential so far in its direction that the other is ruled out.
 _CLEAN, _OPEN, _TOXIC = np.int8(-1), np.int8(0), np.int8(1)
@@ -186,7 +186,8 @@ def _tags_of_words(
     """The tag that each distinct word gets in toxic texts.
 
     A word is toxic if it keeps to toxic texts too strictly for chance, or takes the blame for their
-    labels. Otherwise it is clean if a clean text holds it, and else its tag stays open.
+    labels, or does some of both. Otherwise it is clean if a clean text holds it, and else its tag
+    stays open.
     """
     if toxic[rows].all() or not toxic[rows].any():
         return np.full(n_words, _CLEAN)
@@ -196,10 +197,11 @@ def _tags_of_words(
     text, word = text[toxic[text]], word[toxic[text]]
     guilty = np.bincount(word, minlength=n_words)
 
+    # An upper bound on how many words would keep to that many toxic texts by chance alone.
     by_chance = (len(word) / holders.sum()) ** guilty * n_words
-    exclusive = (guilty >= 0.95 * holders) & (by_chance < 10)
-    blamed = _blame(text, word, holders) > 0.5
-    return np.select([exclusive | blamed, guilty == holders], [_TOXIC, _OPEN], _CLEAN)
+    blame = _blame(text, word, holders)
+    exclusive = (guilty >= 0.95 * holders) & (by_chance < np.where(blame > 0.05, 10, 0.1))
+    return np.select([exclusive | (blame > 0.5), guilty == holders], [_TOXIC, _OPEN], _CLEAN)
 
 
 def _blame(text: np.ndarray, word: np.ndarray, holders: np.ndarray) -> np.ndarray:
