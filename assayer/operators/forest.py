@@ -8,15 +8,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.operators import evaluation
+from assayer.functions import metrics
 from assayer.operators.splits import assign_folds
 from assayer.operators.tree_inspection import rank_importances
 from assayer.session import cached, run_together, small_table
@@ -31,7 +32,9 @@ _PARTITION_ROWS = (25_000, 2_000_000)
 class ForestSpec:
     """What a forest learns from and how it grows.
 
-    All values must be finite. ``key`` names the unique column by which rows are resampled.
+    All values must be finite. ``key`` names the unique column by which rows are resampled. For
+    forests grown into tables, ``category`` may name an int column whose every value from 0 up is a
+    yes-or-no feature of its own; a row that has none holds -1.
     """
 
     features: Sequence[str]
@@ -41,7 +44,13 @@ class ForestSpec:
     max_depth: int = 10
     feature_share: float = 1 / 3
     max_bins: int = 32
-    seed: int = 42
+    seed: int | None = 42
+    category: str | None = None
+
+    @property
+    def inputs(self) -> list[str]:
+        """The features, then the category if there is one."""
+        return [*self.features, self.category] if self.category else list(self.features)
 
     @property
     def features_per_node(self) -> int:
@@ -61,13 +70,23 @@ class TunedForest(NamedTuple):
     model: PipelineModel
 
 
-def fit_forest(rows: DataFrame, spec: ForestSpec) -> PipelineModel:
+def fit_forest(rows: DataFrame, spec: ForestSpec, n_rows: int | None = None) -> PipelineModel:
     """Fit bootstrapped regression trees, together with the assembly of their features.
 
+    A caller that knows ``n_rows`` spares the pass that counts them.
+    """
+    return fit_at_depths(rows, spec, [spec.max_depth], n_rows)[0]
+
+
+def fit_at_depths(
+    rows: DataFrame, spec: ForestSpec, depths: Sequence[int], n_rows: int | None = None
+) -> list[PipelineModel]:
+    """Fit one forest per depth limit, side by side on one copy of the rows.
+
     MLlib's resampling follows the layout of the rows. They are therefore laid out by key first,
-    which makes the forest the same on every run and after any retry.
+    which makes a forest the same on every run and after any retry.
     """
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     if not n_rows:
         raise ValueError("a forest needs at least one training row")
     fewest, most = _PARTITION_ROWS
@@ -75,19 +94,20 @@ def fit_forest(rows: DataFrame, spec: ForestSpec) -> PipelineModel:
     laid_out = rows.repartition(partitions, spec.key).sortWithinPartitions(spec.key)
 
     assembler = VectorAssembler(inputCols=list(spec.features), outputCol="_features")
-    regressor = RandomForestRegressor(
+    regressor = partial(
+        RandomForestRegressor,
         featuresCol="_features",
         labelCol=spec.label,
         predictionCol="_prediction",
         numTrees=spec.n_trees,
-        maxDepth=spec.max_depth,
         featureSubsetStrategy=str(spec.features_per_node),
         maxBins=spec.max_bins,
         minInfoGain=1e-12,
         seed=spec.seed,
     )
     with cached(assembler.transform(laid_out).select("_features", spec.label)) as training:
-        return PipelineModel([assembler, regressor.fit(training)])
+        fits = (partial(regressor(maxDepth=depth).fit, training) for depth in depths)
+        return [PipelineModel([assembler, fit]) for fit in run_together(rows.sparkSession, *fits)]
 
 
 def predict(model: PipelineModel, rows: DataFrame, output: str = "prediction") -> DataFrame:
@@ -113,15 +133,20 @@ def tune_forest(
 ) -> TunedForest:
     """Choose the depth with the lowest mean RMSE over random folds, ties to the lower depth."""
     folded = assign_folds(rows, spec.key, folds, spec.seed)
-
-    def mean_rmse(depth: int) -> float:
-        held_out = predict_out_of_fold(folded, replace(spec, max_depth=depth), range(folds))
-        scores = evaluation.fold_scores(held_out, [], spec.label)
-        return evaluation.cv_summary(scores, []).first()["rmse_mean"]
-
-    scores = run_together(rows.sparkSession, *(partial(mean_rmse, depth) for depth in depths))
+    sizes = dict(folded.groupBy("fold").count().collect())
+    n_rows = sum(sizes.values())
+
+    def errors(held_out: int) -> Row:
+        others = folded.where(F.col("fold") != held_out)
+        scored = folded.where(F.col("fold") == held_out)
+        for depth, model in zip(depths, fit_at_depths(others, spec, depths, n_rows - sizes[held_out])):
+            scored = predict(model, scored, f"_depth_{depth}")
+        return scored.agg(*(metrics.rmse(spec.label, f"_depth_{depth}") for depth in depths)).first()
+
+    by_fold = run_together(rows.sparkSession, *(partial(errors, fold) for fold in sorted(sizes)))
+    scores = [fmean(fold[at] for fold in by_fold) for at in range(len(depths))]
     _, best_depth = min(zip(scores, depths))
-    model = fit_forest(rows, replace(spec, max_depth=best_depth))
+    model = fit_forest(rows, replace(spec, max_depth=best_depth), n_rows)
     return TunedForest(dict(zip(depths, scores)), best_depth, model)
 
 

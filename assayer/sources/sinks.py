@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from assayer.functions.columns import quoted
 from assayer.sources.storage import Folder, scratch_folder, work_folder
 
+# Writes rows somewhere and returns them as read back.
+Hold = Callable[[DataFrame], DataFrame]
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new table and return them as read back. The path must not exist."""
@@ -22,7 +25,7 @@ def store(rows: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Hold]:
     """Give a function like :func:`store` whose tables last only until the end of the block."""
     numbers = count()
     with scratch_folder(spark) as folder:
