@@ -164,5 +164,5 @@ def _fit_logistic(
             step /= 2
         solution -= step
         if np.abs(step).max() < 1e-11:
-            break
-    return solution[0], solution[1], log_loss(solution) / weights.sum()
+            return solution[0], solution[1], log_loss(solution) / weights.sum()
+    raise ArithmeticError(f"the logistic fit did not converge in {_MAX_STEPS} steps")

@@ -1,9 +1,9 @@
 """An elastic net on hashed features: a few numeric columns and one text column.
 
 A row touches the numeric columns' slots and at most one other, so two text slots never occur
-together. The moments of the whole wide problem therefore follow from one aggregation by text
-slot, whose result is bounded by the hash width. An iterative fit would instead read the rows
-once per iteration and strength.
+together. The moments of the whole wide problem therefore follow from those of the numeric columns
+and their means by text slot, which are bounded by the hash width. An iterative fit would instead
+read the rows once per iteration and strength.
 """
 
 from collections import defaultdict
@@ -12,13 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import quoted
 from assayer.operators import linear
 from assayer.operators.features import HASH_WIDTH, name_slots, with_text_slot
-from assayer.operators.moments import Design, Moments, moment_sums
+from assayer.operators.moments import Design, Moments, gather
 from assayer.session import cached
 
 # A model has one weight per slot, and is collected and broadcast.
@@ -69,22 +71,31 @@ def fit_hashed_elastic_nets(
     strengths: Sequence[float],
     l1_ratio: float = linear.ELASTIC_NET_L1_RATIO,
 ) -> list[HashedModel]:
-    """Fit one model per strength, all from a single pass over the rows."""
-    with cached(moment_sums(slotted, design, ["slot"])) as per_slot:
-        overall = _add_up(per_slot, design)
-        # A slot that every row has is constant and keeps the weight 0.
-        varying = per_slot.where(F.col("slot").isNotNull() & (F.col("n") < overall.n))
-        texts = varying.select("slot", "n", "sums").toArrow().sort_by("slot").combine_chunks()
+    """Fit one model per strength, all from two passes over the rows."""
+    overall = gather(slotted, design)
+    means = F.array(*(F.avg(quoted(name)) for name in design.columns)).alias("means")
+    per_slot = slotted.where("slot IS NOT NULL").groupBy("slot").agg(F.count("*").alias("n"), means)
+    # A slot that every row has is constant and keeps the weight 0.
+    texts = per_slot.where(F.col("n") < overall.n).toArrow().sort_by("slot").combine_chunks()
     return [_solve(overall, texts, strength, l1_ratio) for strength in strengths]
 
 
-def _add_up(per_slot: DataFrame, design: Design) -> Moments:
-    size = len(design.columns)
-    totals = [
-        f"array({', '.join(f'sum({name}[{place}])' for place in range(length))}) AS {name}"
-        for name, length in (("sums", size), ("products", size * (size + 1) // 2))
-    ]
-    return Moments.total(design, per_slot.selectExpr("sum(n) AS n", *totals).collect())
+def fit_mixed_elastic_net(hashed: DataFrame, label: str) -> tuple[LinearRegressionModel, int]:
+    """Fit the standard elastic net to hashed ``features`` of any number of text columns, by MLlib.
+
+    Also returns the number of slots that are not constant.
+    """
+    regression = LinearRegression(
+        labelCol=label,
+        regParam=linear.ELASTIC_NET_STRENGTH,
+        elasticNetParam=linear.ELASTIC_NET_L1_RATIO,
+        maxIter=linear.ELASTIC_NET_ITERATIONS,
+        tol=1e-9,
+    )
+    with cached(hashed.select("features", label)) as training:
+        extremes = training.select(Summarizer.metrics("min", "max").summary(F.col("features")))
+        lowest, highest = extremes.first()[0]
+        return regression.fit(training), int(np.sum(lowest.toArray() < highest.toArray()))
 
 
 def _solve(overall: Moments, texts: pa.Table, strength: float, l1_ratio: float) -> HashedModel:
@@ -94,8 +105,8 @@ def _solve(overall: Moments, texts: pa.Table, strength: float, l1_ratio: float)
     numeric = overall.covariance[np.ix_(used, used)]
 
     share = texts["n"].to_numpy() / n
-    text_sums = texts["sums"].combine_chunks().flatten().to_numpy().reshape(-1, size + 1)
-    with_texts = (text_sums - np.outer(share, overall.sums)) / n
+    text_means = texts["means"].combine_chunks().flatten().to_numpy().reshape(-1, size + 1)
+    with_texts = share[:, None] * (text_means - overall.means)
     mixed = with_texts[:, used]
     target = np.concatenate([overall.covariance[used, size], with_texts[:, size]])
     scale = np.concatenate([spread[used], np.sqrt(share * (1 - share))])
@@ -114,6 +125,6 @@ def _solve(overall: Moments, texts: pa.Table, strength: float, l1_ratio: float)
 
     weights, w_text = np.zeros(size), solution[len(used) :]
     weights[used] = solution[: len(used)]
-    intercept = float(overall.mean[size] - overall.mean[:size] @ weights - share @ w_text)
-    model = linear.LinearModel(overall.design.features, intercept, tuple(weights), overall.n)
+    intercept = float(overall.means[size] - overall.means[:size] @ weights - share @ w_text)
+    model = linear.LinearModel(tuple(overall.design.features), intercept, tuple(weights), overall.n)
     return HashedModel(model, texts["slot"].to_numpy()[w_text != 0], w_text[w_text != 0])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from assayer.functions.columns import double_literal, quoted
 from assayer.functions.numeric import feature_array_sql
 from assayer.operators.evaluation import SCORE_TOLERANCE
-from assayer.operators.moments import Design, Moments, centred_scatter, moment_sums
+from assayer.operators.moments import MOMENT_COLUMNS, Design, Moments, covariances, group_moments
 from assayer.session import small_table
 
 # The standard settings: the lasso's search grid, and the elastic net's strength, L1 share and
@@ -79,7 +79,7 @@ class LinearModel:
     def score(self, rows: Moments) -> Score:
         """Score the model on the rows behind some moments, without reading them again."""
         residual = np.append(self.weights, -1.0)
-        bias = self.intercept + rows.mean @ residual
+        bias = self.intercept + rows.means @ residual
         mse = float(max(residual @ rows.covariance @ residual, 0.0) + bias**2)
         variance = float(rows.covariance[-1, -1])
         return Score(rows.n, mse, 1 - mse / variance if variance else None)
@@ -177,22 +177,22 @@ def fit_ridge_per_group(
     A group's rows are never brought together. They are reduced to moments where they lie, and
     tasks then solve whole batches of groups at once. Weights below 1e-9 are given as 0.
     """
-    size, origin = len(design.features), np.array(design.origin)
+    size = len(design.features)
 
     @F.arrow_udf("array<double>")
-    def solve(n: pa.Array, sums: pa.Array, products: pa.Array) -> pa.Array:
-        n = n.to_numpy()
-        sums, products = (a.flatten().to_numpy().reshape(len(n), -1) for a in (sums, products))
-        scatter = centred_scatter(n, sums, products)
+    def solve(moments: pa.Array) -> pa.Array:
+        n, *arrays = moments.flatten()
+        means, *spread = (array.flatten().to_numpy().reshape(len(n), -1) for array in arrays)
+        scatter = covariances(*spread) * n.to_numpy()[:, None, None]
         system = scatter[:, :size, :size] + alpha * np.eye(size)
         weights = np.linalg.solve(system, scatter[:, :size, size:])[:, :, 0]
-        mean = origin + sums / n[:, None]
-        intercept = mean[:, size] - np.sum(mean[:, :size] * weights, axis=1)
+        intercept = means[:, size] - np.sum(means[:, :size] * weights, axis=1)
         weights[np.abs(weights) < _NEGLIGIBLE_WEIGHT] = 0.0
         flat = np.column_stack([intercept, weights]).ravel()
         return pa.ListArray.from_arrays(np.arange(0, flat.size + 1, size + 1), flat)
 
-    solved = moment_sums(rows, design, by).withColumn("solution", solve("n", "sums", "products"))
+    solution = solve(F.struct("n", *MOMENT_COLUMNS))
+    solved = group_moments(rows, design, by).withColumn("solution", solution)
     return solved.select(
         *by,
         "n",
@@ -205,22 +205,25 @@ def minimise_penalised(
     gradient: Callable[[np.ndarray], np.ndarray],
     curvature: float,
     l1: np.ndarray,
-    max_iterations: int = MAX_ITERATIONS,
+    stop_after: int | None = None,
 ) -> np.ndarray:
     """Minimise a convex quadratic plus ``sum(l1 * |v|)``; ``curvature`` bounds its eigenvalues.
 
     These are accelerated proximal gradient steps (Beck and Teboulle, 2009), restarted whenever
     the momentum points uphill (O'Donoghue and Candes, 2015). Dropped weights are exactly 0.
+    Failing to converge is an error, unless the caller asked to ``stop_after`` some steps.
     """
     current = ahead = np.zeros(len(l1))
     run = 0
-    for _ in range(max_iterations):
+    for _ in range(stop_after or MAX_ITERATIONS):
         moved = ahead - gradient(ahead) / curvature
         previous, current = current, moved - np.clip(moved, -l1 / curvature, l1 / curvature)
-        if np.abs(current - ahead).max(initial=0) <= 1e-14 * np.abs(current).max(initial=0):
-            break
+        if np.abs(current - ahead).max(initial=0) <= 1e-14 * np.abs(moved).max(initial=0):
+            return current
         run = 0 if (ahead - current) @ (current - previous) > 0 else run + 1
         ahead = current + run / (run + 3) * (current - previous)
+    if stop_after is None:
+        raise ArithmeticError(f"the fit did not converge in {MAX_ITERATIONS} steps")
     return current
 
 
@@ -228,7 +231,7 @@ def _fit(
     rows: Moments,
     l1: np.ndarray | float,
     l2: np.ndarray | float,
-    max_iterations: int = MAX_ITERATIONS,
+    stop_after: int | None = None,
 ) -> LinearModel:
     """Minimise ``SSE / 2n + sum(l1 * |w|) + sum(l2 * w^2) / 2``, working at unit curvature."""
     size = len(rows.design.features)
@@ -240,13 +243,13 @@ def _fit(
 
     if l1.any():
         curvature = np.linalg.eigvalsh(system)[-1]
-        solution = minimise_penalised(lambda v: system @ v - target, curvature, l1, max_iterations)
+        solution = minimise_penalised(lambda v: system @ v - target, curvature, l1, stop_after)
     else:
         solution = np.linalg.lstsq(system, target, rcond=1e-12)[0]
     weights = np.zeros(size)
     weights[used] = solution / scale
-    intercept = float(rows.mean[size] - rows.mean[:size] @ weights)
-    return LinearModel(rows.design.features, intercept, tuple(weights.tolist()), rows.n)
+    intercept = float(rows.means[size] - rows.means[:size] @ weights)
+    return LinearModel(tuple(rows.design.features), intercept, tuple(weights.tolist()), rows.n)
 
 
 def _summary(statistic: Callable, values: list[float | None]) -> float | None:

@@ -1,7 +1,8 @@
-"""Counts, sums and sums of products: all that a linear model needs to know about its rows.
+"""Counts, means and covariances: all that a linear model needs to know about its rows.
 
-One aggregation gathers them, for every fold or group at once. They add up, so the training set
-of a fold is the sum of the other folds, and a stream only adds each delivery to what it has.
+One aggregation gathers them, for every fold or group at once. Each group is centred on its own
+values, so no digits cancel and no group affects another. Moments can be merged: the training set
+of a fold is the total of the other folds, and a stream only adds each delivery to what it has.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,33 +13,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import double_literal, quoted
-from assayer.functions.numeric import all_finite
+from assayer.functions.columns import quoted
 
-_ORIGIN_ROWS = 25
-# Scatter below this share of the uncentred sum of squares is rounding noise.
-_NOISE = 1e-11
+MOMENT_COLUMNS = ("means", "products", "lowest", "highest")
+MOMENTS_SCHEMA = "n bigint, " + ", ".join(f"{name} array<double>" for name in MOMENT_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Design:
-    """The columns of a linear problem, and the ``origin`` from which their values are measured.
+    """The columns of a linear problem."""
 
-    Any origin gives the same model. One near the data keeps the digits that would otherwise
-    cancel when a column's mean is large beside its spread.
-    """
-
-    features: tuple[str, ...]
+    features: Sequence[str]
     label: str
-    origin: tuple[float, ...]
-
-    @classmethod
-    def near(cls, rows: DataFrame, features: Sequence[str], label: str) -> "Design":
-        """Place the origin at the median of the first few complete rows."""
-        columns = [*features, label]
-        complete = rows.where(all_finite(columns)).selectExpr(*map(quoted, columns))
-        first = np.array(complete.take(_ORIGIN_ROWS) or [[0.0] * len(columns)], dtype=float)
-        return cls(tuple(features), label, tuple(np.median(first, axis=0).tolist()))
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -48,71 +34,72 @@ class Design:
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """The moments of a set of rows. ``products`` is the upper triangle, row by row."""
+    """The moments of a set of rows, and each column's range.
+
+    ``products`` holds the mean products of deviations from the mean: the upper triangle, by rows.
+    """
 
     design: Design
     n: int
-    sums: np.ndarray
+    means: np.ndarray
     products: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
 
     @classmethod
     def total(cls, design: Design, parts: Iterable) -> "Moments":
-        """Add up moments, or rows of :func:`moment_sums`, that share a design."""
-        size = len(design.columns)
-        n, sums, products = 0, np.zeros(size), np.zeros(size * (size + 1) // 2)
-        for part in parts:
-            if part.n:
-                n, sums, products = n + part.n, sums + part.sums, products + part.products
-        return cls(design, n, sums, products)
-
-    @cached_property
-    def mean(self) -> np.ndarray:
-        """The mean of each column."""
-        return np.array(self.design.origin) + self.sums / max(self.n, 1)
+        """Merge moments, or rows of :func:`group_moments`, that share a design."""
+        parts = [part for part in parts if part.n]
+        first, second = np.triu_indices(len(design.columns))
+        if not parts:
+            zeros = np.zeros(len(design.columns))
+            return cls(design, 0, zeros, np.zeros(len(first)), zeros, zeros)
+        n, means, products, lowest, highest = (
+            np.array([getattr(part, name) for part in parts]) for name in ("n", *MOMENT_COLUMNS)
+        )
+        shares, lowest, highest = n / n.sum(), lowest.min(axis=0), highest.max(axis=0)
+        mean = np.clip(shares @ means, lowest, highest)
+        between = (means - mean)[:, first] * (means - mean)[:, second]
+        return cls(design, int(n.sum()), mean, shares @ (products + between), lowest, highest)
 
     @cached_property
     def covariance(self) -> np.ndarray:
         """The population covariances; exactly 0 for a constant column."""
-        n = max(self.n, 1)
-        return centred_scatter(np.array([n]), self.sums[None], self.products[None])[0] / n
+        return covariances(self.products[None], self.lowest[None], self.highest[None])[0]
 
+    def as_row(self) -> tuple:
+        """The values, laid out as ``MOMENTS_SCHEMA``."""
+        return self.n, *(getattr(self, name) for name in MOMENT_COLUMNS)
 
-def moment_sums(rows: DataFrame, design: Design, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``n``, ``sums`` and ``products``. Every value must be finite."""
-    shifted = [
-        f"{quoted(name)} - {double_literal(origin)} AS _x{place}"
-        for place, (name, origin) in enumerate(zip(design.columns, design.origin))
+
+def group_moments(rows: DataFrame, design: Design, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the columns of ``MOMENTS_SCHEMA``. Every value must be finite."""
+    values = [f"double({quoted(name)})" for name in design.columns]
+    pairs = [f"{values[i]}, {values[j]}" for i, j in zip(*np.triu_indices(len(values)))]
+    aggregates = zip(MOMENT_COLUMNS, ("avg", "covar_pop", "min", "max"), (values, pairs, values, values))
+    arrays = [
+        F.expr(f"array({', '.join(f'{function}({item})' for item in arguments)}) AS {name}")
+        for name, function, arguments in aggregates
     ]
-    sums = ", ".join(f"sum(_x{place})" for place in range(len(shifted)))
-    products = ", ".join(f"sum(_x{i} * _x{j})" for i, j in zip(*np.triu_indices(len(shifted))))
-    return (
-        rows.selectExpr(*map(quoted, by), *shifted)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            F.expr(f"array({sums})").alias("sums"),
-            F.expr(f"array({products})").alias("products"),
-        )
-    )
+    return rows.groupBy(*by).agg(F.count("*").alias("n"), *arrays)
 
 
 def gather(rows: DataFrame, design: Design) -> Moments:
     """The moments of all rows."""
-    return Moments.total(design, moment_sums(rows, design).collect())
+    return Moments.total(design, group_moments(rows, design).collect())
 
 
 def gather_folds(rows: DataFrame, design: Design) -> dict[int, Moments]:
     """The moments of each ``fold``."""
-    per_fold = sorted(moment_sums(rows, design, ["fold"]).collect())
+    per_fold = sorted(group_moments(rows, design, ["fold"]).collect())
     return {row["fold"]: Moments.total(design, [row]) for row in per_fold}
 
 
-def centred_scatter(n: np.ndarray, sums: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """For a stack of moments, the matrices of summed products of deviations from the mean."""
-    count, size = sums.shape
-    upper = np.triu_indices(size)
-    raw = np.empty((count, size, size))
-    raw[:, upper[0], upper[1]] = raw[:, upper[1], upper[0]] = products
-    scatter = raw - sums[:, :, None] * sums[:, None, :] / n[:, None, None]
-    varies = np.diagonal(scatter, axis1=1, axis2=2) > _NOISE * np.diagonal(raw, axis1=1, axis2=2)
-    return scatter * (varies[:, :, None] & varies[:, None, :])
+def covariances(products: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    """For a stack of moments, the covariance matrices, with zeros for the constant columns."""
+    count, size = lowest.shape
+    first, second = np.triu_indices(size)
+    matrices = np.empty((count, size, size))
+    matrices[:, first, second] = matrices[:, second, first] = products
+    varies = lowest < highest
+    return matrices * (varies[:, :, None] & varies[:, None, :])

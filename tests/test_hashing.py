@@ -105,7 +105,7 @@ def test_colliding_constant_and_absent_texts(spark, n_texts):
     table = small_table(spark, rows, schema)
 
     slotted, columns = hashed_linear.with_slot_columns(table, numeric, "vineyard", width)
-    design = Design.near(slotted, columns, "quality")
+    design = Design(columns, "quality")
     [model] = hashed_linear.fit_hashed_elastic_nets(slotted, design, [0.01])
     actual = [row.prediction for row in model.predict(slotted).orderBy("id").collect()]
     expected = fit_densely([row.asDict() for row in table.collect()], numeric, width, 0.01)

@@ -13,7 +13,7 @@ from assayer.plans.common_sql import WINES
 from assayer.session import small_table
 from assayer.sources.tables import MEASURES, SCHEMAS, read_rated_wines, read_wines
 from tests import solvers
-from tests.support import by_key, data_dir, run_sql
+from tests.support import by_key, data_dir, run_sql, write_rows
 
 TERMS = [*MEASURES, "intercept"]
 SOLVERS = {
@@ -144,7 +144,7 @@ def moments_of(spark, x: np.ndarray, y: np.ndarray):
     names = [f"x {place}" for place in range(x.shape[1])]
     schema = ", ".join(f"`{name}` double" for name in [*names, "y"])
     rows = small_table(spark, np.column_stack([x, y]).tolist(), schema)
-    return gather(rows, Design.near(rows, names, "y"))
+    return gather(rows, Design(names, "y"))
 
 
 def test_constant_duplicated_and_far_off_features(spark):
@@ -167,3 +167,27 @@ def test_a_constant_label_is_its_own_intercept(spark, n):
         model = fit(moments)
         assert (model.intercept, model.weights) == (7.0, (0.0, 0.0, 0.0))
         assert model.score(moments) == (n, 0.0, None)
+
+
+@pytest.mark.parametrize("strays_first", [True, False])
+def test_a_winerys_model_depends_on_no_other_rows(spark, tmp_path, strays_first):
+    random = np.random.default_rng(7)
+    x = random.normal(1, 0.002, (2, 40, len(MEASURES))) * [[[1]], [[1e6]]]
+    y = random.integers(3, 9, (2, 40))
+    own = [(40 * w + n, w, None, None, *x[w, n], y[w, n]) for w in range(2) for n in range(40)]
+    # Made-up wines without a winery, measured in other units.
+    strays = [(-n, None, None, None, *[994.0] * len(MEASURES), 5) for n in range(1, 40)]
+    rows = strays + own if strays_first else own + strays
+    write_rows(tmp_path / "wine_samples.parquet", "wine_samples", rows)
+
+    for winery, fit in by_key(linear_models.ridge_per_winery(spark, str(tmp_path)), "winery_id").items():
+        intercept, weights = solvers.ridge(x[winery], y[winery], 1.0)
+        assert [fit.intercept, *fit.weights] == pytest.approx([intercept, *weights])
+
+
+def test_a_fit_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 3)
+    slow = partial(linear.minimise_penalised, lambda v: 1e-3 * (v - 1), 1.0, np.zeros(1))
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        slow()
+    assert 0 < slow(stop_after=3)[0] < 0.1
