@@ -4,11 +4,16 @@ Each step writes a folder of its own, which counts only once Spark has put its `
 there. A stop in the middle of a write therefore leaves the earlier table readable, and a step
 whose version is already stored is skipped, which lets a stream replay a delivery safely. One
 writer may run at a time.
+
+Whenever some folders of one tier have gathered, the next step merges them into one of the next
+tier. The number of live folders, and how often a row is rewritten, thus grow only with the
+logarithm of the number of steps. A folder names the oldest version that it covers, so readers find
+the live ones by going back from the newest, without listing the rest.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +22,22 @@ from pyspark.sql.types import StructType
 
 from assayer.sources.storage import Folder
 
+# The folders of this many consecutive versions lie together, which bounds each listing.
+SHELF_VERSIONS = 512
+# Up to this many wanted keys become a filter that reaches the scan; more are joined.
+MAX_FILTER_KEYS = 200
+
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _VERSION = "_version"
 _SCHEMA_FILE = "_schema.json"
 
 
 class _Step(NamedTuple):
+    """A folder that holds the versions from ``first`` to ``version``."""
+
     version: int
+    first: int
+    tier: int
     kind: str
     folder: str
 
@@ -31,40 +45,46 @@ class _Step(NamedTuple):
 class VersionedTable:
     """A table that can be replaced, appended to and, given a key, upserted into.
 
-    An upsert stores only the changed rows, and readers take each key's newest row. After
-    ``compact_after`` steps an upsert stores the whole table again, so reading stays cheap.
+    An upsert stores only the changed rows, and readers take each key's newest row. A step that finds
+    ``compact_after`` folders of one tier merges them. With ``indexed_by``, the table also records
+    which steps brought each value of that column, and a read for some values opens only those.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        compact_after: int = 7,
+        indexed_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self.key = list(key)
         self._compact_after = compact_after
+        self._indexed_by = indexed_by
+        self._index = VersionedTable(spark, f"{path}/index") if indexed_by else None
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version, or any version below ``before``, is stored."""
-        return bool(self._steps(before))
+        return any(self._newest_first(before))
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or was before a version; all of it, or the rows of some keys."""
-        steps = _since_last_full(self._steps(before))
+        steps = list(self._newest_first(before))
         if not steps:
             raise FileNotFoundError(f"no version of a table is stored at {self._folder.path}")
-        rows = self._read_steps(steps)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
-        if any(step.kind == _UPSERT for step in steps[1:]):
+        rows = self._read_steps(steps) if keys is None else self._read_keys(steps, keys)
+        if len(steps) > 1 and any(step.kind == _UPSERT for step in steps):
             rows = self._newest_per_key(rows)
         return rows.drop(_VERSION)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one step was given."""
-        steps = [step for step in self._steps() if step.version == version]
-        if not steps:
+        step = next(self._newest_first(before=version + 1), None)
+        if not step or step.version != version:
             raise FileNotFoundError(f"version {version} is not stored at {self._folder.path}")
-        return self._read_steps(steps).where(F.col(_VERSION) == version).drop(_VERSION)
+        return self._read_steps([step]).where(F.col(_VERSION) == version).drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Make ``rows`` the whole table. Returns the version, by default the next one."""
@@ -82,44 +102,90 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The folders that neither the current version nor the one before it needs."""
-        steps = self._steps()
-        needed = {*_since_last_full(steps), *_since_last_full(steps[:-1])}
-        return [f"{self._folder.path}/{step.folder}" for step in steps if step not in needed]
+        needed = list(self._newest_first())
+        needed += self._newest_first(before=needed[0].version) if needed else []
+        stored = (step for shelf in self._shelves() for step in self._steps_on(shelf))
+        folders = [f"{self._folder.path}/{step.folder}" for step in stored if step not in needed]
+        return folders + (self._index.superseded() if self._index else [])
 
     def _commit(self, rows: DataFrame, kind: str, version: int | None) -> int:
-        steps = self._steps()
-        next_version = steps[-1].version + 1 if steps else 0
-        if version is None:
-            version = next_version
-        elif version == next_version - 1:
-            return version
-        elif version < next_version:
+        live = list(self._newest_first())
+        next_version = live[0].version + 1 if live else 0
+        version = next_version if version is None else version
+        if version < next_version - 1:
             raise ValueError(
                 f"{self._folder.path} is already at version {next_version - 1} and cannot take "
                 f"version {version}; was a stream restarted without its checkpoint?"
             )
+        if version >= next_version:
+            self._write(rows, kind, version, live)
+        if self._index:
+            brought = self.read_version(version).select(self._indexed_by).distinct()
+            self._index.append(brought.withColumn("step", F.lit(version).cast("bigint")), version)
+        return version
 
+    def _write(self, rows: DataFrame, kind: str, version: int, live: list[_Step]) -> None:
         stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        live = _since_last_full(steps)
-        if kind == _UPSERT and len(live) >= self._compact_after:
-            stamped, kind = self._newest_per_key(stamped.unionByName(self._read_steps(live))), _FULL
-
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
+        tier, width = 0, self._compact_after
+        while kind != _FULL and [s.tier for s in live[tier * width :][:width]] == [tier] * width:
+            tier += 1
+        merged = live[: tier * width]
+        if merged:
+            stamped = stamped.unionByName(self._read_steps(merged))
+            if _UPSERT in (kind, *(step.kind for step in merged)):
+                stamped, kind = self._newest_per_key(stamped), _UPSERT
+            # In sorted files, a filter skips whole row groups. A frequent value still spreads out.
+            by = [self._indexed_by] if self._index else []
+            stamped = stamped.hint("rebalance", *by).sortWithinPartitions(*by, _VERSION)
+
+        first = 0 if kind == _FULL else merged[-1].first if merged else version
+        name = f"{version // SHELF_VERSIONS:07d}/{version:010d}-{first}-{tier}-{kind}-{uuid.uuid4().hex}"
         self._folder.write_text(f"{name}/{_SCHEMA_FILE}", stamped.schema.json())
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("append").parquet(f"{self._folder.path}/{name}")
-        return version
 
-    def _steps(self, before: int | None = None) -> list[_Step]:
-        by_version = {}
-        for marker in sorted(self._folder.glob("[0-9]*-*-*/_SUCCESS")):
-            folder = marker.split("/")[-2]
-            version, kind, _ = folder.split("-")
-            by_version.setdefault(int(version), _Step(int(version), kind, folder))
-        return [step for step in by_version.values() if before is None or step.version < before]
+    def _newest_first(self, before: int | None = None) -> Iterator[_Step]:
+        """The steps that make up the table as it was before a version."""
+        limit = float("inf") if before is None else before
+        for shelf in reversed(self._shelves()):
+            if shelf * SHELF_VERSIONS < limit:
+                for step in reversed(self._steps_on(shelf)):
+                    if step.version < limit:
+                        yield step
+                        limit = step.first
+
+    def _shelves(self) -> list[int]:
+        return sorted(int(path.rsplit("/", 1)[1]) for path in self._folder.glob("[0-9]" * 7))
+
+    def _steps_on(self, shelf: int) -> list[_Step]:
+        steps = []
+        for marker in self._folder.glob(f"{shelf:07d}/*/_SUCCESS"):
+            name = marker.split("/")[-2]
+            *numbers, kind, _ = name.split("-")
+            steps.append(_Step(*map(int, numbers), kind, f"{shelf:07d}/{name}"))
+        return sorted(steps)
+
+    def _read_keys(self, steps: list[_Step], keys: DataFrame) -> DataFrame:
+        if keys.columns != [self._indexed_by] or not self._index.exists():
+            rows = self._read_steps(steps)
+            return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+        few = [value for (value,) in keys.take(MAX_FILTER_KEYS + 1)]
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if len(few) <= MAX_FILTER_KEYS:
+                return rows.where(F.col(self._indexed_by).isin(few))
+            return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+        # The index is written after the rows, so a stop may have left it one step behind.
+        indexed_up_to = next(self._index._newest_first()).version
+        brought = (F.bool_or(F.col("step").between(step.first, step.version)) for step in steps)
+        holds_any = wanted(self._index.read()).agg(*brought).first()
+        holding = [s for s, holds in zip(steps, holds_any) if holds or s.version > indexed_up_to]
+        return wanted(self._read_steps(holding)) if holding else self._read_steps(steps[:1]).limit(0)
 
     def _read_steps(self, steps: Sequence[_Step]) -> DataFrame:
-        schema_text = self._folder.read_text(f"{steps[-1].folder}/{_SCHEMA_FILE}")
+        schema_text = self._folder.read_text(f"{steps[0].folder}/{_SCHEMA_FILE}")
         reader = self._spark.read.schema(StructType.fromJson(json.loads(schema_text)))
         return reader.parquet(*(f"{self._folder.path}/{step.folder}" for step in steps))
 
@@ -128,8 +194,3 @@ class VersionedTable:
             raise ValueError(f"{self._folder.path} holds upserts, so reading it needs its key")
         newest = F.max_by(F.struct("*"), _VERSION).alias("newest")
         return rows.groupBy(*self.key).agg(newest).select("newest.*")
-
-
-def _since_last_full(steps: list[_Step]) -> list[_Step]:
-    start = max((i for i, step in enumerate(steps) if step.kind == _FULL), default=0)
-    return steps[start:]

@@ -1,12 +1,16 @@
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from assayer.session import small_table
+from assayer.session import session_settings, small_table
+from assayer.sources import versioned
 from assayer.sources.sinks import append_missing, scratch_tables, write_table
 from assayer.sources.storage import Folder, shared_folder, work_folder
 from assayer.sources.verification_store import append_to_logs
 from assayer.sources.versioned import VersionedTable
+from tests.support import AS_AT_SCALE
 
 
 def pairs(spark, **values):
@@ -59,6 +63,34 @@ def test_upserts_replace_by_key_and_are_compacted(spark, tmp_path):
         VersionedTable(spark, str(tmp_path)).read()
 
 
+def test_a_hundred_appends_leave_few_live_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "SHELF_VERSIONS", 16)
+    table = VersionedTable(spark, str(tmp_path))
+    for version in range(100):
+        table.append(spark.range(version, version + 1, 1, 1))
+    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 1 + 4 + 4
+    assert sorted(table.read().collect()) == [(n,) for n in range(100)]
+    assert sorted(table.read(before=63).collect()) == [(n,) for n in range(63)]
+    assert table.read_version(63).collect() == [(63,)]
+
+
+@pytest.mark.parametrize("filter_keys", [100, 0])
+def test_an_indexed_read_opens_only_the_folders_of_its_keys(spark, tmp_path, monkeypatch, filter_keys):
+    monkeypatch.setattr(versioned, "MAX_FILTER_KEYS", filter_keys)
+    table = VersionedTable(spark, str(tmp_path), compact_after=2, indexed_by="key")
+    with session_settings(spark, AS_AT_SCALE):
+        for key in ("hot", "hot", "b", "c", "d"):
+            table.append(spark.range(0, 4_000, 1, 4).select(F.lit(key).alias("key"), "id"))
+
+        def read(*keys: str):
+            return table.read(keys=small_table(spark, [(key,) for key in keys], "key string"))
+
+        assert set(read("c").inputFiles()) == set(table.read_version(3).inputFiles())
+        assert (read("b", "d").count(), read("absent").count(), read().count()) == (8_000, 0, 0)
+        tasks = Counter(read("hot").select(F.spark_partition_id(), "id").toPandas().iloc[:, 0])
+    assert tasks.total() == 8_000 and max(tasks.values()) <= 4_000
+
+
 def test_a_stored_version_is_not_written_again(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.append(pairs(spark, a=1), version=0)
@@ -100,10 +132,12 @@ def test_each_log_is_a_folder_whose_entries_stay_untouched(spark, tmp_path):
     append_to_logs(small_table(spark, first, schema), str(tmp_path))
     earlier = data_files(tmp_path)
 
-    second = [(1, 10, "small", 0.9), (3, 2, "small", 0.3), (4, -1, "größe/" * 60, 0.0)]
+    second = [(1, 2, "small", 0.5), (1, 10, "small", 0.9)]
+    second += [(3, 2, "small", 0.3), (4, -1, "größe/" * 60, 0.0)]
     logs = append_to_logs(small_table(spark, second, schema), str(tmp_path))
 
     assert sorted(logs.select("batch_id", "log_name", "io_overhead").collect()) == [
+        (1, "probabilistic_10_small", 0.9),
         (1, "probabilistic_2_small", 0.1),
         (2, "normal_large", 0.0),
         (3, "probabilistic_2_small", 0.3),
