@@ -1,12 +1,14 @@
 """The streaming jobs by name, each set up with the stored tables that it looks things up in."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from assayer.plans.disks import read_calibrated_disks
 from assayer.plans.forests import WINE_FOREST
 from assayer.sources.drive_models import read_drive_models
 from assayer.sources.tables import read_table
-from assayer.streaming import disks, files, wines
+from assayer.streaming import disks, files, live, wines
 from assayer.streaming.runner import StreamingJob
 
 # Each job's class, and the inputs that it takes after the session and its folder.
@@ -16,6 +18,7 @@ JOBS = {
     "batch_error_rates": (files.BatchErrorRates, ["disks", "batches"]),
     "verification_report": (files.VerificationReports, ["disks", "batches"]),
     "early_verification": (files.EarlyVerification, ["disks", "batches"]),
+    "live_verification": (live.LiveVerification, ["drive_models", "batches"]),
     "latest_disk_scores": (disks.LatestDiskScores, ["drive_models"]),
     "wine_scoring": (wines.WineScoring, ["linear_models", "tree_nodes"]),
     "daily_metrics": (wines.DailyMetrics, []),
@@ -25,17 +28,20 @@ JOBS = {
 
 
 def set_up(spark: SparkSession, name: str, data_dir: str, folder: str) -> StreamingJob:
-    """The named job, keeping its checkpoint and tables in ``folder``."""
+    """The named job, keeping its checkpoint and tables in ``folder``.
+
+    It reads the stored tables anew for every delivery, and so sees rows that are added meanwhile.
+    """
     job_class, inputs = JOBS[name]
-    return job_class(spark, folder, *(_read_input(spark, data_dir, item) for item in inputs))
+    return job_class(spark, folder, *(_input(spark, data_dir, item) for item in inputs))
 
 
-def _read_input(spark: SparkSession, data_dir: str, name: str) -> object:
+def _input(spark: SparkSession, data_dir: str, name: str) -> object:
     match name:
         case "disks":
-            return read_calibrated_disks(spark, data_dir)
+            return partial(read_calibrated_disks, spark, data_dir)
         case "drive_models":
-            return read_drive_models(spark, data_dir)
+            return partial(read_drive_models, spark, data_dir)
         case "forest":
             return WINE_FOREST
-    return read_table(spark, data_dir, name)
+    return partial(read_table, spark, data_dir, name)

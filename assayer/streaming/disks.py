@@ -7,7 +7,7 @@ from assayer.operators.risk import OK, only_ok
 from assayer.session import run_together
 from assayer.sources.drive_models import DriveModels
 from assayer.sources.score_lines import latest_scores, parse_score_lines
-from assayer.streaming.runner import StreamingJob, upsert_combined
+from assayer.streaming.runner import Lookup, StreamingJob, current, upsert_combined
 
 
 class LatestDiskScores(StreamingJob):
@@ -15,18 +15,18 @@ class LatestDiskScores(StreamingJob):
 
     source = "score_lines"
 
-    def __init__(self, spark: SparkSession, folder: str, models: DriveModels) -> None:
+    def __init__(self, spark: SparkSession, folder: str, models: Lookup[DriveModels]) -> None:
         super().__init__(spark, folder)
         self._models = models
         self.scores = self.table("scores", "disk_id")
         self.quarantine = self.table("quarantine")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_score_lines(stream, self._models)
-
     def deliver(self, rows: DataFrame, delivery: int) -> None:
+        models = current(self._models)
+        rows = parse_score_lines(rows, models)
+
         def newest(lines: DataFrame) -> DataFrame:
-            return self._models.with_probability(latest_scores(lines))
+            return models.with_probability(latest_scores(lines))
 
         run_together(
             self.spark,

@@ -13,61 +13,70 @@ from assayer.functions.probability import within_target
 from assayer.operators import planning, risk
 from assayer.session import cached, run_together
 from assayer.sources.sinks import scratch_tables
-from assayer.streaming.runner import StreamingJob, upsert_combined
+from assayer.streaming.runner import Lookup, StreamingJob, current, upsert_combined
 
 _FILE = ("file_id", "batch_id", "disk_id", "size_blocks", "written_at")
 _RATED_FILE = ("file_id", "batch_id", "size_blocks", "risk", "is_error")
 
+Table = Lookup[DataFrame]
+
 
 class _FileJob(StreamingJob):
+    """Rates each file once, and appends those that cannot be rated to ``quarantine``."""
+
     source = "batch_files"
 
-    def __init__(self, spark: SparkSession, folder: str, disks: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, disks: Table) -> None:
         super().__init__(spark, folder)
         self._disks = disks
+        self.quarantine = self.table("quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_FILE).dropDuplicates(["file_id"])
 
-    def _rate(self, files: DataFrame) -> DataFrame:
-        return risk.rate_files(files, risk.only_ok(self._disks))
+    def deliver(self, rows: DataFrame, delivery: int) -> None:
+        with cached(self._score(rows)) as scored:
+            unrated = scored.where(F.col("status") != risk.OK).select(*_FILE, "status")
+            run_together(
+                self.spark,
+                lambda: self._take(risk.only_ok(scored), delivery),
+                lambda: self.quarantine.append(unrated, delivery),
+            )
+
+    def _score(self, files: DataFrame) -> DataFrame:
+        scored = risk.attach_scores(files, current(self._disks))
+        return scored.select(*_FILE, "drive_model", "is_error", "status", "risk")
+
+    @abstractmethod
+    def _take(self, rated: DataFrame, delivery: int) -> None:
+        """Store the effect of a delivery's rated files."""
 
 
 class FileRisks(_FileJob):
-    """Append each file once to ``risks``, or to ``quarantine`` if it cannot be rated."""
+    """Append each rated file once to ``risks``."""
 
-    def __init__(self, spark: SparkSession, folder: str, disks: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, disks: Table) -> None:
         super().__init__(spark, folder, disks)
         self.risks = self.table("risks")
-        self.quarantine = self.table("quarantine")
 
-    def deliver(self, rows: DataFrame, delivery: int) -> None:
-        scored = risk.attach_scores(rows, self._disks).select(*_FILE, "status", "risk")
-        unrated = scored.where(F.col("status") != risk.OK).drop("risk")
-        with cached(scored):
-            run_together(
-                self.spark,
-                lambda: self.risks.append(risk.only_ok(scored), delivery),
-                lambda: self.quarantine.append(unrated, delivery),
-            )
+    def _take(self, rated: DataFrame, delivery: int) -> None:
+        self.risks.append(rated.select(*_FILE, "risk"), delivery)
 
 
 class BatchErrorRates(_FileJob):
     """Keep each batch's error rate per bit current in ``rates``, by adding to its sums."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, disks: DataFrame, batches: DataFrame
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, disks: Table, batches: Table) -> None:
         super().__init__(spark, folder, disks)
         self._batches = batches
         self.rates = self.table("rates", "batch_id")
 
-    def deliver(self, rows: DataFrame, delivery: int) -> None:
+    def _take(self, rated: DataFrame, delivery: int) -> None:
         def rates(parts: DataFrame) -> DataFrame:
             sums = parts.groupBy("batch_id").agg(*(F.sum(c).alias(c) for c in risk.RISK_SUMS))
-            return risk.error_rates(sums, self._batches)
+            return risk.error_rates(sums, current(self._batches))
 
-        upsert_combined(self.rates, risk.risk_sums(self._rate(rows)), rates, delivery)
+        upsert_combined(self.rates, risk.risk_sums(rated), rates, delivery)
 
 
 class HourlyRisk(_FileJob):
@@ -75,12 +84,12 @@ class HourlyRisk(_FileJob):
 
     _KEY = ("hour_start", "drive_model")
 
-    def __init__(self, spark: SparkSession, folder: str, disks: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, disks: Table) -> None:
         super().__init__(spark, folder, disks)
         self.hours = self.table("hours", *self._KEY)
 
-    def deliver(self, rows: DataFrame, delivery: int) -> None:
-        per_file = self._rate(rows.where(F.col("written_at").isNotNull())).select(
+    def _take(self, rated: DataFrame, delivery: int) -> None:
+        per_file = rated.where(F.col("written_at").isNotNull()).select(
             utc_hour("written_at").alias("hour_start"),
             "drive_model",
             F.lit(1).alias("n_files"),
@@ -98,38 +107,34 @@ class HourlyRisk(_FileJob):
 class _PlanningJob(_FileJob):
     """Keeps every rated file in ``files``, to plan a batch over all that it has so far."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, disks: DataFrame, batches: DataFrame
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, disks: Table, batches: Table) -> None:
         super().__init__(spark, folder, disks)
         self._batches = batches
-        self.files = self.table("files")
+        self.files = self.table("files", indexed_by="batch_id")
 
-    def deliver(self, rows: DataFrame, delivery: int) -> None:
-        rated = self._rate(rows).select(*_RATED_FILE, F.lit(delivery).alias("arrived_in"))
-        self.files.append(rated, delivery)
+    def _take(self, rated: DataFrame, delivery: int) -> None:
+        self.files.append(rated.select(*_RATED_FILE, F.lit(delivery).alias("arrived_in")), delivery)
         with scratch_tables(self.spark) as hold:
             # Once stored, the list has a known size, and Spark broadcasts it if it is short.
             touched = hold(self.files.read_version(delivery).select("batch_id").distinct())
-            self._replan(self.files.read(keys=touched), delivery)
+            self._replan(touched, delivery)
 
     @abstractmethod
-    def _replan(self, files: DataFrame, delivery: int) -> None:
-        """Act on all files so far of the batches that a delivery touches."""
+    def _replan(self, touched: DataFrame, delivery: int) -> None:
+        """Plan anew the batches that a delivery touches, reading only the folders that hold them."""
 
 
 class VerificationReports(_PlanningJob):
     """Replan every batch that a delivery touches, and replace its ``plan`` and ``report``."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, disks: DataFrame, batches: DataFrame
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, disks: Table, batches: Table) -> None:
         super().__init__(spark, folder, disks, batches)
         self.plan = self.table("plan", "file_id")
         self.report = self.table("report", "batch_id")
 
-    def _replan(self, files: DataFrame, delivery: int) -> None:
-        plan = planning.plan_verification(files, self._batches)
+    def _replan(self, touched: DataFrame, delivery: int) -> None:
+        files = self.files.read(keys=touched)
+        plan = planning.plan_verification(files, current(self._batches))
         self.plan.upsert(plan.select(*_RATED_FILE, "factor", "risk_rank", "selected"), delivery)
         stored = self.plan.read_version(delivery)
         self.report.upsert(planning.verification_report(stored, ("batch_id", "factor")), delivery)
@@ -143,19 +148,18 @@ class EarlyVerification(_PlanningJob):
     price is that some early choices would not have been needed with the whole batch known.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, disks: DataFrame, batches: DataFrame
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, disks: Table, batches: Table) -> None:
         super().__init__(spark, folder, disks, batches)
-        self.choices = self.table("choices")
+        self.choices = self.table("choices", indexed_by="batch_id")
 
-    def _replan(self, files: DataFrame, delivery: int) -> None:
+    def _replan(self, touched: DataFrame, delivery: int) -> None:
+        files = self.files.read(keys=touched)
         if self.choices.exists(before=delivery):
             # A chosen file still counts toward its batch's size, but is no longer a risk.
-            earlier = self.choices.read(before=delivery).select("file_id", "chosen_in")
+            earlier = self.choices.read(delivery, touched).select("file_id", "chosen_in")
             open_risk = F.when(F.col("chosen_in").isNull(), F.col("risk")).otherwise(0.0)
             files = files.join(earlier, "file_id", "left").withColumn("risk", open_risk)
-        chosen = planning.plan_verification(files, self._batches).where("selected")
+        chosen = planning.plan_verification(files, current(self._batches)).where("selected")
         chosen_in = F.lit(delivery).alias("chosen_in")
         self.choices.append(chosen.select("file_id", "batch_id", "risk", chosen_in), delivery)
 
@@ -174,7 +178,7 @@ class EarlyVerification(_PlanningJob):
             F.sum("count").alias("n_chosen"), F.max(F.struct("chosen_in", "count")).alias("last")
         )
         joined = report.join(timing, "batch_id", "left").join(
-            self._batches.select("batch_id", "factor"), "batch_id", "left"
+            current(self._batches).select("batch_id", "factor"), "batch_id", "left"
         )
         n_early = "coalesce(n_chosen - if(last.chosen_in = last_arrival, last.count, 0), 0)"
         return risk.with_default_settings(joined).select(

@@ -10,7 +10,7 @@ watermark to drop rows or forget keys; the keys seen so far are kept off the hea
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from typing import ClassVar
+from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +26,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_T = TypeVar("_T")
+# What a job looks things up in: a fixed value, or a function that reads it for every delivery.
+Lookup = _T | Callable[[], _T]
+
+
+def current(lookup: Lookup[_T]) -> _T:
+    """A lookup as it is now. A DataFrame only ever sees the files that existed when it was made."""
+    return lookup() if callable(lookup) else lookup
+
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoint and its tables in one folder.
@@ -59,9 +68,9 @@ class StreamingJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()
 
-    def table(self, name: str, *key: str) -> VersionedTable:
+    def table(self, name: str, *key: str, indexed_by: str | None = None) -> VersionedTable:
         """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", key, indexed_by=indexed_by)
 
     def _deliver_once(self, rows: DataFrame, delivery: int) -> None:
         with cached(rows):

@@ -1,23 +1,24 @@
 """Jobs on streams of lab results and of logged predictions."""
 
 import uuid
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions import metrics
 from assayer.functions.clock import utc_day
 from assayer.functions.numeric import all_finite
 from assayer.operators import evaluation, forest, linear, splits
-from assayer.operators.moments import Design, Moments, gather
+from assayer.operators.moments import MOMENTS_SCHEMA, Design, Moments, gather
 from assayer.operators.stored_models import score_both
 from assayer.session import run_together, small_table
 from assayer.sources.sinks import scratch_tables
 from assayer.sources.tables import LABEL, MEASURES, rated_wines, usable_predictions
 from assayer.sources.wine_lines import parse_wine_lines
-from assayer.streaming.runner import StreamingJob
+from assayer.streaming.runner import Lookup, StreamingJob, current
 
 
 class WineScoring(StreamingJob):
@@ -29,7 +30,11 @@ class WineScoring(StreamingJob):
     source = "wine_samples"
 
     def __init__(
-        self, spark: SparkSession, folder: str, linear_models: DataFrame, tree_nodes: DataFrame
+        self,
+        spark: SparkSession,
+        folder: str,
+        linear_models: Lookup[DataFrame],
+        tree_nodes: Lookup[DataFrame],
     ) -> None:
         super().__init__(spark, folder)
         self._models = (linear_models, tree_nodes)
@@ -46,7 +51,8 @@ class WineScoring(StreamingJob):
             with scratch_tables(self.spark) as hold:
                 # Only the models of the wineries in this delivery are shuffled.
                 wineries = hold(rows.select("winery_id").distinct())
-                models = (table.join(wineries, "winery_id", "left_semi") for table in self._models)
+                stored = map(current, self._models)
+                models = (table.join(wineries, "winery_id", "left_semi") for table in stored)
                 self.predictions.append(score_both(rows.where(complete), *models), delivery)
 
         def set_aside() -> None:
@@ -81,7 +87,6 @@ class LeastSquaresRefresh(StreamingJob):
     """
 
     source = "wine_lines"
-    _STATE = "origin array<double>, n bigint, sums array<double>, products array<double>"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -95,26 +100,39 @@ class LeastSquaresRefresh(StreamingJob):
         good = rows.where(F.col("status") == "ok")
         earlier = []
         if self._moments.exists(before=delivery):
-            earlier = self._moments.read(before=delivery).where("n > 0").collect()
-        if earlier:
-            design = Design(MEASURES, LABEL, tuple(earlier[0].origin))
-        else:
-            design = Design.near(good, MEASURES, LABEL)
-
+            earlier = self._moments.read(before=delivery).collect()
+        design = Design(MEASURES, LABEL)
         total = Moments.total(design, [*earlier, gather(good, design)])
-        state = [(design.origin, total.n, total.sums, total.products)]
+        state = small_table(self.spark, [total.as_row()], MOMENTS_SCHEMA)
         fitted = linear.fit_ols(total).to_table(self.spark).coalesce(1)
         run_together(
             self.spark,
-            lambda: self._moments.replace(small_table(self.spark, state, self._STATE), delivery),
+            lambda: self._moments.replace(state, delivery),
             lambda: self.coefficients.replace(fitted, delivery),
         )
 
 
+@dataclass(frozen=True)
+class RetrainingRule:
+    """When a forest is retrained, and on which wines it is judged.
+
+    A candidate is fitted once the training wines have grown by the share ``growth`` since the last
+    one, so that all fits together cost a fixed multiple of the latest; 0 retrains on any new wine.
+
+    The judges are the held-out wines tested since ``recent`` before the time by which 95% of them
+    were, so that stray dates cannot move the window. It is widened until it holds ``min_recent``
+    wines, and with fewer than that in all, the serving model stays.
+    """
+
+    growth: float = 0.1
+    recent: timedelta = timedelta(days=14)
+    min_recent: int = 200
+
+
 class ForestRetraining(StreamingJob):
     """Retrain the grade forest as rated wines arrive, and serve it only if it is better.
 
-    A fifth of the wines, chosen by id, is never trained on. After each delivery a candidate is
+    A fifth of the wines, chosen by id, is never trained on. When the rule says so, a candidate is
     fitted on all the others so far, and replaces the serving model if its RMSE on the recent
     held-out wines is lower. ``decisions`` records each contest, and its newest row names the model
     that serves, so a promotion is as atomic as that row.
@@ -131,32 +149,37 @@ class ForestRetraining(StreamingJob):
         spark: SparkSession,
         folder: str,
         spec: forest.ForestSpec,
-        recent: timedelta = timedelta(days=14),
+        rule: RetrainingRule = RetrainingRule(),
     ) -> None:
         super().__init__(spark, folder)
-        self._spec, self._recent = spec, recent
+        self._spec, self._rule = spec, rule
         self.wines = self.table("wines")
         self.decisions = self.table("decisions")
+        self._intake = self.table("intake")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rated_wines(stream.select("sample_id", "tested_at", *MEASURES, LABEL))
 
     def serving_model(self) -> PipelineModel | None:
         """The model that serves now, for :func:`assayer.operators.forest.predict`."""
-        _, name = self._serving()
-        return PipelineModel.load(f"{self.folder}/{name}") if name else None
+        last = self._last_contest()
+        return PipelineModel.load(f"{self.folder}/{last.serving_model}") if last else None
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         self.wines.append(rows, delivery)
-        train, held_out = splits.separate(splits.random_split(self.wines.read(), self._spec.key))
-        n_train = train.count()
-        decisions = []
-        if n_train and not rows.isEmpty():
-            decisions.append((delivery, n_train, *self._contest(train, held_out, delivery)))
+        self._intake.append(self._sets(rows).train.groupBy().count(), delivery)
+        (n_train,) = self._intake.read().groupBy().sum().first()
+        last, decisions = self._last_contest(before=delivery), []
+        if n_train > (last.n_train * (1 + self._rule.growth) if last else 0):
+            decisions.append((delivery, n_train, *self._contest(n_train, last, delivery)))
         self.decisions.append(small_table(self.spark, decisions, self._DECISION), delivery)
 
-    def _contest(self, train: DataFrame, held_out: DataFrame, delivery: int) -> tuple:
-        serving_delivery, serving_name = self._serving(before=delivery)
+    def _sets(self, wines: DataFrame) -> splits.Sets:
+        return splits.separate(splits.random_split(wines, self._spec.key))
+
+    def _contest(self, n_train: int, last: Row | None, delivery: int) -> tuple:
+        serving_delivery, serving_name = last[-2:] if last else (None, None)
+        train, held_out = self._sets(self.wines.read())
         recent = self._recent_wines(held_out)
 
         def score(model: PipelineModel) -> tuple[int, float | None]:
@@ -168,25 +191,28 @@ class ForestRetraining(StreamingJob):
             return score(PipelineModel.load(path))[1] if serving_name else None
 
         candidate, incumbent_rmse = run_together(
-            self.spark, lambda: forest.fit_forest(train, self._spec), score_incumbent
+            self.spark, lambda: forest.fit_forest(train, self._spec, n_train), score_incumbent
         )
         n_recent, candidate_rmse = score(candidate)
-        promoted = not serving_name or (n_recent > 0 and candidate_rmse < incumbent_rmse)
+        decisive = n_recent >= max(self._rule.min_recent, 1)
+        promoted = not serving_name or (decisive and candidate_rmse < incumbent_rmse)
         if promoted:
             serving_delivery, serving_name = delivery, f"models/{delivery}-{uuid.uuid4().hex}"
             candidate.save(f"{self.folder}/{serving_name}")
         return n_recent, candidate_rmse, incumbent_rmse, promoted, serving_delivery, serving_name
 
     def _recent_wines(self, held_out: DataFrame) -> DataFrame:
-        """Those tested shortly before the newest one; all of them if none has a time."""
-        micros = F.unix_micros("tested_at")
-        newest = held_out.agg(F.max(micros)).first()[0]
-        if newest is None:
+        """The judges of a contest; all held-out wines if too few of them have a time."""
+        times = held_out.select(F.unix_seconds("tested_at").alias("second")).dropna()
+        newest = times.orderBy(F.desc("second")).limit(self._rule.min_recent)
+        n_newest, widest = newest.agg(F.count("*"), F.min("second")).first()
+        if n_newest < max(self._rule.min_recent, 1):
             return held_out
-        return held_out.where(micros >= newest - self._recent // timedelta(microseconds=1))
+        (anchor,) = times.agg(F.percentile_approx("second", 0.95)).first()
+        start = min(anchor - self._rule.recent.total_seconds(), widest)
+        return held_out.where(F.unix_seconds("tested_at") >= start)
 
-    def _serving(self, before: int | None = None) -> tuple[int | None, str | None]:
+    def _last_contest(self, before: int | None = None) -> Row | None:
         if not self.decisions.exists(before):
-            return None, None
-        newest = self.decisions.read(before).orderBy(F.desc("delivery")).first()
-        return (newest.serving_delivery, newest.serving_model) if newest else (None, None)
+            return None
+        return self.decisions.read(before).orderBy(F.desc("delivery")).first()

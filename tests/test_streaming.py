@@ -6,7 +6,9 @@ import random
 import shutil
 from collections import defaultdict
 from dataclasses import replace
+from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,36 +19,42 @@ from pyspark.sql import functions as F
 from assayer import cli
 from assayer.functions.clock import utc_day
 from assayer.operators import evaluation, forest, stored_models
-from assayer.plans import ingestion_sql, verification, verification_sql
+from assayer.plans import ingestion_sql, jobs, verification, verification_sql
 from assayer.plans.disks import read_calibrated_disks
 from assayer.plans.forests import WINE_FOREST
-from assayer.session import session_settings
+from assayer.session import session_settings, small_table
 from assayer.sources import tables
 from assayer.sources.drive_models import read_drive_models
+from assayer.sources.verification_store import WorkList
 from assayer.sources.versioned import VersionedTable
-from assayer.streaming import disks, files, wines
+from assayer.streaming import catalogue, disks, files, wines
 from tests import awkward_tables, solvers
 from tests.support import AS_AT_SCALE, assert_same_rows, at, by_key, final_plan, run_sql, write_rows
 
 
 @pytest.fixture
 def feed(spark, awkward, tmp_path, monkeypatch):
-    """Deliver a table in three parts. The job dies right after its first write for the second."""
+    """Deliver tables in three parts. The job dies right after its first write for the second."""
 
-    def deliver(job, name: str):
+    def in_parts(name: str):
         rows = pq.read_table(f"{awkward}/{name}.parquet")
-        size, commit, writes = math.ceil(rows.num_rows / 3), VersionedTable._commit, count()
-        (tmp_path / "inbox").mkdir()
+        size = math.ceil(rows.num_rows / 3)
+        (tmp_path / name).mkdir()
         for part in range(3):
-            pq.write_table(rows.slice(part * size, size), tmp_path / "inbox" / f"{part}.parquet")
+            pq.write_table(rows.slice(part * size, size), tmp_path / name / f"{part}.parquet")
+        return tables.stream_table(spark, f"{tmp_path}/{name}", name, files_per_delivery=1)
+
+    def deliver(job, *names: str):
+        commit, writes = VersionedTable._commit, count()
+        stream = job.both(*map(in_parts, names)) if len(names) > 1 else in_parts(*names)
 
         def commit_and_die(table, changes, kind, version):
-            commit(table, changes, kind, version)
+            stored = commit(table, changes, kind, version)
             if version == 1 and next(writes) == 0:
                 raise RuntimeError("stopped")
+            return stored
 
         monkeypatch.setattr(VersionedTable, "_commit", commit_and_die)
-        stream = tables.stream_table(spark, f"{tmp_path}/inbox", name, files_per_delivery=1)
         with pytest.raises(StreamingQueryException, match="stopped"):
             job.catch_up(stream)
         job.catch_up(stream)
@@ -79,7 +87,7 @@ def test_a_hot_disk_is_split_within_a_delivery(spark, awkward, tmp_path):
 
     class Observed(files.FileRisks):
         def deliver(self, rows, delivery):
-            plans.append(final_plan(self._rate(rows)))
+            plans.append(final_plan(self._score(rows)))
 
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{awkward}/batch_files.parquet", tmp_path / "inbox")
@@ -196,12 +204,15 @@ def test_a_retrained_forest_serves_only_if_it_is_better(spark, tmp_path):
         write_rows(tmp_path / "inbox" / f"{day}.parquet", "wine_samples", rows)
         job.catch_up(tables.stream_table(spark, f"{tmp_path}/inbox", "wine_samples"))
 
-    job = wines.ForestRetraining(spark, f"{tmp_path}/job", replace(WINE_FOREST, max_depth=5))
+    rule = wines.RetrainingRule(growth=0.5, min_recent=100)
+    job = wines.ForestRetraining(spark, f"{tmp_path}/job", replace(WINE_FOREST, max_depth=5), rule)
     assert job.serving_model() is None
     deliver(day=20, size=30)
     deliver(day=25, size=1_000)
     # Old results with made-up, wrong grades arrive late and spoil the next candidate.
     deliver(day=1, size=1_000, grade_shift=3)
+    # Too few new wines for another contest.
+    deliver(day=26, size=300)
 
     decisions = sorted(job.decisions.read().collect())
     outcomes = [(row.promoted, row.serving_delivery) for row in decisions]
@@ -209,3 +220,74 @@ def test_a_retrained_forest_serves_only_if_it_is_better(spark, tmp_path):
     assert decisions[2].incumbent_rmse == pytest.approx(decisions[1].candidate_rmse)
     served = forest.predict(job.serving_model(), job.wines.read_version(1))
     assert evaluation.regression_metrics(served, [], "quality").first().r2 > 0.5
+
+
+@pytest.mark.parametrize(("min_recent", "expected"), [(10, 15 * 10 + 1), (250, 25 * 10 + 1), (900, 311)])
+def test_one_wine_from_the_future_does_not_move_the_judged_window(spark, tmp_path, min_recent, expected):
+    times = [at(day) for day in range(1, 32) for _ in range(10)] + [at(1).replace(year=2026)]
+    held_out = small_table(spark, [(time,) for time in times], "tested_at timestamp")
+    rule = wines.RetrainingRule(recent=timedelta(days=13), min_recent=min_recent)
+    job = wines.ForestRetraining(spark, str(tmp_path), WINE_FOREST, rule)
+    assert job._recent_wines(held_out).count() == expected
+
+
+@pytest.fixture
+def add(tmp_path):
+    """Add made-up rows to a table, whole or not at all. One drive model and batch are there."""
+    numbers = count()
+
+    def add_rows(name: str, *rows: tuple) -> None:
+        hidden = tmp_path / f"{name}.parquet" / ".new"
+        write_rows(hidden, name, rows)
+        hidden.rename(hidden.with_name(f"{next(numbers)}.parquet"))
+
+    add_rows("drive_models", ("M", 0, 10_000, 1, 2, 1))
+    add_rows("batches", (1, "small", 2, at(1)))
+    return add_rows
+
+
+def test_a_running_job_sees_new_disks_and_batches_and_reads_no_older_batch(spark, tmp_path, add):
+    add("disk_scores", (1, "M", 0.1, 0, at(1)))
+    add("batch_files", (10, 1, 1, 50, None, None), (11, 1, 99, 50, None, None))
+    job = catalogue.set_up(spark, "verification_report", str(tmp_path), f"{tmp_path}/job")
+    stream = tables.stream_table(spark, f"{tmp_path}/batch_files.parquet", "batch_files")
+    query = job.start(stream, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        for file in job.files.read().inputFiles():
+            Path(file.removeprefix("file://")).write_text("damaged on purpose, to fail any read")
+        add("disk_scores", (2, "M", 0.1, 1, at(2)))
+        add("batches", (2, "small", 100, at(2)))
+        add("batch_files", (20, 2, 2, 50, None, None))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    report = job.report.read().select("batch_id", "factor", "n_files", "n_caught")
+    assert sorted(report.collect()) == [(1, 2, 1, 0), (2, 100, 1, 1)]
+    assert job.quarantine.read().select("file_id", "status").collect() == [(11, "unknown_disk")]
+
+
+def test_live_verification_follows_scores_files_and_settings(spark, tmp_path, add):
+    def statuses() -> list[tuple]:
+        scores, log = (f"{tmp_path}/{name}.parquet" for name in ("score_lines", "batch_files"))
+        cli.main(["follow", "live_verification", log, str(tmp_path), job.folder, "--scores", scores])
+        return [row[1:] for row in sorted(job.plan.read().select("file_id", "status", "reason").collect())]
+
+    job = catalogue.set_up(spark, "live_verification", str(tmp_path), f"{tmp_path}/job")
+    selected, skipped = ("selected", None), ("skipped", None)
+    add("score_lines", (1, 1, "M.csv", at(2), "a,b,0.99,0"), (2, 3, "M.csv", at(2), "a,b,0.1,0"))
+    add("batch_files", *((disk, disk, disk, 50, f"/{disk}", None) for disk in (1, 2, 3)))
+    assert statuses() == [selected, ("unrated", "unknown_disk"), skipped]
+
+    add("score_lines", (3, 1, "M.csv", at(3), "a,b,0.01,0"), (4, 2, "M.csv", at(1), "a,b,0.9,1"))
+    add("batches", (3, "small", 100, at(1)))
+    assert statuses() == [skipped, selected, selected]
+    assert sorted(row.file_path for row in job.work_list().collect()) == ["/2", "/3"]
+
+
+def test_live_verification_ends_with_the_plan_of_the_batch_job(spark, awkward, tmp_path, feed):
+    job = catalogue.set_up(spark, "live_verification", awkward, f"{tmp_path}/job")
+    feed(job, "score_lines", "batch_files")
+    jobs.verification_job(spark, awkward, f"{tmp_path}/batch")
+    assert_same_rows(job.work_list(), WorkList(spark, f"{tmp_path}/batch/work_list").read())
+    assert len(by_key(job.plan.read(), "file_id")) == tables.read_files(spark, awkward).count()
