@@ -30,16 +30,20 @@ def plan_and_log(
     Each disk takes its newest valid score line. ``factor`` and ``file_class``, if given, override
     the batches' own.
 
-    In ``output``, the tables ``work_list``, ``invalid_lines`` and ``unrated_files`` describe the
-    latest run. ``logs`` keeps one entry per batch for good: a rerun only adds the missing ones.
+    In ``output``, the tables ``work_list``, ``summary``, ``invalid_lines`` and ``unrated_files``
+    describe the latest run. ``logs`` has a log for each mode, factor and file class, which keeps one
+    entry per batch for good: a rerun only adds the missing ones.
     """
     spark = write_log.sparkSession
     files = distinct_files(write_log, "file_path")
 
-    def set_aside(rows: DataFrame, columns: list[str], name: str) -> dict[str, int]:
+    def publish(rows: DataFrame, name: str) -> DataFrame:
         table = VersionedTable(spark, f"{output}/{name}")
-        table.replace(rows.where(F.col("status") != risk.OK).select(*columns, "status"))
-        return dict(sorted(table.read().groupBy("status").count().collect()))
+        return table.read_version(table.replace(rows))
+
+    def set_aside(rows: DataFrame, columns: list[str], name: str) -> dict[str, int]:
+        stored = publish(rows.where(F.col("status") != risk.OK).select(*columns, "status"), name)
+        return dict(sorted(stored.groupBy("status").count().collect()))
 
     def list_and_log(rated: DataFrame) -> DataFrame:
         plan = planning.plan_verification(rated, batches, factor)
@@ -47,26 +51,31 @@ def plan_and_log(
             plan = plan.withColumn("file_class", F.lit(file_class))
         plan = plan.withColumn("file_path", F.when(F.col("selected"), F.col("file_path")))
         plan = hold(plan.select(*files.columns, *_DECISION))
+        report, _ = run_together(
+            spark,
+            lambda: hold(planning.verification_report(plan, ("batch_id", "factor", "file_class"))),
+            lambda: WorkList(spark, f"{output}/work_list").replace(planning.work_list(plan)),
+        )
+        means = planning.summarize_batches(report, ("file_class", "factor")).drop("n_selected")
         # A batch is logged only once its files are on the stored list.
-        WorkList(spark, f"{output}/work_list").replace(planning.work_list(plan))
-        report = planning.verification_report(plan, ("batch_id", "factor", "file_class"))
-        return append_to_logs(report, f"{output}/logs")
+        return run_together(
+            spark, lambda: publish(means, "summary"), lambda: append_to_logs(report, f"{output}/logs")
+        )[0]
 
     with scratch_tables(spark) as hold, cached(parse_score_lines(score_lines, models)) as lines:
         disks = hold(risk.calibrate_disks(latest_scores(risk.only_ok(lines)), models))
         scored = risk.attach_scores(files, disks)
         scored = hold(scored.select(*files.columns, "status", "risk", "is_error"))
-        logs, invalid, unrated = run_together(
+        summary, invalid, unrated = run_together(
             spark,
             lambda: list_and_log(risk.only_ok(scored)),
             lambda: set_aside(lines, score_lines.columns, "invalid_lines"),
             lambda: set_aside(scored, files.columns, "unrated_files"),
         )
 
-    summary = planning.summarize_batches(logs, ("file_class", "factor")).drop("n_selected")
     return finish(
         summary,
         describe_counts("Invalid score lines", invalid),
         describe_counts("Unrated files", unrated),
-        describe_rows("Means over the logged batches", summary.orderBy("file_class", "factor")),
+        describe_rows("Means over this run's batches", summary.orderBy("file_class", "factor")),
     )

@@ -1,34 +1,38 @@
 """Reading text files as numbered lines, in the layouts of ``wine_lines`` and ``score_lines``."""
 
+from collections.abc import Mapping
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayer.operators.running import running_totals
 from assayer.sources.delimited import source_path
-from assayer.sources.sinks import store
+from assayer.sources.drive_models import DriveModels
+from assayer.sources.sinks import Hold
 
 _BLOCK = ["path", "block_start"]
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, hold: Hold) -> DataFrame:
     """Read a text file, or all files under a folder, keeping each line's position.
 
     Returns ``line_id`` (unique, rising with the file's path and then the position), ``path``,
     ``modified_at``, ``line_no`` (from 1 within the file) and ``raw_line``. A large file is still
-    read in parallel blocks: only the blocks' line counts are put in order.
+    read in parallel blocks: only the blocks' line counts are put in order. ``hold`` stores a copy
+    of the lines, which the result reads.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     # The row counter depends on how blocks are packed into tasks, so it is stored before it is
     # used twice.
-    lines = store(
+    lines = hold(
         text.select(
             source_path().alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.monotonically_increasing_id().alias("counter"),
             F.col("value").alias("raw_line"),
-        ),
-        "raw-lines",
+        )
     )
     blocks = lines.groupBy(*_BLOCK).agg(F.min("counter").alias("first"), F.count("*").alias("n"))
     in_order = [F.col(name) for name in (*_BLOCK, "first")]
@@ -36,7 +40,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = blocks.withColumn("file_start", F.min("lines_before").over(Window.partitionBy("path")))
 
     line_id = F.expr("lines_before + counter - first + 1")
-    return lines.join(store(blocks, "raw-blocks"), _BLOCK).select(
+    return lines.join(hold(blocks), _BLOCK).select(
         line_id.alias("line_id"),
         "path",
         "modified_at",
@@ -45,22 +49,38 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_wine_files(spark: SparkSession, path: str) -> DataFrame:
+def read_wine_files(spark: SparkSession, path: str, hold: Hold) -> DataFrame:
     """Read semicolon-separated lab files as raw lines."""
-    lines = read_numbered_lines(spark, path)
+    lines = read_numbered_lines(spark, path, hold)
     return lines.select("line_id", F.col("path").alias("file_name"), "line_no", "raw_line")
 
 
-def read_score_files(spark: SparkSession, path: str) -> DataFrame:
+def read_score_files(
+    spark: SparkSession,
+    path: str,
+    hold: Hold,
+    models: DriveModels,
+    first_disk_ids: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Read headerless score files as raw lines.
 
-    The files carry no key and no time: a line stands for the disk whose id is its position in the
-    file, from 0, and it was scored when the file was last modified.
+    The files carry no key and no time. A line was scored when its file was last modified, and stands
+    for the disk whose id is its position in the file, counted from its drive model's entry in
+    ``first_disk_ids``, or from 0. It is an error if two drive models claim one disk.
     """
-    return read_numbered_lines(spark, path).select(
-        "line_id",
-        (F.col("line_no") - 1).alias("disk_id"),
-        F.col("path").alias("source_path"),
-        F.col("modified_at").alias("scored_at"),
-        "raw_line",
+    model = models.named_in("path")
+    first_ids = (F.when(model == name, first) for name, first in (first_disk_ids or {}).items())
+    disk_id = F.coalesce(*first_ids, F.lit(0)) + F.col("line_no") - 1
+    lines = read_numbered_lines(spark, path, hold).withColumn("disk_id", disk_id)
+
+    claims = lines.groupBy(model.alias("model")).agg(F.min("disk_id"), F.max("disk_id")).dropna()
+    in_order = sorted(claims.collect(), key=lambda claim: claim[1])
+    for (one, _, last), (other, first, _) in pairwise(in_order):
+        if first <= last:
+            raise ValueError(
+                f"the files of {one} and {other} both claim disk {first}; "
+                "give each drive model the id of its first disk"
+            )
+    return lines.selectExpr(
+        "line_id", "disk_id", "path AS source_path", "modified_at AS scored_at", "raw_line"
     )

@@ -62,7 +62,7 @@ def log_name() -> Column:
 
 
 def append_to_logs(report: DataFrame, path: str) -> DataFrame:
-    """Append each batch's result to its log unless it is logged, and return all the logs.
+    """Append each batch's result to its log unless that log has it, and return all the logs.
 
     Each log is a folder ``log=<name>``. A name that a file system may not take is shortened and
     made unique by its hash; the column ``log_name`` always holds it as written.
@@ -72,4 +72,4 @@ def append_to_logs(report: DataFrame, path: str) -> DataFrame:
     folder = F.when(readable == name, name).otherwise(F.concat_ws(".", readable, F.sha1(name)))
     entries = report.withColumn("log_name", log_name()).withColumn("log", folder)
     by_log = entries.hint("rebalance", "log")
-    return append_missing(by_log, path, key=["batch_id"], partition_by=["log"])
+    return append_missing(by_log, path, key=["log_name", "batch_id"], partition_by=["log"])

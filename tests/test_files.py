@@ -8,6 +8,7 @@ from assayer.plans import ingestion
 from assayer.session import session_settings
 from assayer.sources import delimited, raw_files
 from assayer.sources.drive_models import read_drive_models
+from assayer.sources.sinks import scratch_tables
 from assayer.sources.tables import MEASURES, read_table, read_wines
 from assayer.sources.wine_lines import ingest_wine_lines
 from tests.support import assert_same_rows
@@ -18,8 +19,8 @@ def test_lines_keep_their_numbers_across_blocks_and_files(spark, tmp_path):
     (tmp_path / "sub").mkdir()
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        rows = sorted(raw_files.read_wine_files(spark, str(tmp_path)).collect())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}), scratch_tables(spark) as hold:
+        rows = sorted(raw_files.read_wine_files(spark, str(tmp_path), hold).collect())
 
     assert [row.line_id for row in rows] == list(range(1, 504))
     assert [row[1:] for row in rows] == [

@@ -1,5 +1,6 @@
 import math
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -7,10 +8,15 @@ from pyspark.sql import functions as F
 
 from assayer import cli
 from assayer.jobs import training
+from assayer.jobs.report import describe_rows
 from assayer.jobs.training_run import TrainingRun
 from assayer.operators.splits import random_split
 from assayer.plans import ingestion_sql, jobs
 from assayer.session import small_table
+from assayer.sources.drive_models import DriveModels
+from assayer.sources.raw_files import read_score_files
+from assayer.sources.sinks import scratch_tables
+from assayer.sources.storage import Folder, shared_folder
 from assayer.sources.tables import MEASURES, SCHEMAS, read_table
 from assayer.sources.verification_store import WorkList
 from assayer.sources.versioned import VersionedTable
@@ -179,3 +185,37 @@ def test_the_command_line_plans_from_a_score_file_with_a_preset(spark, tmp_path,
     cli.main(["verify", *paths[:2], f"{tmp_path}/off", "--factor", "0", "--file-class", "large"])
     assert capsys.readouterr().out.split()[-5:] == ["large", "0", "1", "0.0", "0.0"]
     assert (tmp_path / "off" / "logs" / "log=normal_large").is_dir()
+
+
+def test_each_factor_gets_its_own_log_and_its_own_means(spark, tmp_path, capsys):
+    # The scores are made up: disk 0 is sound, and disk 1 is weak and has failed.
+    (tmp_path / "ST4000DM000.csv").write_text("a,b,0.01,0\na,b,0.99,1\n")
+    files = [(10, 1, 0, 300, "/sound", None), (11, 1, 1, 100, "/weak", None)]
+    write_rows(tmp_path / "log.parquet", "batch_files", files)
+    paths = [f"{tmp_path}/{name}" for name in ("ST4000DM000.csv", "log.parquet", "out")]
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.glob("assayer/*/*")
+
+    for factor, ratios in [("0", ["0.0", "0.0"]), ("10", ["0.25", "1.0"]), ("10", ["0.25", "1.0"])]:
+        cli.main(["verify", *paths, "--factor", factor])
+        assert capsys.readouterr().out.splitlines()[-1].split() == ["small", factor, "1", *ratios]
+        assert VersionedTable(spark, f"{tmp_path}/out/summary").read().count() == 1
+    logged = spark.read.parquet(f"{tmp_path}/out/logs").select("log_name", "batch_id").collect()
+    assert sorted(logged) == [("normal_small", 1), ("probabilistic_10_small", 1)]
+    assert shared.glob("assayer/*/*") == before
+
+
+def test_the_score_files_of_two_drive_models_never_share_disks(spark, tmp_path):
+    # The scores are made up.
+    (tmp_path / "ST4000DM000.csv").write_text("a,b,0.01,0\na,b,0.99,1\n")
+    (tmp_path / "ST12000NM0007.csv").write_text("a,b,0.02,0\na,b,0.03,0\n")
+    with scratch_tables(spark) as hold:
+        read = partial(read_score_files, spark, str(tmp_path), hold, DriveModels.presets())
+        with pytest.raises(ValueError, match="both claim disk 0"):
+            read()
+        lines = dict(read({"ST12000NM0007": 100}).select("disk_id", "raw_line").collect())
+    assert lines == {0: "a,b,0.01,0", 1: "a,b,0.99,1", 100: "a,b,0.02,0", 101: "a,b,0.03,0"}
+
+
+def test_a_report_says_how_many_rows_it_leaves_out(spark):
+    assert describe_rows("Ids", spark.range(103)).endswith("99\n... and 3 more rows")
