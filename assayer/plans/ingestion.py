@@ -6,11 +6,13 @@ on the same folder loads no line twice.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.jobs.report import describe_rows, finish
 from assayer.sources.drive_models import read_drive_models
 from assayer.sources.score_lines import ingest_score_lines
 from assayer.sources.storage import work_folder
 from assayer.sources.tables import LABEL, MEASURES, read_table
 from assayer.sources.verification_store import merge_score_lines
+from assayer.sources.wine_headers import load_by_header
 from assayer.sources.wine_lines import infer_file_schemas, ingest_wine_lines
 
 
@@ -21,6 +23,18 @@ def wine_file_ingest(spark: SparkSession, data_dir: str, output: str | None = No
     return loaded.lines.select("line_id", "file_name", "status", *MEASURES, LABEL)
 
 
+def wine_load_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load raw lab files by their header names, and return each file's status, counts and means.
+
+    This is the load for labs that reorder or add columns. The files that are not standard are
+    logged with their headers, which the output folder keeps too.
+    """
+    lines = read_table(spark, data_dir, "wine_lines")
+    files = load_by_header(lines, output or work_folder(spark, "wine-load"))
+    unusual = files.where("status != 'standard'").select("file_name", "status", "header")
+    return finish(files.drop("header"), describe_rows("Files that are not standard", unusual)).table
+
+
 def score_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load raw score lines, quarantine the unusable ones, and return every line's outcome."""
     loaded = ingest_score_lines(

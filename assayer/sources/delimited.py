@@ -4,14 +4,20 @@ A malformed line stops the read. For files that may be damaged see :mod:`raw_fil
 can be parsed one by one and quarantined.
 """
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.functions.columns import as_column, quoted
 from assayer.functions.numeric import finite_or_null
+from assayer.functions.text import INTEGER_FIELD, matches_whole, parse_number
 from assayer.sources.drive_models import DriveModels
 from assayer.sources.score_lines import FAILED_FIELD, SCORE_FIELD
+from assayer.sources.storage import literal_path
 from assayer.sources.tables import LABEL, MEASURES
 from assayer.sources.wine_lines import SEPARATOR
 
@@ -32,6 +38,35 @@ def read_delimited(
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
+def read_by_header(
+    spark: SparkSession, path: str, sep: str = SEPARATOR, text_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Read the files under a folder, each by its own header, so that their orders may differ.
+
+    A column is ``bigint`` or ``double`` if all its values in all files are such numbers, unless it is
+    one of the ``text_columns``. Empty fields, and columns that a file lacks, are null. Quoted fields
+    may hold separators, doubled quotes and line breaks.
+    """
+    starts = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    counted = starts.select("value", source_path().alias("file"), F.monotonically_increasing_id().alias("n"))
+    headers = counted.groupBy("file").agg(F.min_by("value", "n").alias("header"))
+    # One name per file comes back, which Spark's listing of the folder holds already.
+    layouts = sorted(headers.groupBy("header").agg(F.collect_list("file")).collect())
+    if not layouts:
+        raise ValueError(f"there is no file with a header in {path}")
+
+    def read(header: str, files: list[str]) -> DataFrame:
+        names = next(csv.reader([header], delimiter=sep))
+        reader = spark.read.options(sep=sep, header=True, mode="FAILFAST", multiLine=True, escape='"')
+        as_text = ", ".join(f"{quoted(name)} string" for name in names)
+        return reader.csv([literal_path(file) for file in files], schema=as_text)
+
+    fields = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), starmap(read, layouts))
+    types = fields.agg(*(_narrowest_type(as_column(name)) for name in fields.columns)).first()
+    typed = {name: as_column(name).cast(kind) for name, kind in zip(fields.columns, types)}
+    return fields.withColumns({name: typed[name] for name in typed if name not in text_columns})
+
+
 def read_positional(
     spark: SparkSession, path: str, columns: Mapping[int, tuple[str, str]], sep: str = ","
 ) -> DataFrame:
@@ -100,3 +135,14 @@ def read_score_folders(spark: SparkSession, path: str, models: DriveModels) -> D
     scores = read_positional(spark, path, columns)
     scores = scores.withColumn("source_path", F.coalesce(unescaped, folder))
     return attach_priors(scores, models, F.col("source_path")).drop("source_path")
+
+
+def _narrowest_type(field: Column) -> Column:
+    """Aggregate: the name of the type that takes all values of a field."""
+    whole = F.when(matches_whole(field, INTEGER_FIELD), field.try_cast("bigint"))
+    return (
+        F.when(F.count(field) == 0, "string")
+        .when(F.count(whole) == F.count(field), "bigint")
+        .when(F.count(parse_number(field)) == F.count(field), "double")
+        .otherwise("string")
+    )

@@ -54,6 +54,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Hadoop would read as a pattern."""
+    return "".join(f"\\{c}" if c in _GLOB_CHARACTERS else c for c in path)
+
+
 class Folder:
     """A folder on the file system that its path names."""
 
@@ -67,8 +72,7 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern relative to the folder."""
-        literal = "".join(f"\\{c}" if c in _GLOB_CHARACTERS else c for c in self.path)
-        found = self._files.globStatus(self._to_path(f"{literal}/{pattern}"))
+        found = self._files.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}"))
         return [status.getPath().toString() for status in found or []]
 
     def change_suffix(self, old: str, new: str) -> None:

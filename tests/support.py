@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,6 +69,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_rows(table: DataFrame, expected: Iterable[Sequence]) -> None:
+    """Compare a table with plain rows, in any order and up to rounding."""
+    for row, wanted in zip(sorted(table.collect()), sorted(expected), strict=True):
+        assert list(row) == [pytest.approx(value) for value in wanted], f"{row}\n{wanted}"
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-7
 ) -> None:
