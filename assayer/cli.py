@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.jobs import training
+from assayer.jobs.forest_refresh import refresh_forests
 from assayer.jobs.training_run import TrainingRun
 from assayer.jobs.verification import plan_and_log
 from assayer.session import get_session, small_table
-from assayer.sources.delimited import read_delimited
+from assayer.sources.delimited import read_by_header
 from assayer.sources.drive_models import DriveModels
 from assayer.sources.raw_files import read_score_files, read_wine_files
-from assayer.sources.tables import FILES_PER_DELIVERY, SCHEMAS, read_as, stream_table
+from assayer.sources.sinks import scratch_tables
+from assayer.sources.tables import FILES_PER_DELIVERY, LABEL, SCHEMAS, read_as, stream_table
 from assayer.streaming import catalogue
+from assayer.streaming.live import LiveVerification
 
 TRAINING_JOBS = {
     "elastic-net": training.train_elastic_net,
@@ -44,8 +47,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--any-columns",
             action="store_true",
-            help="take the columns from the header and infer their types; no line may be damaged",
+            help="find each file's columns by its header, text included; no line may be damaged",
         )
+        command.add_argument("--label", default=LABEL, help="with --any-columns: what to predict")
+        command.add_argument("--id", help="with --any-columns: the column that identifies a row")
         command.set_defaults(run=_train)
 
     command = jobs.add_parser("verify", help=plan_and_log.__doc__.splitlines()[0])
@@ -56,13 +61,28 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--drive-models", help="the catalogue, as Parquet; by default the presets")
     command.add_argument("--factor", type=int, help="one factor for all batches; 0 reads nothing")
     command.add_argument("--file-class", help="one file class for all batches, to name their logs")
+    command.add_argument(
+        "--first-disk",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("MODEL", "ID"),
+        help="the disk that the first line of a drive model's score files stands for; by default 0",
+    )
     command.set_defaults(run=_verify)
 
+    command = jobs.add_parser("refresh-forests", help=refresh_forests.__doc__.splitlines()[0])
+    command.add_argument("samples", help="the wine samples, as Parquet")
+    command.add_argument("forests", help="the stored forests' nodes, as Parquet")
+    command.add_argument("output", help="a new folder for the refreshed forests and the scores")
+    command.set_defaults(run=_refresh)
+
     command = jobs.add_parser("follow", help="Start or resume a streaming job.")
     command.add_argument("name", choices=catalogue.JOBS)
     command.add_argument("inbox", help="the folder into which Parquet files are delivered")
     command.add_argument("tables", help="the folder of the stored tables")
     command.add_argument("output", help="the folder that keeps the checkpoint and the results")
+    command.add_argument("--scores", help="for live_verification: the inbox of the score lines")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command.add_argument("--files-per-delivery", type=int, help="take at most this many at once")
     command.set_defaults(run=_follow, files_per_delivery=FILES_PER_DELIVERY)
@@ -71,10 +91,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> str:
     if options.any_columns:
-        run = TrainingRun.from_columns(read_delimited(spark, options.input), options.output)
+        table = read_by_header(spark, options.input)
+        run = TrainingRun.from_columns(table, options.output, options.label, options.id)
     else:
-        lines = _read_lines(spark, options.input, "wine_lines")
-        run = TrainingRun.from_lines(lines, options.output)
+        with scratch_tables(spark) as hold:
+            lines = _stored_lines(spark, options.input, "wine_lines")
+            lines = lines or read_wine_files(spark, options.input, hold)
+            run = TrainingRun.from_lines(lines, options.output)
     return TRAINING_JOBS[options.job](run).report
 
 
@@ -85,20 +108,32 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> str:
     models = DriveModels.presets()
     if options.drive_models:
         models = DriveModels.from_table(read_as(spark, options.drive_models, "drive_models"))
-    score_lines = _read_lines(spark, options.scores, "score_lines")
     write_log = read_as(spark, options.write_log, "batch_files")
+    first_disk_ids = {model: int(first) for model, first in options.first_disk}
     overrides = {"factor": options.factor, "file_class": options.file_class}
-    return plan_and_log(score_lines, write_log, batches, models, options.output, **overrides).report
+    with scratch_tables(spark) as hold:
+        lines = _stored_lines(spark, options.scores, "score_lines")
+        lines = lines or read_score_files(spark, options.scores, hold, models, first_disk_ids)
+        return plan_and_log(lines, write_log, batches, models, options.output, **overrides).report
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
+    samples = read_as(spark, options.samples, "wine_samples")
+    stored = read_as(spark, options.forests, "tree_nodes")
+    return refresh_forests(samples, stored, options.output).report
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> str:
     job = catalogue.set_up(spark, options.name, options.tables, options.output)
     stream = stream_table(spark, options.inbox, job.source, options.files_per_delivery)
+    if isinstance(job, LiveVerification):
+        if not options.scores:
+            raise SystemExit("live_verification needs --scores")
+        scores = stream_table(spark, options.scores, "score_lines", options.files_per_delivery)
+        stream = job.both(scores, stream)
     job.start(stream, options.every).awaitTermination()
     return f"{options.output} is up to date with {options.inbox}"
 
 
-def _read_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
-        return read_as(spark, path, layout)
-    return _RAW_READERS[layout](spark, path)
+def _stored_lines(spark: SparkSession, path: str, layout: str) -> DataFrame | None:
+    return read_as(spark, path, layout) if path.rstrip("/").endswith(".parquet") else None

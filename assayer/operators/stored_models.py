@@ -14,7 +14,7 @@ from assayer.operators.evaluation import SCORE_TOLERANCE
 from assayer.operators.tree_inspection import with_path_credits
 from assayer.operators.tree_paths import subtree_sums, with_parents
 from assayer.operators.tree_walk import reach_leaves
-from assayer.sources.sinks import store
+from assayer.sources.sinks import scratch_tables, store
 from assayer.sources.tables import LABEL, MEASURES
 
 _NEGLIGIBLE_CONTRIBUTION = 1e-9
@@ -76,19 +76,21 @@ def explain_predictions(complete: DataFrame, nodes: DataFrame) -> DataFrame:
     so it is worked out once per leaf instead of once per wine.
     """
     credits = [f"credit_{at}" for at in range(len(MEASURES))]
-    credited = store(with_path_credits(nodes.drop("n_samples", "mse"), MEASURES), "leaf-credits")
-    means = (
-        _reach_trees(complete, credited, ["sample_id"], ["mean_quality", *credits])
-        .groupBy("sample_id")
-        .agg(*(F.expr(f"avg({name}) AS {name}") for name in ["mean_quality", *credits]))
-    )
     shown = ", ".join(f"if(abs({c}) < {_NEGLIGIBLE_CONTRIBUTION}, 0D, {c})" for c in credits)
-    return means.selectExpr(
-        "sample_id",
-        f"mean_quality - ({' + '.join(credits)}) AS base",
-        f"array({shown}) AS contributions",
-        "mean_quality AS prediction",
-    )
+    with scratch_tables(nodes.sparkSession) as hold:
+        credited = hold(with_path_credits(nodes.drop("n_samples", "mse"), MEASURES))
+        means = (
+            _reach_trees(complete, credited, ["sample_id"], ["mean_quality", *credits])
+            .groupBy("sample_id")
+            .agg(*(F.expr(f"avg({name}) AS {name}") for name in ["mean_quality", *credits]))
+        )
+        explained = means.selectExpr(
+            "sample_id",
+            f"mean_quality - ({' + '.join(credits)}) AS base",
+            f"array({shown}) AS contributions",
+            "mean_quality AS prediction",
+        )
+        return store(explained, "contributions")
 
 
 def refresh_node_statistics(rated: DataFrame, nodes: DataFrame) -> DataFrame:

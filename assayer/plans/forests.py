@@ -1,13 +1,20 @@
 """Trees and forests learned from the rated wines."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from assayer.operators import forest, linear
+from assayer.functions import metrics
+from assayer.jobs.report import describe_rows, finish
+from assayer.operators import evaluation, forest, hashed_linear, linear, splits
+from assayer.operators.deep_forest import grow_deep_forest
 from assayer.operators.moments import gather_folds
 from assayer.operators.tree_levels import grow_exact_tree
-from assayer.plans.linear_models import read_folded_wines, wine_design
-from assayer.sources.sinks import store
-from assayer.sources.tables import LABEL, MEASURES, read_rated_wines
+from assayer.plans.linear_models import WINE_DESIGN, read_folded_wines
+from assayer.sources.sinks import scratch_tables, store, write_table
+from assayer.sources.storage import Folder, work_folder
+from assayer.sources.tables import LABEL, MEASURES, rated_wines, read_rated_wines, read_table
 
 WINE_FOREST = forest.ForestSpec(MEASURES, LABEL, key="sample_id")
 
@@ -59,10 +66,40 @@ def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     Scoring the two columns shows what the forest gains over the far cheaper model.
     """
     folded = read_folded_wines(spark, data_dir).select("sample_id", "fold", LABEL, *MEASURES)
-    folded = store(folded, "folded-wines")
-    folds = gather_folds(folded, wine_design(spark, data_dir))
-    ols_prediction = linear.cross_validate(linear.fit_ols, folds).out_of_fold_prediction()
-    scored = forest.predict_out_of_fold(folded, WINE_FOREST, list(folds), "forest_prediction")
-    return scored.select(
-        "sample_id", "fold", LABEL, ols_prediction.alias("ols_prediction"), "forest_prediction"
-    )
+    with scratch_tables(spark) as hold:
+        folded = hold(folded)
+        folds = gather_folds(folded, WINE_DESIGN)
+        ols = linear.cross_validate(linear.fit_ols, folds).out_of_fold_prediction()
+        scored = forest.predict_out_of_fold(folded, WINE_FOREST, list(folds), "forest_prediction")
+        columns = ["sample_id", "fold", LABEL, ols.alias("ols_prediction"), "forest_prediction"]
+        return store(scored.select(*columns), "out-of-fold")
+
+
+def hashed_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per rated wine, the prediction of a forest on the hashed measures and vineyard.
+
+    Each row also has the RMSE on the held-out fifth, and the share of the forest's gains that the
+    vineyards' slots earn. A wine has at most one of those slots, so they are grown on as a single
+    category instead of a vector of the hash width. The output folder gets the
+    forest, the predictions, and a report with twenty of the held-out ones.
+    """
+    samples = read_table(spark, data_dir, "wine_samples")
+    slotted, columns = hashed_linear.with_slot_columns(samples, MEASURES, "vineyard")
+    rated = splits.random_split(rated_wines(slotted).fillna(-1, "slot"), "sample_id")
+    spec = replace(WINE_FOREST, features=columns, category="slot")
+    is_test = (F.col("split") == splits.TEST).alias("is_test")
+    folder = output or work_folder(spark, "hashed-forest")
+
+    with scratch_tables(spark) as hold:
+        wines = hold(rated.select("sample_id", LABEL, is_test, *spec.inputs))
+        model = grow_deep_forest(wines.where("NOT is_test"), spec, f"{folder}/forest")
+        scored = write_table(model.predict(wines, [LABEL, "is_test"]), f"{folder}/predictions")
+    test = scored.where("is_test")
+    rmse = test.agg(metrics.rmse(LABEL, "prediction")).first()[0]
+    importance = model.ranked_importances().where("feature = 'slot'").first().importance
+
+    figures = {"test_rmse": F.lit(rmse).cast("double"), "vineyard_importance": F.lit(importance)}
+    shown = evaluation.preview(test, [LABEL, "prediction"], 20, ["sample_id"])
+    result = finish(scored.withColumns(figures), describe_rows("Test predictions", shown))
+    Folder(spark, folder).write_text("report.txt", f"{result.report}\n\nTest RMSE: {rmse}\n")
+    return result.table

@@ -2,16 +2,18 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from assayer.operators import deep_forest, forest, tree_levels
-from assayer.operators.branch_growth import BranchRows
-from assayer.plans import forests
+from assayer.operators import deep_forest, forest, small_nodes, split_rule, tree_levels, tree_walk
+from assayer.operators.stored_models import score_forest
+from assayer.plans import forests, jobs
 from assayer.plans.common_sql import WINES
 from assayer.session import small_table
-from assayer.sources.tables import MEASURES
+from assayer.sources.tables import MEASURES, read_rated_wines, read_table
 from tests import solvers
 from tests.support import assert_same_rows, by_key, data_dir, run_sql
 
@@ -87,14 +89,16 @@ def test_a_branch_takes_a_best_split_at_every_node(rows, max_depth):
     table = np.array(rows, float)
     x, y, weights = table[:, :2], table[:, 2], table[:, 3].astype(int)
     weights[0] += 1
-    grown = BranchRows(x.T, y).grow(weights, 1, max_depth, 2, np.random.default_rng(0))
-    columns = {name: column.to_pylist() for name, column in grown.items()}
-    nodes = [dict(zip(columns, node)) for node in zip(*columns.values())]
+    drawn = pa.table({"a": x[:, 0], "b": x[:, 1], "y": y, "_draws": weights}).filter(weights > 0)
+    for name in split_rule.NODE:
+        drawn = drawn.append_column(name, pa.repeat(1, len(drawn)))
+    spec = replace(SPEC, features=["a", "b"], max_depth=max_depth)
+    nodes = pa.Table.from_batches(small_nodes.finish(drawn, spec)).to_pylist()
     numbered = {node["node_no"]: node | {"feature": node["place"]} for node in nodes}
 
     for node, own in descend(numbered, [0, 1], x, reached=weights > 0):
         assert node["n_draws"] == weights[own].sum()
-        assert node["mean"] == pytest.approx(np.average(y[own], weights=weights[own]))
+        assert node["total"] == pytest.approx(y[own] @ weights[own])
         cuts = solvers.split_gains(x[own], y[own], weights[own])
         gains = {(place, threshold): gain for gain, place, threshold in cuts}
         best = max(gains.values(), default=0)
@@ -109,7 +113,7 @@ def test_a_branch_takes_a_best_split_at_every_node(rows, max_depth):
 @pytest.mark.parametrize(
     ("branch_rows", "spec"),
     [
-        pytest.param(400_000, SPEC, id="roots fit a task"),
+        pytest.param(400_000, SPEC, id="tasks take over below the root"),
         pytest.param(250, replace(SPEC, feature_share=2 / 3), id="trunks, in two waves"),
         pytest.param(200, replace(SPEC, max_depth=3, n_trees=3), id="trunks reach the depth limit"),
     ],
@@ -117,7 +121,8 @@ def test_a_branch_takes_a_best_split_at_every_node(rows, max_depth):
 def test_a_deep_forest_is_sound_and_predicts_the_mean_of_its_trees(
     spark, monkeypatch, branch_rows, spec
 ):
-    monkeypatch.setattr(deep_forest, "BRANCH_ROWS", branch_rows)
+    monkeypatch.setattr(tree_levels, "TASK_ROWS", branch_rows)
+    monkeypatch.setattr(tree_walk, "MAX_TREE_NODES", min(2 * branch_rows, 1 << spec.max_depth))
     monkeypatch.setattr(deep_forest, "WAVE_DRAWS", 4_500)
     grown = deep_forest.grow_deep_forest(planted(spark, 1_500, seed=0)[0], spec)
     held_out, x, y = planted(spark, 300, seed=1)
@@ -147,6 +152,39 @@ def test_a_deep_forest_is_sound_and_predicts_the_mean_of_its_trees(
     assert sum(row.importance for row in importances) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("feature_share", [1.0, 1 / 3])
+def test_the_trees_are_the_same_wherever_tasks_take_over(spark, monkeypatch, feature_share):
+    rows = planted(spark, 120, seed=4)[0].withColumn("kind", F.expr("int(id % 7) - 1"))
+    rows = rows.withColumn("y", F.expr("y + 2 * int(kind IN (0, 3))"))
+    spec = replace(SPEC, n_trees=4, max_depth=5, feature_share=feature_share, category="kind")
+    tables = []
+    for task_rows in (0, 25, 10**5):
+        monkeypatch.setattr(tree_levels, "TASK_ROWS", task_rows)
+        grown = deep_forest.grow_deep_forest(rows, spec)
+        assert grown.table.where("root_no = 1").isEmpty()
+        tables.append(sorted(grown.nodes().withColumn("mse", F.round("mse", 9)).collect()))
+    assert tables[0] == tables[1] == tables[2]
+    assert "kind" in {node.feature for node in tables[0]}
+
+    def leaf_mean(nodes: dict, row, node_no: int = 1) -> float:
+        feature, threshold = nodes[node_no].feature, nodes[node_no].threshold
+        if feature is None:
+            return nodes[node_no].mean
+        right = row.kind == threshold if feature == "kind" else row[feature] > threshold
+        return leaf_mean(nodes, row, 2 * node_no + right)
+
+    trees = trees_of(grown.nodes()).values()
+    expected = {row.id: np.mean([leaf_mean(nodes, row) for nodes in trees]) for row in rows.collect()}
+    assert dict(grown.predict(rows).collect()) == pytest.approx(expected)
+
+
+def test_every_feature_is_tried_equally_often():
+    seeds = split_rule.node_seed(42, -5, 0, np.arange(1, 22_001))
+    first = np.argsort(split_rule.turn(42, seeds, np.arange(11)[:, None]), axis=0)[:2]
+    assert np.abs(np.bincount(first[0]) - 2_000).max() < 200
+    assert len(np.unique(first, axis=1).T) == 110
+
+
 def test_forests_do_not_depend_on_the_layout_of_the_rows(spark):
     rows = planted(spark, 500, seed=2)[0]
     layouts = (rows.coalesce(1), rows.orderBy("wave").repartition(3))
@@ -190,6 +228,45 @@ def test_the_cross_validated_forest_beats_least_squares(spark):
     assert rows["forest_prediction"].between(rows["quality"].min(), rows["quality"].max()).all()
 
 
+def test_the_hashed_forest_uses_the_vineyard_a_little_and_beats_least_squares(spark):
+    folder = data_dir("sf0.01")
+    wines = read_rated_wines(spark, folder).select("sample_id", *MEASURES)
+    rows = forests.hashed_forest(spark, folder).join(wines, "sample_id").toPandas()
+    train, test = (rows[rows["is_test"] == side] for side in (False, True))
+    intercept, weights = solvers.ridge(train[list(MEASURES)].values, train["quality"].values)
+    linear_rmse = solvers.rmse(test["quality"], intercept + test[list(MEASURES)].values @ weights)
+    assert rows["test_rmse"][0] == pytest.approx(solvers.rmse(test["quality"], test["prediction"]))
+    assert 0.75 <= rows["test_rmse"][0] / linear_rmse <= 0.98
+    assert 0 < rows["vineyard_importance"][0] < 0.2
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sf0.01"])
+def test_wineries_keep_the_better_forest(spark, awkward, tmp_path, tables):
+    folder = awkward if tables == "awkward" else data_dir(tables)
+    rows = jobs.winery_forest_refresh_job(spark, folder, str(tmp_path)).toPandas()
+    written, stored = (read_table(spark, path, "tree_nodes") for path in (str(tmp_path), folder))
+    served = by_key(score_forest(read_rated_wines(spark, folder), written), "sample_id")
+
+    for _, own in rows.groupby("winery_id"):
+        train, test = own[~own["is_test"]], own[own["is_test"]]
+        old, new = (solvers.rmse(test["quality"], test[f"{k}_prediction"]) for k in ("stored", "new"))
+        replaced = len(train) > 0 and (own["stored_prediction"].isna().all() or new < old - 1e-9)
+        assert set(own["replaced"]) == {replaced}
+        wanted = own["new_prediction" if replaced else "stored_prediction"]
+        found = np.array([served[sample_id].prediction for sample_id in own["sample_id"]], float)
+        assert np.allclose(found, wanted, equal_nan=True)
+        assert not replaced or served[own["sample_id"].iloc[0]].n_trees == 20
+
+    by_key(written, "node_id"), by_key(written.where("is_root"), "tree_id")
+    kept = ~F.col("winery_id").isin(rows["winery_id"][rows["replaced"]].unique().tolist())
+    assert_same_rows(written.where(kept), stored.where(kept))
+    if tables != "awkward":
+        means = rows[~rows["is_test"]].groupby("winery_id")["quality"].mean()
+        test = rows[rows["is_test"]].dropna(subset="new_prediction")
+        plain = solvers.rmse(test["quality"], test["winery_id"].map(means))
+        assert 0.65 <= solvers.rmse(test["quality"], test["new_prediction"]) / plain <= 0.92
+
+
 def test_the_trained_forest_finds_the_planted_measures(spark, awkward):
     rows = forests.trained_forest_importances(spark, awkward).orderBy("importance_rank").collect()
     assert [row.feature for row in rows[:2]] == ["alcohol", "volatile_acidity"]
