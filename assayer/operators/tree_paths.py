@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.operators import tree_walk
+from assayer.operators.skew import look_up
 from assayer.sources.storage import checkpoint
 
 TASK_NODES = 10_000
@@ -130,6 +131,6 @@ def _follow_links(state: DataFrame, names: list[str]) -> DataFrame:
     """Double each ``_link``, and add the named values of the node it led to as ``_above``."""
     above = F.struct("_link", *names).alias("_above")
     targets = state.select(F.col("node_id").alias("_link"), above)
-    linking = state.where("_link IS NOT NULL").join(targets, "_link", "left")
+    linking = look_up(state.where("_link IS NOT NULL"), targets, ["_link"], "left")
     followed = linking.unionByName(state.where("_link IS NULL"), allowMissingColumns=True)
     return followed.withColumn("_link", F.col("_above._link"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import quoted
+from assayer.operators.skew import look_up
 from assayer.sources.storage import checkpoint
 
 # The largest tree that is brought into one task.
@@ -194,7 +195,7 @@ def _walk_by_joins(
     child = F.when(goes_left, F.col("left_id")).otherwise(F.col("right_id"))
     arrived = []
     while not moving.isEmpty():
-        level = checkpoint(moving.join(nodes.drop(owner), "node_id"))
+        level = checkpoint(look_up(moving, nodes.drop(owner), ["node_id"]))
         arrived.append(level.where("_tested < 0"))
         moving = level.where("_tested >= 0").select(*rows.columns, child.alias("node_id"))
     return arrived
