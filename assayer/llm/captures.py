@@ -65,9 +65,9 @@ def capture_index(records: DataFrame, path: str | None = None) -> DataFrame:
         F.coalesce("offset", F.lit(0)).alias("offset"),
         *_CARRIED,
     )
-    with stored_steps(spark) as keep:
+    with stored_steps(spark) as hold:
         places = {"run": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-        runs = keep(captures.sortWithinPartitions(*_ORDER).withColumns(places))
+        runs = hold(captures.sortWithinPartitions(*_ORDER).withColumns(places))
         share = runs.count() // int(spark.conf.get("spark.sql.shuffle.partitions"))
         range_rows = min(max(share, _SMALLEST_RANGE), slicing.SLICE_ROWS)
         ranges = slicing.find_slices(runs, [], [F.col(c) for c in (*_ORDER, "place")], range_rows)

@@ -8,40 +8,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.steps import Keep
 from assayer.llm.words import mix
 from assayer.operators.skew import look_up
+from assayer.sources.sinks import Hold
 
 # A task contracts about this many edges at a time.
 TASK_EDGES = 500_000
 
 
-def smallest_labels(nodes: DataFrame, edges: DataFrame, keep: Keep) -> DataFrame:
+def smallest_labels(nodes: DataFrame, edges: DataFrame, hold: Hold) -> DataFrame:
     """Give every ``node`` the smallest ``label`` that it can reach along the edges ``(a, b)``."""
-    rooted = nodes.join(_roots(edges.select("a", "b"), keep, level=0), "node", "left")
-    rooted = keep(rooted.select("node", "label", "root"))
+    rooted = nodes.join(_roots(edges.select("a", "b"), hold, level=0), "node", "left")
+    rooted = hold(rooted.select("node", "label", "root"))
     linked = rooted.where("root IS NOT NULL")
-    smallest = keep(linked.groupBy("root").agg(F.min("label").alias("label")))
+    smallest = hold(linked.groupBy("root").agg(F.min("label").alias("label")))
     relabelled = look_up(linked.drop("label"), smallest, ["root"])
-    return keep(rooted.where("root IS NULL").unionByName(relabelled).drop("root"))
+    return hold(rooted.where("root IS NULL").unionByName(relabelled).drop("root"))
 
 
-def _roots(edges: DataFrame, keep: Keep, level: int) -> DataFrame:
+def _roots(edges: DataFrame, hold: Hold, level: int) -> DataFrame:
     """For every ``node``, a ``root`` that all of its component share.
 
     Each task shrinks the components of its own edges to one node. A node that several tasks saw
     links their roots, and these links are the graph of the next level. Roots are drawn at random,
     so even a long chain loses a fixed share of its nodes at each level.
     """
-    stars = keep(edges.mapInArrow(partial(_stars, level=level), "node long, root long, draw long"))
-    parents = keep(stars.groupBy("node").agg(F.min_by("root", "draw").alias("root")))
+    stars = hold(edges.mapInArrow(partial(_stars, level=level), "node long, root long, draw long"))
+    parents = hold(stars.groupBy("node").agg(F.min_by("root", "draw").alias("root")))
     seen_twice = stars.selectExpr("node", "root AS a").join(parents, "node").where("a != root")
-    links = keep(seen_twice.selectExpr("a", "root AS b").distinct())
+    links = hold(seen_twice.selectExpr("a", "root AS b").distinct())
     if links.isEmpty():
         return parents
-    above = _roots(links, keep, level + 1).selectExpr("node AS root", "root AS top")
+    above = _roots(links, hold, level + 1).selectExpr("node AS root", "root AS top")
     joined = look_up(parents, above, ["root"], "left")
-    return keep(joined.selectExpr("node", "coalesce(top, root) AS root"))
+    return hold(joined.selectExpr("node", "coalesce(top, root) AS root"))
 
 
 def _stars(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:

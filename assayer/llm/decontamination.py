@@ -13,11 +13,10 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayer.llm.steps import Keep, stored_steps
+from assayer.llm.steps import Shared, stored_steps
 from assayer.llm.wand import PostingIndex
 from assayer.llm.words import (
     ALPHANUMERIC,
@@ -31,7 +30,7 @@ from assayer.llm.words import (
 from assayer.operators.running import running_totals
 from assayer.operators.skew import look_up
 from assayer.session import small_table
-from assayer.sources.sinks import store
+from assayer.sources.sinks import Hold, store
 
 # One shard of the index, which is what gets broadcast, holds this many words and at most one item
 # more. A larger benchmark costs one pass over the corpus for each shard.
@@ -92,15 +91,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     items of any length are read whole. With no items, nothing has leaked.
     """
     spark = docs.sparkSession
-    with stored_steps(spark) as keep:
-        entries = _index(items, rule, keep)
+    with stored_steps(spark) as hold:
+        entries = _index(items, rule, hold)
         found = [small_table(spark, [], _LEAKS)]
         for (number,) in entries.select("shard").distinct().collect():
-            shard = _Shard(entries.where(F.col("shard") == number).toArrow())
-            shared = spark.sparkContext.broadcast(shard)
+            shared = Shared(spark, _Shard(entries.where(F.col("shard") == number).toArrow()))
             search = partial(_leaks, shared=shared, rule=rule)
-            found.append(keep(map_texts(texts_of(docs), search, _LEAKS)))
-            shared.destroy()
+            found.append(hold(map_texts(texts_of(docs), search, _LEAKS)))
+            shared.release()
         overlap = F.expr("coalesce(question_overlap, 0) + coalesce(answer_overlap, 0)")
         order = [overlap.desc(), F.desc("score"), "passage_start"]
         place = F.row_number().over(Window.partitionBy("doc_id", "item_id").orderBy(*order))
@@ -108,7 +106,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
         return store(ranked.where("place = 1").drop("place"), "leaks")
 
 
-def _index(items: DataFrame, rule: LeakRule, keep: Keep) -> DataFrame:
+def _index(items: DataFrame, rule: LeakRule, hold: Hold) -> DataFrame:
     """One row per item, with its words, its ``shard`` and its postings."""
     name_words = F.arrow_udf(_word_lists, "array<long>")
     parts = [F.coalesce(part, F.lit("")).alias(part) for part in ("question", "answer")]
@@ -116,15 +114,15 @@ def _index(items: DataFrame, rule: LeakRule, keep: Keep) -> DataFrame:
     named = named.withColumns({part: name_words(part) for part in ("question", "answer")})
     sized = named.selectExpr("*", "size(question) + size(answer) AS n_words")
     sized = sized.withColumn("item", F.struct("item_id", F.xxhash64("question", "answer")))
-    usable = keep(sized.where(F.col("n_words") >= max(rule.min_words, 1)))
+    usable = hold(sized.where(F.col("n_words") >= max(rule.min_words, 1)))
 
     laid_out = running_totals(usable, [], [F.xxhash64("item")], {"words": F.col("n_words")})
     sharded = laid_out.withColumn("shard", F.expr(f"words_before div {SHARD_WORDS}"))
-    indexed = sharded.join(_postings(usable, keep), "item")
-    return keep(indexed.select("shard", "item_id", "question", "answer", "postings"))
+    indexed = sharded.join(_postings(usable, hold), "item")
+    return hold(indexed.select("shard", "item_id", "question", "answer", "postings"))
 
 
-def _postings(items: DataFrame, keep: Keep) -> DataFrame:
+def _postings(items: DataFrame, hold: Hold) -> DataFrame:
     """Each item's BM25 weights by entry and term, as shares of the entry's total.
 
     The statistics cover all items. The last entry of a long item overlaps the one before it, so
@@ -136,7 +134,7 @@ def _postings(items: DataFrame, keep: Keep) -> DataFrame:
     ).selectExpr("item", "entry", f"slice(concat(question, answer), {start}, {ENTRY_WORDS}) AS w")
     total, mean_length = entries.agg(F.count("*"), F.avg(F.size("w"))).first()
     terms = entries.selectExpr("item", "entry", "size(w) AS length", "explode(w) AS term")
-    counts = keep(terms.groupBy(*terms.columns).agg(F.count("*").alias("tf")))
+    counts = hold(terms.groupBy(*terms.columns).agg(F.count("*").alias("tf")))
     holders = counts.groupBy("term").agg(F.count("*").alias("df"))
 
     tf, df, length = F.col("tf"), F.col("df"), F.col("length")
@@ -178,7 +176,7 @@ class _Shard:
         return item_id.as_py(), *(part.values.to_numpy().view(np.uint64) for part in parts)
 
 
-def _leaks(batch: pa.RecordBatch, shared: Broadcast, rule: LeakRule) -> list:
+def _leaks(batch: pa.RecordBatch, shared: Shared, rule: LeakRule) -> list:
     shard, words = shared.value, _read_words(batch["text"])
     distinct, codes = words.distinct_names()
     lists = shard.index.lists_of(distinct)[codes]

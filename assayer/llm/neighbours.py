@@ -68,8 +68,8 @@ def build_index(vectors: DataFrame) -> PivotIndex:
         "int(array_position(distances, array_min(distances)) - 1) AS pivot",
         "array_min(distances) AS radius",
     )
-    with stored_steps(vectors.sparkSession) as keep:
-        in_order = keep(keyed).orderBy("pivot", "radius", "vec_id")
+    with stored_steps(vectors.sparkSession) as hold:
+        in_order = hold(keyed).orderBy("pivot", "radius", "vec_id")
         shard = F.expr(f"monotonically_increasing_id() div {SHARD_ROWS}")
         indexed = store(in_order.withColumn("shard", shard), "pivot-index")
     rings = indexed.groupBy("shard", "pivot").agg(
@@ -86,8 +86,8 @@ def top_k(queries: DataFrame, index: PivotIndex, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    with stored_steps(queries.sparkSession) as keep:
-        queries = keep(_usable(queries).withColumnRenamed("vec_id", "query_id"))
+    with stored_steps(queries.sparkSession) as hold:
+        queries = hold(_usable(queries).withColumnRenamed("vec_id", "query_id"))
         n_blocks = queries.count() // QUERY_BLOCK + 1
         queries = queries.withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
 
@@ -99,8 +99,8 @@ def top_k(queries: DataFrame, index: PivotIndex, k: int) -> DataFrame:
 
         nearness = F.struct("distance", "gap", F.xxhash64("query_id", "shard"))
         offers = _offers(queries, index, n_blocks).groupBy("query_id", "block")
-        homes = keep(offers.agg(F.min_by("shard", nearness).alias("shard")))
-        at_home = keep(search(homes.withColumn("floor", F.lit(None).cast("long"))))
+        homes = hold(offers.agg(F.min_by("shard", nearness).alias("shard")))
+        at_home = hold(search(homes.withColumn("floor", F.lit(None).cast("long"))))
 
         kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
         informed = queries.join(homes.selectExpr("query_id", "shard AS home"), "query_id").join(
@@ -108,7 +108,7 @@ def top_k(queries: DataFrame, index: PivotIndex, k: int) -> DataFrame:
         )
         worthwhile = "shard != home AND (floor IS NULL OR bound >= floor)"
         visits = _offers(informed, index, n_blocks).where(worthwhile)
-        elsewhere = search(keep(visits.select("query_id", "block", "shard", "floor").distinct()))
+        elsewhere = search(hold(visits.select("query_id", "block", "shard", "floor").distinct()))
 
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = at_home.unionByName(elsewhere).withColumn("rank", F.row_number().over(order))

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.llm.components import smallest_labels
-from assayer.llm.steps import Keep, stored_steps
+from assayer.llm.steps import stored_steps
 from assayer.llm.words import NOT_SPACE, Words, flat_bytes, hash_spans, map_texts, ranges, texts_of
 from assayer.operators.skew import look_up
-from assayer.sources.sinks import store
+from assayer.sources.sinks import Hold, store
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -61,22 +61,22 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     """:func:`near_duplicates` from ready fingerprints, such as those of several crawls together."""
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be from 0 to 4")
-    with stored_steps(prints.sparkSession) as keep:
-        prints = keep(prints.select("doc_id", "fingerprint").dropna())
-        distinct = keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        edges = keep(_links(distinct.select("fingerprint"), max_distance, keep))
-        groups = smallest_labels(distinct.toDF("node", "label"), edges, keep)
+    with stored_steps(prints.sparkSession) as hold:
+        prints = hold(prints.select("doc_id", "fingerprint").dropna())
+        distinct = hold(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+        edges = hold(_links(distinct.select("fingerprint"), max_distance, hold))
+        groups = smallest_labels(distinct.toDF("node", "label"), edges, hold)
         members = look_up(prints, groups.toDF("fingerprint", "component_id"), ["fingerprint"])
         return store(members.select("doc_id", "fingerprint", "component_id"), "near-duplicates")
 
 
-def _links(prints: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
+def _links(prints: DataFrame, max_distance: int, hold: Hold) -> DataFrame:
     """Pairs ``(a, b)`` of distinct fingerprints that connect exactly what all links would."""
     segments = prints.select("fingerprint", F.inline(_segments(max_distance // 2 + 1)))
     values = segments.groupBy("low", "high", "value").agg((F.count("*") > CROWD).alias("crowded"))
-    values = keep(values)
-    members = keep(look_up(segments, values.drop("high"), ["low", "value"]))
-    adjacent = keep(_adjacent_values(values))
+    values = hold(values)
+    members = hold(look_up(segments, values.drop("high"), ["low", "value"]))
+    adjacent = hold(_adjacent_values(values))
 
     sparse = members.where("NOT crowded")
     itself = values.selectExpr("low", "value", "value AS other")
@@ -89,7 +89,7 @@ def _links(prints: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
 
     beside = adjacent.where("crowded").selectExpr("low", "explode(array(value, other)) AS value")
     crowd = members.where("crowded").unionByName(sparse.join(beside, ["low", "value"], "left_semi"))
-    crowd = keep(crowd.select("fingerprint").distinct())
+    crowd = hold(crowd.select("fingerprint").distinct())
     return verified.select("a", "b").unionByName(_links_in_crowds(crowd, max_distance))
 
 

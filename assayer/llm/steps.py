@@ -1,25 +1,47 @@
 """Running an operator as a series of steps that each write a table to the shared folder."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 from assayer.session import session_settings
-from assayer.sources.sinks import scratch_tables
-
-Keep = Callable[[DataFrame], DataFrame]
+from assayer.sources.sinks import Hold, scratch_tables
 
 # Once a step's table is written, nothing reads its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
-def stored_steps(spark: SparkSession) -> Iterator[Keep]:
+def stored_steps(spark: SparkSession) -> Iterator[Hold]:
     """Give a function that writes a step's rows and reads them back, for the length of a block.
 
     A lost executor then costs only its tasks of the running step, and the disks hold the shuffle
     of one step at a time.
     """
-    with session_settings(spark, _RELEASE_SHUFFLES), scratch_tables(spark) as keep:
-        yield keep
+    with session_settings(spark, _RELEASE_SHUFFLES), scratch_tables(spark) as hold:
+        yield hold
+
+
+class Shared:
+    """An object that each worker receives and unpacks once, for all its tasks.
+
+    Unlike a plain broadcast it brings its class along, so executors need no copy of this package.
+    """
+
+    def __init__(self, spark: SparkSession, value: object) -> None:
+        self._broadcast = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    @property
+    def value(self) -> Any:
+        """The object, inside a task."""
+        box = self._broadcast.value
+        if "value" not in box:
+            box["value"] = cloudpickle.loads(box["packed"])
+        return box["value"]
+
+    def release(self) -> None:
+        """Free all copies, once no task can need the object again."""
+        self._broadcast.destroy()

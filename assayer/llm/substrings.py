@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from assayer.functions.columns import quoted
 from assayer.llm.recompression import window_anchors
-from assayer.llm.steps import Keep, stored_steps
+from assayer.llm.steps import stored_steps
 from assayer.llm.words import (
     NOT_SPACE,
     Words,
@@ -39,7 +39,7 @@ from assayer.llm.words import (
     texts_of,
 )
 from assayer.operators.skew import look_up
-from assayer.sources.sinks import store
+from assayer.sources.sinks import Hold, store
 
 WINDOW = 50
 
@@ -65,38 +65,38 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         raise ValueError("a window needs at least one word")
     other = F.struct(*(quoted(name) for name in docs.columns if name != "text")).alias("other")
     texts = texts_of(docs, other).withColumn("version", F.hash("text"))
-    with stored_steps(docs.sparkSession) as keep:
-        repeated = _repeated_windows(texts.drop("other"), window, keep)
+    with stored_steps(docs.sparkSession) as hold:
+        repeated = _repeated_windows(texts.drop("other"), window, hold)
         repeats = store(_per_text(repeated, "start", "n_windows"), "repeated-windows")
     marked = texts.join(repeats, _TEXT, "left")
     layout = StructType([*StructType.fromDDL(_CUT), texts.schema["other"]])
     return map_texts(marked, partial(_cut, window=window), layout)
 
 
-def _repeated_windows(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
+def _repeated_windows(texts: DataFrame, window: int, hold: Hold) -> DataFrame:
     """Ranges of ``n_windows`` windows from ``start`` that a document with a smaller id holds."""
     parse = partial(_stretches, window=window)
-    stretches = keep(map_texts(texts, parse, f"{_WINDOWS}, n_windows int"))
+    stretches = hold(map_texts(texts, parse, f"{_WINDOWS}, n_windows int"))
     anchors = stretches.groupBy("anchor").agg(
         (F.min("doc_id") < F.max("doc_id")).alias("shared"),
         (F.min("name") < F.max("name")).alias("varied"),
     )
-    shared = keep(look_up(stretches, keep(anchors.where("shared").drop("shared")), ["anchor"]))
-    shared = keep(_mark_repeats(shared, keep))
+    shared = hold(look_up(stretches, hold(anchors.where("shared").drop("shared")), ["anchor"]))
+    shared = hold(_mark_repeats(shared, hold))
 
     unsettled = _per_text(shared.where("varied AND NOT repeated"), "start", "n_windows", "anchor")
     expand = partial(_windows, window=window)
-    windows = keep(map_texts(texts.join(keep(unsettled), _TEXT), expand, _WINDOWS))
-    singles = _mark_repeats(windows, keep).withColumn("n_windows", F.lit(1))
+    windows = hold(map_texts(texts.join(hold(unsettled), _TEXT), expand, _WINDOWS))
+    singles = _mark_repeats(windows, hold).withColumn("n_windows", F.lit(1))
     return shared.drop("varied").unionByName(singles).where("repeated")
 
 
-def _mark_repeats(rows: DataFrame, keep: Keep) -> DataFrame:
+def _mark_repeats(rows: DataFrame, hold: Hold) -> DataFrame:
     """Add ``repeated``: whether a smaller ``doc_id`` has the same anchor and name."""
     holders = rows.groupBy("anchor", "name").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
     )
-    firsts = keep(holders.where("first_id < last_id").drop("last_id"))
+    firsts = hold(holders.where("first_id < last_id").drop("last_id"))
     marked = look_up(rows, firsts, ["anchor", "name"], "left")
     repeated = F.expr("first_id IS NOT NULL AND first_id < doc_id")
     return marked.withColumn("repeated", repeated).drop("first_id")

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from assayer.llm.steps import Shared
 from assayer.llm.words import (
     NOT_SPACE,
     Words,
@@ -39,7 +40,7 @@ def tokenize(
     file is read where the job is submitted; executors need no copy.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(definition, by_word))
+    encoder = Shared(docs.sparkSession, _Encoder(definition, by_word))
 
     def cut(batch: pa.RecordBatch) -> list:
         ids, offsets = encoder.value.encode(batch["text"])
@@ -56,7 +57,7 @@ def tokenize(
 
 
 class _Encoder:
-    """A tokenizer and its word cache. As a broadcast value it serves all tasks of a worker."""
+    """A tokenizer and its word cache. One of them serves all tasks of a worker."""
 
     def __init__(self, definition: str, by_word: bool) -> None:
         self._tokenizer = Tokenizer.from_str(definition)

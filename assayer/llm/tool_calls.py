@@ -50,14 +50,14 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         F.when(F.col("role") == "tool", F.col("tool_call_id")).alias("call_id"),
     )
     uses_tools = F.expr("role = 'tool' OR size(calls) > 0")
-    with stored_steps(messages.sparkSession) as keep:
+    with stored_steps(messages.sparkSession) as hold:
         ordered = logged.where(uses_tools).withColumn("calls", _in_dependency_order("calls"))
-        ordered = keep(ordered.withColumn("message", F.monotonically_increasing_id()))
+        ordered = hold(ordered.withColumn("message", F.monotonically_increasing_id()))
         calls = ordered.select("message", "conv_id", "turn", F.posexplode("calls")).selectExpr(
             "message", "conv_id", "turn", "pos + 1 AS step", "col.id AS call_id", "col.*"
         )
         results = ordered.where("role = 'tool'").select("message", "conv_id", "turn", "call_id")
-        links = keep(_links(calls, results)).hint("shuffle_hash")
+        links = hold(_links(calls, results)).hint("shuffle_hash")
 
         findings = (
             _check_results(results, links)

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayer.llm.steps import Keep, stored_steps
+from assayer.llm.steps import stored_steps
 from assayer.llm.words import BATCH_BYTES, map_texts
 from assayer.operators.skew import look_up
+from assayer.sources.sinks import Hold
 from assayer.sources.storage import Folder
 
 # A task reads an archive whole, so this also bounds what a reader holds.
@@ -69,8 +70,8 @@ def write_archives(
     # Payloads are compared by SHA-256, since different ones with the same SHA-1 can be crafted.
     captures = captures.withColumn("content", F.unhex(F.sha2("text", 256)))
 
-    with stored_steps(pages.sparkSession) as keep:
-        revisits = keep(_revisits(captures, min_revisit_bytes, keep))
+    with stored_steps(pages.sparkSession) as hold:
+        revisits = hold(_revisits(captures, min_revisit_bytes, hold))
         marked = captures.join(revisits, ["page_id", "content"], "left").drop("content")
         members = map_texts(marked, _members, "member binary").selectExpr("string(member)")
         members.write.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
@@ -104,13 +105,13 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     return files.select("path", "content").mapInArrow(parse, layout)
 
 
-def _revisits(captures: DataFrame, min_bytes: int, keep: Keep) -> DataFrame:
+def _revisits(captures: DataFrame, min_bytes: int, hold: Hold) -> DataFrame:
     """The pages that repeat a payload, each with the ``original`` that it refers to."""
-    listed = keep(captures.where(F.octet_length("text") >= min_bytes).drop("text"))
+    listed = hold(captures.where(F.octet_length("text") >= min_bytes).drop("text"))
     originals = listed.groupBy("content").agg(
         F.max(F.struct("page_id", "url", "date")).alias("original"), F.min("page_id").alias("least")
     )
-    shared = keep(originals.where("least < original.page_id").drop("least"))
+    shared = hold(originals.where("least < original.page_id").drop("least"))
     repeats = look_up(listed.select("page_id", "content"), shared, ["content"])
     return repeats.where("page_id < original.page_id").distinct()
 

@@ -28,13 +28,14 @@ def test_a_sample_keeps_whole_texts_within_its_bounds(spark):
         ]
 
 
-@pytest.mark.parametrize(("query", "floor"), [(queries.quality_scores, 0.97), (queries.toxicity_scores, 0.98)])
-def test_held_out_accuracy(spark, query, floor):
-    column = "quality" if query is queries.quality_scores else "toxic"
+@pytest.mark.parametrize(
+    ("query", "column"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
+)
+def test_held_out_accuracy(spark, query, column):
     labels = queries.read(spark, data_dir("sf0.1"), "labels")
     judged = query(spark, data_dir("sf0.1")).where("held_out").join(labels, "doc_id")
     outcomes = np.array(rows_of(judged, column, "predicted"))
-    assert (outcomes[:, 0] == outcomes[:, 1]).mean() >= floor
+    assert (outcomes[:, 0] == outcomes[:, 1]).mean() >= 0.98
 
 
 @pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])

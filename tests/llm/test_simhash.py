@@ -59,8 +59,8 @@ def test_a_long_chain_is_connected_across_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "TASK_EDGES", 1)
     nodes = spark.range(30_002).selectExpr("id AS node", "100000 - id AS label")
     edges = spark.range(30_000).where("id != 9999").selectExpr("id AS a", "id + 1 AS b")
-    with stored_steps(spark) as keep:
-        labelled = components.smallest_labels(nodes, edges.repartition(5), keep)
+    with stored_steps(spark) as hold:
+        labelled = components.smallest_labels(nodes, edges.repartition(5), hold)
         sizes = rows_of(labelled.groupBy("label").count(), "*")
     assert sizes == [(69_999, 1), (70_000, 20_001), (90_001, 10_000)]
 
