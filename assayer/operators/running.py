@@ -27,6 +27,7 @@ def running_totals(
     *,
     maxima: Mapping[str, Column] | None = None,
     group_data: DataFrame | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add to every row totals over the earlier rows of its group, and over the whole group.
 
@@ -35,11 +36,12 @@ def running_totals(
     Each entry of ``maxima`` adds ``<name>_before`` (null on a group's first row).
 
     ``group_data`` has at most one row per group. It is left-joined slice by slice, which reuses
-    the window's shuffle and keeps a large group spread out.
+    the window's shuffle and keeps a large group spread out. A caller that knows that every group
+    fits a task says ``small_groups``, which spares the pass that looks for large ones.
     """
     keys, maxima = list(by), maxima or {}
     values = {f"_{name}": value for name, value in {**sums, **maxima}.items()}
-    slices = find_slices(rows, by, order)
+    slices = None if small_groups else find_slices(rows, by, order)
     if slices:
         rows, keys = slices.assign(rows), [*by, "_slice"]
 
