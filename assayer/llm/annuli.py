@@ -12,8 +12,9 @@ ANNULUS_ROWS = 256
 Numbers = np.ndarray | Column
 
 _NO_SCORE = -np.iinfo(np.int64).max
-# Doubles hold sums of integer products exactly if both squared lengths are below this.
-_EXACT_IN_DOUBLES = 2.0**52
+_LARGEST_SCORE = 9.2e18
+# Doubles hold an integer inner product exactly if the squared lengths multiply to less than this.
+_EXACT_IN_DOUBLES = 2.0**104
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 1) -> np.ndarray:
@@ -55,8 +56,7 @@ def search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, k: int)
     query_ids, square = queries["query_id"].to_numpy(), queries["square"].to_numpy()
     asked = as_matrix(queries["vector"], pc.max(pc.list_value_length(shard["vector"])).as_py() or 1)
     vectors = as_matrix(shard["vector"], asked.shape[1])
-    if max(square.max(), top.max()) < _EXACT_IN_DOUBLES:
-        asked, vectors = asked.astype(np.float64), vectors.astype(np.float64)
+    is_small = square.max() * top.max() < _EXACT_IN_DOUBLES
 
     first = np.flatnonzero(changes(pivot) | changes(np.arange(len(ids)) // ANNULUS_ROWS))
     stop = np.append(first[1:], len(ids))
@@ -76,7 +76,7 @@ def search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, k: int)
         wanted = due[rows, places]
         for annulus in np.unique(wanted):
             who, ring = rows[wanted == annulus], slice(first[annulus], stop[annulus])
-            scores = (asked[who] @ vectors[ring].T).astype(np.int64)
+            scores = _inner_products(asked[who], vectors[ring], is_small)
             scores[query_ids[who, None] == ids[ring]] = _NO_SCORE
             best.offer(who, ids[ring], scores)
 
@@ -85,6 +85,13 @@ def search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, k: int)
     return pa.table(found, ["query_id", "vec_id", "score"])
 
 
+def _inner_products(queries: np.ndarray, vectors: np.ndarray, is_small: bool) -> np.ndarray:
+    """In doubles, which is fast, and again in integers unless the vectors are known to be small."""
+    rough = queries.astype(np.float64) @ vectors.astype(np.float64).T
+    scores = np.clip(rough, -_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
+    return scores if is_small else np.where(np.abs(rough) < _LARGEST_SCORE, queries @ vectors.T, scores)
+
+
 class _Best:
     """Every query's best ``k`` scores so far and their ids, in rank order."""
 

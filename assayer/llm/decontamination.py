@@ -65,7 +65,7 @@ class LeakRule:
     min_words: int = 5
 
     def holds(self, question: float | None, answer: float | None) -> bool:
-        """Judge two overlaps, of which one is None if the item has no such part."""
+        """Whether two overlaps make a leak. One is None if the item has no such part."""
         both = all(share >= self.min_overlap for share in (question, answer) if share is not None)
         return both or (question or 0.0) >= self.question_alone
 

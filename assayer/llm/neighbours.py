@@ -31,8 +31,6 @@ PIVOT_SAMPLE = 4_096
 SHARD_ROWS = 8_192
 QUERY_BLOCK = 2_048
 
-# No inner product of two vectors this long overflows a 64-bit integer.
-_LARGEST_SQUARE = 9.2e18
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -57,9 +55,9 @@ class PivotIndex(NamedTuple):
 def build_index(vectors: DataFrame) -> PivotIndex:
     """Index every usable row of ``vec_id`` and an integer array ``vector``, in the shared folder.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared length does
-    not fit a 64-bit integer. Of rows with one id, that with the smallest vector counts. Shorter
-    vectors are padded with zeros. Many copies of one vector spread over as many shards as needed.
+    A row takes no part if its id, its vector or a component is null. Of rows with one id, that with
+    the smallest vector counts. Shorter vectors are padded with zeros. Many copies of one vector
+    spread over as many shards as needed.
     """
     usable = _usable(vectors)
     pivots = _fit_pivots(usable)
@@ -83,6 +81,7 @@ def top_k(queries: DataFrame, index: PivotIndex, k: int) -> DataFrame:
 
     The queries are read like the rows of :func:`build_index`. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``. Ties go to the smaller id; a query with fewer candidates gets them all.
+    A score beyond 9.2e18 in size, near the limit of 64 bits, is given as that limit.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -120,7 +119,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     """``vec_id``, ``vector`` and its squared length ``square``, once for each id."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     square = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    valid = typed.where(F.col("vec_id").isNotNull() & (square < _LARGEST_SQUARE))
+    valid = typed.where(F.col("vec_id").isNotNull() & square.isNotNull())
     return valid.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("square", square)
 
 

@@ -65,12 +65,12 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
             .unionByName(_check_dependencies(calls, links), allowMissingColumns=True)
         )
         problems = F.expr("array_sort(array_distinct(flatten(collect_set(problems)))) AS problems")
-        verdicts = findings.groupBy("message").agg(F.max("call").alias("call"), problems)
-        linked = ordered.join(verdicts.hint("shuffle_hash"), "message")
+        checked = findings.groupBy("message").agg(F.max("call").alias("call"), problems)
+        linked = ordered.join(checked.hint("shuffle_hash"), "message")
         linked = store(_formatted(linked), "tool-messages")
 
     nothing = {
-        "call": F.lit(None).cast(verdicts.schema["call"].dataType),
+        "call": F.lit(None).cast(checked.schema["call"].dataType),
         "problems": F.array().cast("array<string>"),
     }
     return _formatted(logged.where(~uses_tools).withColumns(nothing)).unionByName(linked)

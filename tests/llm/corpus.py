@@ -12,7 +12,7 @@ Doc = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
 CLASHING = ("score", "fingerprint", "other", "version", "ranges", "label", "place", "row", "a.b")
-ODD_TEXTS = (None, "", " \t\n", "one", "!!! ???", "Ünï cödé nbsp \U0001f600 \x00nul\x0bvt")
+ODD_TEXTS = (None, "", " \t\n", "one", "!!! ???", "Ünï cödé\u00a0nbsp \U0001f600 \x00nul\x0bvt")
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5_000) -> str:

@@ -75,7 +75,7 @@ def test_mandatory_wording_must_be_exact_and_the_rest_may_vary(spark):
 
 def test_the_report_matches_a_plain_search_on_stored_and_odd_documents(spark, tmp_path):
     stored = rows_of(queries.read(spark, data_dir("sf0.01"), "documents"), "text")
-    tricky = ["CC-BY-NC cc_by_nc, écc by nc; Apache License\nVersion 2.0", "under the K mit license"]
+    tricky = ["CC-BY-NC cc_by_nc, écc by nc; Apache License\nVersion 2.0", "under the \u212a mit license"]
     docs = with_odd_rows([*tricky, *(text for (text,) in stored)])
     documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
     expected = []

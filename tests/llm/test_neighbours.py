@@ -37,8 +37,8 @@ def test_matches_brute_force_with_copies_ties_and_odd_vectors(spark, monkeypatch
     monkeypatch.setattr(annuli, "ANNULUS_ROWS", 4)
     points = clustered(400)[1].tolist()
     odd = [[], [0] * 6, [5], [1] * 9, [2**31 + 1, 3], [2**31 + 1, 2], [-(2**31), 1]]
-    vectors = dict(enumerate([*odd, *points, *[points[0]] * 200], start=-7))
-    unusable = [(900, None), (901, [1, None]), (902, [2**40]), (None, points[0])]
+    vectors = dict(enumerate([*odd, *points, *[points[0]] * 200], start=-7)) | {902: [0, 0, 2**50 + 1]}
+    unusable = [(900, None), (901, [1, None]), (None, points[0])]
     rows = [*vectors.items(), (3, vectors[3]), (4, [10**6]), *unusable]
     table = small_table(spark, rows, VECTORS).withColumns({"score": F.lit(1), "pivot": F.lit("x")})
 

@@ -72,7 +72,7 @@ def test_exact_complements_beat_best_fit_and_the_plan_stays_small():
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_whole_texts(spark, name, by_word):
-    tricky = "It's 12,5 <|endoftext|>x e ́ ΟΔΟΣ İ a b\x1cc   don 't " + "y" * 5_000
+    tricky = "It's 12,5 <|endoftext|>x e \u0301 ΟΔΟΣ İ a\u2003b\x1cc \u00a0 don 't " + "y" * 5_000
     docs = with_odd_rows([tricky, prose(0, 20_000), "a " * 63, "a " * 64, "a " * 127])
     pieces = tokenize(documents(spark, docs), tokenizer_path(name), 64, 0, by_word)
     assert rows_of(pieces, "*") == expected_pieces(docs, tokenizer_path(name), 64)

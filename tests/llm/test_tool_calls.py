@@ -114,8 +114,8 @@ def test_an_empty_table_stays_empty(spark):
 )
 def test_schemas(spark, schema, valid, invalid):
     values = small_table(spark, [(json.dumps(value),) for value in valid + invalid], "json string")
-    verdicts = values.select(conforms(F.parse_json("json"), schema)).collect()
-    assert [verdict for (verdict,) in verdicts] == [True] * len(valid) + [False] * len(invalid)
+    outcomes = values.select(conforms(F.parse_json("json"), schema)).collect()
+    assert [outcome for (outcome,) in outcomes] == [True] * len(valid) + [False] * len(invalid)
 
 
 def test_an_unsupported_constraint_is_refused(spark):
