@@ -25,8 +25,6 @@ TRAINING_JOBS = {
     "explain-forest": training.explain_forest,
 }
 
-_RAW_READERS = {"wine_lines": read_wine_files, "score_lines": read_score_files}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print its report."""

@@ -23,8 +23,8 @@ def refresh_forests(
 ) -> JobResult:
     """Train a forest per winery on its own wines, and keep it where it beats the stored one.
 
-    A fifth of the rated wines is held out to judge both. A winery without a stored forest takes the
-    new one unjudged. All forests grow together by :mod:`tree_levels`, so the largest winery spreads
+    A fifth of the rated wines is held out to compare both. A winery without a stored forest takes the
+    new one untested. All forests grow together by :mod:`tree_levels`, so the largest winery spreads
     over as many tasks as it needs, and no winery's trees depend on another's wines.
 
     In ``output``, ``tree_nodes.parquet`` holds every winery's forest from now on, ``contests`` the
@@ -54,12 +54,12 @@ def refresh_forests(
             )
         )
         contests = write_table(_contests(scored), f"{output}/contests")
-        verdicts = contests.select("winery_id", "replaced")
-        winners = look_up(both, verdicts, ["winery_id"], "left").where("is_new = (replaced IS TRUE)")
-        judged = look_up(scored, verdicts, ["winery_id"]).select(*scored.columns, "replaced")
+        decisions = contests.select("winery_id", "replaced")
+        winners = look_up(both, decisions, ["winery_id"], "left").where("is_new = (replaced IS TRUE)")
+        decided = look_up(scored, decisions, ["winery_id"]).select(*scored.columns, "replaced")
         table, _ = run_together(
             spark,
-            lambda: write_table(judged, f"{output}/predictions"),
+            lambda: write_table(decided, f"{output}/predictions"),
             lambda: write_table(winners.select(*new.columns), f"{output}/tree_nodes.parquet"),
         )
 

@@ -21,7 +21,7 @@ from assayer.functions import metrics
 from assayer.operators.splits import assign_folds
 from assayer.operators.tree_inspection import rank_importances
 from assayer.session import cached, run_together, small_table
-from assayer.sources.storage import work_folder
+from assayer.sources.storage import scratch_folder
 
 # Every partition adds its own histograms to each of MLlib's shuffles, so more partitions only pay
 # once each has this many rows; and none grows beyond the upper bound.
@@ -164,11 +164,15 @@ def tree_nodes(spark: SparkSession, model: PipelineModel) -> DataFrame:
     A tree's root has ``node_no`` 1, and node ``k`` has the children ``2k`` (value at most the
     threshold) and ``2k + 1``. ``feature`` and ``threshold`` are null on leaves.
     """
-    assembler, forest = model.stages
-    path = work_folder(spark, "forest-model")
-    forest.save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    with scratch_folder(spark) as folder:
+        model.stages[-1].save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
+        # The nodes are no more than the model, which this process holds already.
+        return spark.createDataFrame(_numbered_nodes(saved, model).toArrow())
+
 
+def _numbered_nodes(saved: DataFrame, model: PipelineModel) -> DataFrame:
+    assembler, forest = model.stages
     # Saved ids count in preorder, so a node lies in a subtree if its id is at least the subtree's.
     # One step per level then leads from the root to any node and spells out its number.
     step = """(at, level) -> CASE

@@ -114,12 +114,12 @@ class LeastSquaresRefresh(StreamingJob):
 
 @dataclass(frozen=True)
 class RetrainingRule:
-    """When a forest is retrained, and on which wines it is judged.
+    """When a forest is retrained, and on which wines it is tested.
 
     A candidate is fitted once the training wines have grown by the share ``growth`` since the last
     one, so that all fits together cost a fixed multiple of the latest; 0 retrains on any new wine.
 
-    The judges are the held-out wines tested since ``recent`` before the time by which 95% of them
+    A contest uses the held-out wines tested since ``recent`` before the time by which 95% of them
     were, so that stray dates cannot move the window. It is widened until it holds ``min_recent``
     wines, and with fewer than that in all, the serving model stays.
     """
@@ -202,7 +202,7 @@ class ForestRetraining(StreamingJob):
         return n_recent, candidate_rmse, incumbent_rmse, promoted, serving_delivery, serving_name
 
     def _recent_wines(self, held_out: DataFrame) -> DataFrame:
-        """The judges of a contest; all held-out wines if too few of them have a time."""
+        """The wines that decide a contest; all held-out ones if too few of them have a time."""
         times = held_out.select(F.unix_seconds("tested_at").alias("second")).dropna()
         newest = times.orderBy(F.desc("second")).limit(self._rule.min_recent)
         n_newest, widest = newest.agg(F.count("*"), F.min("second")).first()

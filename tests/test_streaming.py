@@ -223,7 +223,7 @@ def test_a_retrained_forest_serves_only_if_it_is_better(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("min_recent", "expected"), [(10, 15 * 10 + 1), (250, 25 * 10 + 1), (900, 311)])
-def test_one_wine_from_the_future_does_not_move_the_judged_window(spark, tmp_path, min_recent, expected):
+def test_one_wine_from_the_future_does_not_move_the_recent_window(spark, tmp_path, min_recent, expected):
     times = [at(day) for day in range(1, 32) for _ in range(10)] + [at(1).replace(year=2026)]
     held_out = small_table(spark, [(time,) for time in times], "tested_at timestamp")
     rule = wines.RetrainingRule(recent=timedelta(days=13), min_recent=min_recent)
