@@ -7,11 +7,13 @@ allows, so the plan's size depends on the capacity and not on the number of piec
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from math import comb
+from math import ceil, comb
 from typing import NamedTuple
 
 import numpy as np
 
+_KEPT_SHARES = (1.0, 0.9, 0.7, 0.4, 0.1)
+
 
 class Pattern(NamedTuple):
     """``repeats`` sequences that each hold ``pieces[length]`` pieces of every length."""
@@ -21,16 +23,21 @@ class Pattern(NamedTuple):
 
 
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Fill sequences exactly wherever one to three pieces close a gap; best-fit what remains."""
-    stock, exact, residual = _Stock(histogram, capacity), [], {}
-    for length in sorted(histogram, reverse=True):
-        while stock.counts[length]:
-            pieces = stock.exact_fill(length)
-            if pieces is None:
-                residual[length] = stock.consume(Counter({length: 1}))
-            else:
-                exact.append(Pattern(pieces, stock.consume(pieces)))
-    return exact + best_fit(residual, capacity)
+    """Fill sequences exactly wherever one to three pieces close a gap; best-fit what remains.
+
+    The last exact fills can use up short pieces that the residuals need. Unless the plan is provably
+    the best, ever more of them are therefore tried as residuals too.
+    """
+    exact, plans = _exact_fills(histogram, capacity), []
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    for share in _KEPT_SHARES:
+        kept, residual = exact[: ceil(share * len(exact))], Counter(histogram)
+        for pieces, repeats in kept:
+            residual.subtract({length: count * repeats for length, count in pieces.items()})
+        plans.append(kept + best_fit(+residual, capacity))
+        if _n_sequences(plans[-1]) == fewest:
+            break
+    return min(plans, key=_n_sequences)
 
 
 def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -49,6 +56,22 @@ def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return [pattern for _, pattern in sequences if pattern.pieces]
 
 
+def _exact_fills(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """From the longest pieces down, the combinations that leave no gap."""
+    stock, exact = _Stock(histogram, capacity), []
+    for length in sorted(histogram, reverse=True):
+        while stock.counts[length]:
+            if pieces := stock.exact_fill(length):
+                exact.append(Pattern(pieces, stock.consume(pieces)))
+            else:
+                stock.consume(Counter({length: 1}))
+    return exact
+
+
+def _n_sequences(plan: list[Pattern]) -> int:
+    return sum(pattern.repeats for pattern in plan)
+
+
 def _gap(entry: tuple[int, Pattern]) -> int:
     return entry[0]
 
