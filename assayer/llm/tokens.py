@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -64,7 +65,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = pa.table(dict.fromkeys(["word", "ids"], pa.array([], pa.large_binary())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and where each text's begin and the last one's end."""
@@ -74,19 +75,22 @@ class _Encoder:
             return np.concatenate(ids), offsets_of(np.array([len(part) for part in ids]))
         words = Words(texts, NOT_SPACE)
         distinct, codes = words.vocabulary()
-        known = self._encode_words(distinct.to_numpy(zero_copy_only=False).tolist())
-        data, offsets = flat_bytes(pa.array(known, pa.large_binary()).take(codes))
+        data, offsets = flat_bytes(self._ids_of(distinct).take(codes))
         return data.view(ID_TYPE), offsets[words.bounds] // ID_TYPE.itemsize
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        known = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        spelled = [words[place].decode(errors="replace") for place in missing]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Each distinct word's ids as bytes. The cache is scanned, which needs no table of its size."""
+        known = self._cache.filter(pc.is_in(self._cache["word"], words))
+        missing = words.filter(pc.invert(pc.is_in(words, known["word"].combine_chunks())))
+        new = pa.table({"word": missing, "ids": self._encode_words(missing)})
+        if len(self._cache) < CACHED_WORDS:
+            short = new.filter(pc.less_equal(pc.binary_length(missing), CACHED_WORD_BYTES))
+            self._cache = pa.concat_tables([self._cache, short])[:CACHED_WORDS]
+        both = pa.concat_tables([known, new]).combine_chunks()
+        return both["ids"].take(pc.index_in(words, both["word"].combine_chunks())).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(missing) + 1)) * ID_TYPE.itemsize
-        for place, start, end in zip(missing, edges.tolist(), edges[1:].tolist()):
-            known[place] = ids[start:end]
-            if len(self._cache) < CACHED_WORDS and len(words[place]) <= CACHED_WORD_BYTES:
-                self._cache[words[place]] = known[place]
-        return known
+        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return binary_array(np.array(encoding.ids, ID_TYPE), edges * ID_TYPE.itemsize)
