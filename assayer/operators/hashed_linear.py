@@ -71,7 +71,7 @@ def fit_hashed_elastic_nets(
     strengths: Sequence[float],
     l1_ratio: float = linear.ELASTIC_NET_L1_RATIO,
 ) -> list[HashedModel]:
-    """Fit one model per strength, all from two passes over the rows."""
+    """Fit one model per strength, all from the same moments."""
     overall = gather(slotted, design)
     means = F.array(*(F.avg(quoted(name)) for name in design.columns)).alias("means")
     per_slot = slotted.where("slot IS NOT NULL").groupBy("slot").agg(F.count("*").alias("n"), means)

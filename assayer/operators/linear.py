@@ -1,7 +1,7 @@
 """Least squares, ridge, lasso and elastic net, fitted and cross-validated from moments.
 
-Spark reads the rows once (see :mod:`moments`). Every model, strength and fold after that is a
-problem of the size of the feature list, so a grid search costs one pass instead of one per fit.
+Spark gathers the :mod:`moments` once. Every model, strength and fold after that is a problem of the
+size of the feature list, so a grid search reads no more rows than a single fit.
 Intercepts are never penalised, and a constant feature always gets the weight 0.
 """
 

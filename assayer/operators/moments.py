@@ -1,6 +1,6 @@
 """Counts, means and covariances: all that a linear model needs to know about its rows.
 
-One aggregation gathers them, for every fold or group at once. Each group is centred on its own
+They are gathered for every fold or group at once. Each group is centred on its own
 values, so no digits cancel and no group affects another. Moments can be merged: the training set
 of a fold is the total of the other folds, and a stream only adds each delivery to what it has.
 """
@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import quoted
+from assayer.functions.columns import double_array, quoted
+from assayer.session import cached
 
 MOMENT_COLUMNS = ("means", "products", "lowest", "highest")
 MOMENTS_SCHEMA = "n bigint, " + ", ".join(f"{name} array<double>" for name in MOMENT_COLUMNS)
@@ -86,13 +87,12 @@ def group_moments(rows: DataFrame, design: Design, by: Sequence[str] = ()) -> Da
 
 def gather(rows: DataFrame, design: Design) -> Moments:
     """The moments of all rows."""
-    return Moments.total(design, group_moments(rows, design).collect())
+    return Moments.total(design, _gather_few(rows, design, "0").values())
 
 
 def gather_folds(rows: DataFrame, design: Design) -> dict[int, Moments]:
     """The moments of each ``fold``."""
-    per_fold = sorted(group_moments(rows, design, ["fold"]).collect())
-    return {row["fold"]: Moments.total(design, [row]) for row in per_fold}
+    return _gather_few(rows, design, "fold")
 
 
 def covariances(products: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
@@ -103,3 +103,30 @@ def covariances(products: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -
     matrices[:, first, second] = matrices[:, second, first] = products
     varies = lowest < highest
     return matrices * (varies[:, :, None] & varies[:, None, :])
+
+
+def _gather_few(rows: DataFrame, design: Design, group: str) -> dict[int, Moments]:
+    """The moments of a few numbered groups: first their means, then plain sums around those.
+
+    Sums stay within generated code, which the many buffers of ``covar_pop`` do not.
+    """
+    names = [f"x{place}" for place in range(len(design.columns))]
+    values = (f"double({quoted(column)}) AS {name}" for column, name in zip(design.columns, names))
+
+    def each(function: str, arguments: Iterable[str]) -> Column:
+        return F.expr(f"array({', '.join(f'{function}({item})' for item in arguments)})")
+
+    with cached(rows.selectExpr(f"{group} AS part", *values)) as held:
+        ranges = held.groupBy("part").agg(F.count("*"), *(each(f, names) for f in ("avg", "min", "max")))
+        found = sorted(ranges.collect())
+        if not found:
+            return {}
+        centre = F.coalesce(*(F.when(F.col("part") == row[0], double_array(row[2])) for row in found))
+        deviations = (f"{name} - centre[{place}] AS {name}" for place, name in enumerate(names))
+        pairs = (f"{names[i]} * {names[j]}" for i, j in zip(*np.triu_indices(len(names))))
+        centred = held.withColumn("centre", centre).selectExpr("part", *deviations)
+        sums = dict(centred.groupBy("part").agg(each("sum", pairs)).collect())
+    return {
+        part: Moments(design, n, np.clip(means, low, high), np.array(sums[part]) / n, *np.array([low, high]))
+        for part, n, means, low, high in found
+    }
