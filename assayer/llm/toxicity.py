@@ -3,6 +3,7 @@
 Each word is tagged clean or toxic. Its potential comes from its lower-case spelling and from its
 prefixes, and transitions tie neighbouring tags together. The field learns from tagged words:
 given spans, or, where only whole documents are labelled, the words that best explain those labels.
+Such labels also show how many stray toxic words a text may hold and still count as clean.
 """
 
 from collections.abc import Iterator
@@ -37,19 +38,44 @@ EVIDENCE_FLOOR = 0.2
 _FEATURE_SLICES = ((0, None), (0, 4), (0, 5), (0, 7))
 _STEPS, _STEP_WORDS, _LEARNING_RATE, _PENALTY = 300, 16_384, 1.0, 1e-3
 _SMALLEST_WEIGHT = 0.05
+# A word or stem stands out if toxic texts use it this many times as readily as clean ones.
+_TOXIC_ODDS = 10
+# The tolerances that are tried: toxic words per text, and further ones per word of the text.
+_PER_TEXT, _PER_WORD = np.linspace(0, 3, 31), (0.0, 0.001, 0.002, 0.004, 0.008)
 # A given tag shifts a word's potential so far in its direction that the other is ruled out.
 _CLEAN, _OPEN, _TOXIC = np.int8(-1), np.int8(0), np.int8(1)
 _CERTAIN = 100.0
 _TAGGED = "doc_id long, score double, spans array<struct<start long, end long, probability double>>"
 
 
+class Tolerance(NamedTuple):
+    """The number of toxic words that halves a text's score: ``per_text + per_word * n_words``."""
+
+    per_text: float = 0.0
+    per_word: float = 0.0
+
+
+class _Evidence(NamedTuple):
+    """For each text, the chance that it has a toxic word, their expected number, and its length."""
+
+    chance: np.ndarray
+    expected: np.ndarray
+    n_words: np.ndarray
+
+    def scores(self, tolerance: Tolerance) -> np.ndarray:
+        """The chances, lowered where a text holds no more toxic words than are tolerated."""
+        tolerated = tolerance.per_text + tolerance.per_word * self.n_words
+        return self.chance / (1 + (tolerated / np.maximum(self.expected, EVIDENCE_FLOOR)) ** 4)
+
+
 class ToxicityModel(NamedTuple):
-    """For each kind of feature its values and their weights, a bias, and the transitions."""
+    """For each kind of feature its values and weights; a bias, the transitions and a tolerance."""
 
     features: list[pa.Array]
     weights: list[np.ndarray]
     bias: float
     transitions: np.ndarray
+    tolerance: Tolerance = Tolerance()
 
     def word_marginals(self, words: Words) -> np.ndarray:
         """Every word's chance of being toxic, given its whole text."""
@@ -78,23 +104,26 @@ def fit_from_labels(
 ) -> ToxicityModel:
     """Fit on a sample, within ``bound``, of the documents that a column of labels marks 0 or 1.
 
-    Without any toxic example, the model finds nothing toxic.
+    The model's tolerance is the one that best gives back those labels. Without any toxic example,
+    the model finds nothing toxic.
     """
     sample = labelled_sample(docs, labels, column, bound)
     vocabulary, codes, rows = _read_sample(sample)
     toxic = sample["label"].to_numpy() == 1
     original = _is_original(codes, rows, len(toxic))[rows]
-    tags = _tags_of_words(len(vocabulary), codes[original], rows[original], toxic)
-    return _fit(vocabulary, codes, rows, np.where(toxic[rows], tags[codes], _CLEAN))
+    tags = _tags_of_words(vocabulary, codes[original], rows[original], toxic)
+    model = _fit(vocabulary, codes, rows, np.where(toxic[rows], tags[codes], _CLEAN))
+    return model._replace(tolerance=_fit_tolerance(model, sample)) if model.features else model
 
 
 def tag_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, a ``score`` from 0 to 1 and the offending ``spans`` of every row's whole text.
 
     The score is the chance that at least one of the suspicious words is toxic, or the highest
-    marginal if none is suspicious. A span gives its characters, from 0 with the end excluded, and
-    its highest marginal. Null, empty and wordless texts score 0. Repeated rows get the same result,
-    and rows without an id are left out. Nothing is shuffled.
+    marginal if none is suspicious, lowered by the model's :class:`Tolerance`. A span gives its
+    characters, from 0 with the end excluded, and its highest marginal; tolerated words have spans
+    too. Null, empty and wordless texts score 0. Repeated rows get the same result, and rows without
+    an id are left out. Nothing is shuffled.
     """
 
     def tag(batch: pa.RecordBatch) -> list:
@@ -105,7 +134,7 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         start, end = _characters(words, np.stack([words.starts[first], words.ends[stop - 1]]), rows)
         peaks = np.maximum.reduceat(chances, first)
         spans = lists_of(len(batch), rows, start=start, end=end, probability=peaks)
-        return [batch["doc_id"], _text_scores(words, chances), spans]
+        return [batch["doc_id"], _evidence(words, chances).scores(model.tolerance), spans]
 
     return map_texts(texts_of(docs), tag, _TAGGED)
 
@@ -115,22 +144,36 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        scores = [np.zeros(0)]
-        for part in bounded_batches(pa.record_batch([texts], ["text"])):
-            words = Words(part["text"], ALPHANUMERIC)
-            scores.append(_text_scores(words, model.word_marginals(words)))
-        return pa.array(np.concatenate(scores))
+        return pa.array(_read_evidence(texts, model).scores(model.tolerance))
 
     return score(F.coalesce(text, F.lit("")))
 
 
-def _text_scores(words: Words, chances: np.ndarray) -> np.ndarray:
+def _read_evidence(texts: pa.Array, model: ToxicityModel) -> _Evidence:
+    parts = [np.zeros((len(_Evidence._fields), 0))]
+    for part in bounded_batches(pa.record_batch([texts], ["text"])):
+        words = Words(part["text"], ALPHANUMERIC)
+        parts.append(np.stack(_evidence(words, model.word_marginals(words))))
+    return _Evidence(*np.hstack(parts))
+
+
+def _evidence(words: Words, chances: np.ndarray) -> _Evidence:
     rows = np.repeat(np.arange(len(words.counts)), words.counts)
     highest, all_clean = np.zeros(len(words.counts)), np.ones(len(words.counts))
     np.maximum.at(highest, rows, chances)
     suspicious = chances >= EVIDENCE_FLOOR
     np.multiply.at(all_clean, rows[suspicious], 1 - chances[suspicious])
-    return np.maximum(highest, 1 - all_clean)
+    expected = np.bincount(rows[suspicious], chances[suspicious], len(words.counts))
+    return _Evidence(np.maximum(highest, 1 - all_clean), expected, words.counts)
+
+
+def _fit_tolerance(model: ToxicityModel, sample: pa.RecordBatch) -> Tolerance:
+    """The tolerance with the fewest errors: of equal ones the lowest per word, the middle per text."""
+    evidence, toxic = _read_evidence(sample["text"], model), sample["label"].to_numpy() == 1
+    tried = [Tolerance(float(per_text), per_word) for per_word in _PER_WORD for per_text in _PER_TEXT]
+    costs = [(np.sum((evidence.scores(one) >= 0.5) != toxic), one.per_word) for one in tried]
+    best = [one for one, cost in zip(tried, costs) if cost == min(costs)]
+    return best[len(best) // 2]
 
 
 def _characters(words: Words, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -181,14 +224,15 @@ def _is_original(codes: np.ndarray, rows: np.ndarray, n_texts: int) -> np.ndarra
 
 
 def _tags_of_words(
-    n_words: int, codes: np.ndarray, rows: np.ndarray, toxic: np.ndarray
+    vocabulary: pa.Array, codes: np.ndarray, rows: np.ndarray, toxic: np.ndarray
 ) -> np.ndarray:
     """The tag that each distinct word gets in toxic texts.
 
-    A word is toxic if it keeps to toxic texts too strictly for chance, or takes the blame for their
-    labels, or does some of both. Otherwise it is clean if a clean text holds it, and else its tag
-    stays open.
+    A word is toxic if it leans to toxic texts too far for chance, or takes the blame for their
+    labels, or does some of both. Inflections too rare to stand out alone are toxic if their stem
+    does. Any other word is clean if a clean text holds it, and else its tag stays open.
     """
+    n_words = len(vocabulary)
     if toxic[rows].all() or not toxic[rows].any():
         return np.full(n_words, _CLEAN)
     pairs = np.sort(rows.astype(np.int64) * n_words + codes)
@@ -197,11 +241,25 @@ def _tags_of_words(
     text, word = text[toxic[text]], word[toxic[text]]
     guilty = np.bincount(word, minlength=n_words)
 
-    # An upper bound on how many words would keep to that many toxic texts by chance alone.
-    by_chance = (len(word) / holders.sum()) ** guilty * n_words
-    blame = _blame(text, word, holders)
-    exclusive = (guilty >= 0.95 * holders) & (by_chance < np.where(blame > 0.05, 10, 0.1))
-    return np.select([exclusive | (blame > 0.5), guilty == holders], [_TOXIC, _OPEN], _CLEAN)
+    usual, blame = len(word) / holders.sum(), _blame(text, word, holders)
+    offends = (_by_chance(guilty, holders, usual) < np.where(blame > 0.05, 10, 0.1)) | (blame > 0.5)
+    _, *prefixes = _features(vocabulary)
+    for values in prefixes:
+        stems = values.dictionary_encode().indices.to_numpy()
+        stands_out = _by_chance(np.bincount(stems, guilty), np.bincount(stems, holders), usual) < 0.1
+        offends |= stands_out[stems] & (guilty > usual * holders)
+    return np.select([offends, guilty == holders], [_TOXIC, _OPEN], _CLEAN)
+
+
+def _by_chance(guilty: np.ndarray, holders: np.ndarray, usual: float) -> np.ndarray:
+    """Chernoff's bound on how many words would have such a share of toxic holders by chance alone.
+
+    It is infinite for a word whose odds are less than ``_TOXIC_ODDS`` times the usual ones.
+    """
+    sides = ((guilty, usual), (holders - guilty, 1 - usual))
+    surprise = sum(n * np.log(np.maximum(n, 1) / (share * np.maximum(holders, 1))) for n, share in sides)
+    leans = guilty * (1 - usual) > _TOXIC_ODDS * (holders - guilty) * usual
+    return np.where(leans, np.exp(-surprise) * len(holders), np.inf)
 
 
 def _blame(text: np.ndarray, word: np.ndarray, holders: np.ndarray) -> np.ndarray:

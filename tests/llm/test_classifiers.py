@@ -134,3 +134,19 @@ def test_the_tagger_gives_the_characters_of_insults_in_odd_and_long_texts(spark,
     assert all(0.5 <= row.score <= 1 if row.spans else 0 <= row.score < 0.1 for row in tagged)
     in_place = table.dropna(subset="doc_id").select(toxicity.toxicity_score(F.col("text"), model))
     assert np.allclose(sorted(in_place.collect()), sorted((row.score,) for row in tagged))
+
+
+def test_the_tagger_learns_a_stem_and_tolerates_what_the_labels_do(spark):
+    # "Grobnik" is an insult made up for the test. No ending of it is used twice.
+    def text(n, n_insults):
+        insults = (f"grobnik{n}x{k} {prose(9 * n + k, 5, 300)}" for k in range(n_insults))
+        return " ".join([prose(-n, 60, 300), *insults])
+
+    counts = [3, 1, *[0] * 8] * 30
+    rows = [(n, text(n, count), int(count > 1)) for n, count in enumerate(counts)]
+    examples = small_table(spark, rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_from_labels(examples, examples)
+
+    unseen = documents(spark, [(count, text(1_000 + count, count)) for count in (0, 1, 3)])
+    tagged = toxicity.tag_toxicity(unseen, model).selectExpr("doc_id", "score >= 0.5", "size(spans)")
+    assert rows_of(tagged, "*") == [(0, False, 0), (1, False, 1), (3, True, 3)]
