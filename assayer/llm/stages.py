@@ -21,15 +21,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep of each group of near copies the document with the smallest id, and that only once.
 
-    All blank texts form one group. Of rows that share an id, that with the smallest text stays.
+    All blank texts form one group. Of rows that share an id, that with the smallest text is the
+    document. The others go before the groups are formed, so they displace no other document.
     """
+    docs = _once_per_id(docs.where("doc_id IS NOT NULL"))
     kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    survivors = _same_columns(docs.join(kept, "doc_id", "left_semi"), docs)
-    if kept.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return survivors
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    numbered = survivors.select(F.struct("*").alias("row"), place.alias("place"))
-    return numbered.where("place = 1").select("row.*")
+    return _same_columns(docs.join(kept, "doc_id", "left_semi"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,5 +53,14 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return placed.select(*placed.drop("ids").columns, "ids")
 
 
+def _once_per_id(docs: DataFrame) -> DataFrame:
+    """Each id's row with the smallest text. The ids alone show whether any text has to move."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    numbered = docs.select(F.struct("*").alias("row"), place.alias("place"))
+    return numbered.where("place = 1").select("row.*")
+
+
 def _same_columns(joined: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.select(*map(quoted, docs.columns))

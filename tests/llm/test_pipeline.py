@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from assayer.llm import stages
 from assayer.session import small_table
 from assayer.sources.sinks import write_table
 from tests.llm.corpus import CLASHING, documents, prose, rows_of
@@ -55,6 +56,13 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tables, tmp_p
     assert rows_of(packed.where("piece = 0"), "doc_id") == [(n,) for n in ids]
 
 
+def test_every_group_keeps_one_document_when_an_id_has_several_texts(spark):
+    first, second, third = sorted(prose(seed, 60) for seed in range(3))
+    docs = documents(spark, [(1, second), (5, first), (5, second), (5, third), (9, third)])
+    kept = stages.drop_near_duplicates(spark, docs, "")
+    assert rows_of(kept, "doc_id", "text") == [(1, second), (5, first), (9, third)]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_an_empty_table_stays_empty(spark, tables, stage):
     assert stage(spark, documents(spark, []), tables).isEmpty()
