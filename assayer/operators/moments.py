@@ -5,20 +5,23 @@ values, so no digits cancel and no group affects another. Moments can be merged:
 of a fold is the total of the other folds, and a stream only adds each delivery to what it has.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import double_array, quoted
-from assayer.session import cached
+from assayer.functions.columns import quoted
 
 MOMENT_COLUMNS = ("means", "products", "lowest", "highest")
 MOMENTS_SCHEMA = "n bigint, " + ", ".join(f"{name} array<double>" for name in MOMENT_COLUMNS)
 
+_FIELDS = ("n", *MOMENT_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Design:
@@ -50,18 +53,12 @@ class Moments:
     @classmethod
     def total(cls, design: Design, parts: Iterable) -> "Moments":
         """Merge moments, or rows of :func:`group_moments`, that share a design."""
-        parts = [part for part in parts if part.n]
-        first, second = np.triu_indices(len(design.columns))
-        if not parts:
-            zeros = np.zeros(len(design.columns))
-            return cls(design, 0, zeros, np.zeros(len(first)), zeros, zeros)
-        n, means, products, lowest, highest = (
-            np.array([getattr(part, name) for part in parts]) for name in ("n", *MOMENT_COLUMNS)
-        )
-        shares, lowest, highest = n / n.sum(), lowest.min(axis=0), highest.max(axis=0)
-        mean = np.clip(shares @ means, lowest, highest)
-        between = (means - mean)[:, first] * (means - mean)[:, second]
-        return cls(design, int(n.sum()), mean, shares @ (products + between), lowest, highest)
+        filled = [[getattr(part, name) for name in _FIELDS] for part in parts if part.n]
+        if filled:
+            return cls(design, *_merge(filled))
+        size = len(design.columns)
+        zeros = np.zeros(size)
+        return cls(design, 0, zeros, np.zeros(size * (size + 1) // 2), zeros, zeros)
 
     @cached_property
     def covariance(self) -> np.ndarray:
@@ -106,27 +103,49 @@ def covariances(products: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -
 
 
 def _gather_few(rows: DataFrame, design: Design, group: str) -> dict[int, Moments]:
-    """The moments of a few numbered groups: first their means, then plain sums around those.
+    """The moments of a few numbered groups, in one pass that shuffles a row per task and group.
 
-    Sums stay within generated code, which the many buffers of ``covar_pop`` do not.
+    One matrix product per batch replaces an aggregate for every pair of columns.
     """
-    names = [f"x{place}" for place in range(len(design.columns))]
-    values = (f"double({quoted(column)}) AS {name}" for column, name in zip(design.columns, names))
-
-    def each(function: str, arguments: Iterable[str]) -> Column:
-        return F.expr(f"array({', '.join(f'{function}({item})' for item in arguments)})")
-
-    with cached(rows.selectExpr(f"{group} AS part", *values)) as held:
-        ranges = held.groupBy("part").agg(F.count("*"), *(each(f, names) for f in ("avg", "min", "max")))
-        found = sorted(ranges.collect())
-        if not found:
-            return {}
-        centre = F.coalesce(*(F.when(F.col("part") == row[0], double_array(row[2])) for row in found))
-        deviations = (f"{name} - centre[{place}] AS {name}" for place, name in enumerate(names))
-        pairs = (f"{names[i]} * {names[j]}" for i, j in zip(*np.triu_indices(len(names))))
-        centred = held.withColumn("centre", centre).selectExpr("part", *deviations)
-        sums = dict(centred.groupBy("part").agg(each("sum", pairs)).collect())
-    return {
-        part: Moments(design, n, np.clip(means, low, high), np.array(sums[part]) / n, *np.array([low, high]))
-        for part, n, means, low, high in found
-    }
+    values = (f"double({quoted(name)}) AS x{place}" for place, name in enumerate(design.columns))
+    layout = f"part bigint, {MOMENTS_SCHEMA}"
+    per_task = rows.selectExpr(f"bigint({group}) AS part", *values).mapInArrow(_of_values, layout)
+    merged = per_task.repartition("part").mapInArrow(_of_tasks, layout)
+    return {part: Moments(design, n, *map(np.array, rest)) for part, n, *rest in sorted(merged.collect())}
+
+
+def _of_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each_group(batch: pa.RecordBatch) -> Iterator[tuple]:
+        parts, *columns = (column.to_numpy() for column in batch.columns)
+        values, pairs = np.stack(columns), np.triu_indices(len(columns))
+        for part in np.unique(parts):
+            own = values.compress(parts == part, axis=1)
+            n, lowest, highest = own.shape[1], own.min(axis=1), own.max(axis=1)
+            means = np.clip(own.mean(axis=1), lowest, highest)
+            own -= means[:, None]
+            yield part, n, means, (own @ own.T)[pairs] / n, lowest, highest
+
+    return _merge_groups(chain.from_iterable(map(each_group, batches)))
+
+
+def _of_tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _merge_groups(row.values() for batch in batches for row in batch.to_pylist())
+
+
+def _merge_groups(pieces: Iterable[Iterable]) -> Iterator[pa.RecordBatch]:
+    """Merge moments as they come, each into those of the group whose number it starts with."""
+    totals = {}
+    for part, *moments in pieces:
+        totals[part] = _merge([totals[part], moments]) if part in totals else moments
+    for part, moments in totals.items():
+        yield pa.record_batch([[value] for value in (part, *moments)], ["part", *_FIELDS])
+
+
+def _merge(parts: Sequence[Sequence]) -> tuple:
+    """The moments of several sets of rows together. All are laid out as ``MOMENTS_SCHEMA``."""
+    n, means, products, lowest, highest = map(np.array, zip(*parts))
+    first, second = np.triu_indices(means.shape[1])
+    shares, lowest, highest = n / n.sum(), lowest.min(axis=0), highest.max(axis=0)
+    mean = np.clip(shares @ means, lowest, highest)
+    between = (means - mean)[:, first] * (means - mean)[:, second]
+    return int(n.sum()), mean, shares @ (products + between), lowest, highest
