@@ -39,7 +39,7 @@ def refresh_forests(
         wines = hold(rated.select(*keep[:-1], is_test, *MEASURES))
         train = wines.where("NOT is_test").withColumnRenamed("winery_id", "forest")
         sizes = hold(with_rank(hold(train.groupBy("forest").count()), [], [F.col("forest")]))
-        grown = tree_levels.grow_trees(_resamples(train, sizes, spec), spec, hold)
+        grown = tree_levels.grow_forests(train, sizes, spec, hold)
         new = hold(_as_stored(hold(grown), sizes, stored, spec))
 
         both = new.withColumn("is_new", F.lit(True)).unionByName(
@@ -67,13 +67,6 @@ def refresh_forests(
     return finish(table, describe_counts("Forests", dict(sorted(outcomes.collect()))))
 
 
-def _resamples(train: DataFrame, sizes: DataFrame, spec: ForestSpec) -> DataFrame:
-    few = sizes.select("forest", (F.col("count") <= tree_levels.FEW_ROWS).alias("few"))
-    marked, trees = look_up(train, few, ["forest"]).repartition(spec.key), range(spec.n_trees)
-    of_large = tree_levels.bootstrap(marked.where("NOT few"), spec, trees)
-    return of_large.union(tree_levels.bootstrap(marked.where("few"), spec, trees, few=True))
-
-
 def _as_stored(grown: DataFrame, sizes: DataFrame, stored: DataFrame, spec: ForestSpec) -> DataFrame:
     """Grown nodes in the layout of ``tree_nodes``, under ids that no stored node or tree has."""
     ids_per_tree = 2 << spec.max_depth
