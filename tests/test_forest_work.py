@@ -39,3 +39,14 @@ def test_rows_are_stored_once_for_all_trees_and_their_blocks_do_not_matter(spark
     monkeypatch.setattr(tree_levels, "_BUNDLE_ROWS", 150)
     assert_same_rows(deep_forest.grow_deep_forest(rows, spec).nodes(), in_one_block.nodes())
     assert max(sizes) == 400
+
+
+def test_a_shallow_forest_predicts_where_the_rows_are(spark, monkeypatch):
+    rows = planted(spark, 200, seed=6)[0].withColumn("kind", F.expr("int(id % 5) * 50000 - 1"))
+    rows = rows.withColumn("y", F.expr("y + 3 * int(id % 5 = 2)"))
+    grown = deep_forest.grow_deep_forest(rows, replace(SPEC, max_depth=4, category="kind"))
+    with_gaps = rows.withColumn("step", F.expr("if(id % 9 = 0, null, step)"))
+    in_place = grown.predict(with_gaps, ["y"])
+    assert "CoGroups" not in final_plan(in_place)
+    monkeypatch.setattr(tree_levels, "MAX_BROADCAST_NODES", 10)
+    assert_same_rows(in_place, grown.predict(with_gaps, ["y"]))
