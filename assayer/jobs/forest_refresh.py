@@ -45,14 +45,13 @@ def refresh_forests(
         both = new.withColumn("is_new", F.lit(True)).unionByName(
             stored.select(*new.columns, F.lit(False).alias("is_new"))
         )
-        walk = {"key": "sample_id", "owner": "winery_id", "keep": keep}
+        walk = {"key": "sample_id", "owner": "winery_id", "keep": keep, "add_up": "mean_quality"}
         votes = reach_leaves(wines, both, MEASURES, **walk, leaf_columns=["is_new", "mean_quality"])
-        scored = hold(
-            votes.groupBy(*keep).agg(
-                F.expr("avg(mean_quality) FILTER (WHERE NOT is_new) AS stored_prediction"),
-                F.expr("avg(mean_quality) FILTER (WHERE is_new) AS new_prediction"),
-            )
+        means = (
+            F.expr(f"sum(if({own}, mean_quality, null)) / sum(if({own}, n_added, null)) AS {name}_prediction")
+            for name, own in (("stored", "NOT is_new"), ("new", "is_new"))
         )
+        scored = hold(votes.groupBy(*keep).agg(*means))
         contests = write_table(_contests(scored), f"{output}/contests")
         decisions = contests.select("winery_id", "replaced")
         winners = look_up(both, decisions, ["winery_id"], "left").where("is_new = (replaced IS TRUE)")

@@ -64,11 +64,15 @@ def reach_leaves(
     owner: str,
     keep: Sequence[str],
     leaf_columns: Sequence[str],
+    add_up: str | None = None,
 ) -> DataFrame:
     """For each row and tree of its owner, the row's ``keep`` columns and those of the leaf reached.
 
     No row is lost: one that meets no tree comes back with null leaf columns. ``key`` is unique
     among the rows. A missing value goes right.
+
+    ``add_up`` names a leaf column of doubles. The leaves that a row reaches in one task and that
+    agree in the other leaf columns then come as one: their sum, and its number of terms, ``n_added``.
     """
     rows = rows.select(*dict.fromkeys([key, owner, *keep, *features]))
     tested = F.when(is_split(), feature_place(features)).otherwise(-1).alias("_tested")
@@ -98,13 +102,18 @@ def reach_leaves(
 
     def walk(row_table: pa.Table, node_table: pa.Table) -> pa.Table:
         row_at, leaf_at = _walk_in_task(row_table, node_table, features, owner)
-        columns = {name: row_table[name].take(row_at) for name in keep}
-        return pa.table(columns | {name: node_table[name].take(leaf_at) for name in leaf_columns})
-
-    types = {**dict(rows.dtypes), **dict(nodes.dtypes)}
-    schema = ", ".join(f"{quoted(name)} {types[name]}" for name in [*keep, *leaf_columns])
+        leaves = pa.table({"_row": row_at} | {name: node_table[name].take(leaf_at) for name in leaf_columns})
+        leaves = _added_up(leaves, add_up) if add_up else leaves
+        columns = {name: row_table[name].take(leaves["_row"]) for name in keep}
+        return pa.table(columns | {name: leaves[name] for name in of_leaves})
+
+    of_leaves = [*leaf_columns, "n_added"] if add_up else leaf_columns
+    if add_up:
+        parts = [part.withColumn("n_added", F.col(add_up).isNotNull().cast("bigint")) for part in parts]
+    types = {"n_added": "bigint", **dict(rows.dtypes), **dict(nodes.dtypes)}
+    schema = ", ".join(f"{quoted(name)} {types[name]}" for name in [*keep, *of_leaves])
     reached = row_groups.cogroup(node_groups).applyInArrow(walk, schema)
-    return reduce(DataFrame.union, (part.select(*keep, *leaf_columns) for part in parts), reached)
+    return reduce(DataFrame.union, (part.select(*keep, *of_leaves) for part in parts), reached)
 
 
 def positions(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
@@ -112,6 +121,12 @@ def positions(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(ids, value_set=among).fill_null(-1).to_numpy().astype(np.intp)
 
 
+def _added_up(leaves: pa.Table, amount: str) -> pa.Table:
+    alike = leaves.group_by([name for name in leaves.column_names if name != amount], use_threads=False)
+    sums = alike.aggregate([(amount, "sum"), (amount, "count")])
+    return sums.rename_columns({f"{amount}_sum": amount, f"{amount}_count": "n_added"})
+
+
 def _tiles_per_owner(rows: DataFrame, trees: DataFrame, owner: str) -> DataFrame:
     """Into how many lanes each owner's rows and trees are dealt. A tile is one lane of each."""
     fits = f"n_nodes <= {MAX_TREE_NODES}"

@@ -50,3 +50,27 @@ def test_a_shallow_forest_predicts_where_the_rows_are(spark, monkeypatch):
     assert "CoGroups" not in final_plan(in_place)
     monkeypatch.setattr(tree_levels, "MAX_BROADCAST_NODES", 10)
     assert_same_rows(in_place, grown.predict(with_gaps, ["y"]))
+
+
+def test_a_small_forest_grows_in_one_task_as_it_would_in_many(spark, monkeypatch):
+    rows = planted(spark, 150, seed=7)[0].withColumn("forest", F.expr("if(id = 0, 9L, least(id % 4, 2) - 1)"))
+    sizes, spec = rows.groupBy("forest").count(), replace(SPEC, max_depth=3, feature_share=2 / 3)
+    with sinks.scratch_tables(spark) as hold:
+        whole = hold(tree_levels.grow_forests(rows, sizes, spec, hold))
+        assert whole.where("NOT root_no <=> 1").isEmpty()
+        assert whole.where("node_no = 1").count() == 4 * spec.n_trees
+        monkeypatch.setattr(tree_levels, "TASK_ROWS", 30)
+        spread = tree_levels.grow_forests(rows, sizes, spec, hold)
+        assert_same_rows(whole.drop("root_no"), spread.drop("root_no"))
+
+
+@pytest.mark.parametrize(("tree_nodes", "n_parts"), [(10, 2), (0, 5)])
+def test_a_task_adds_up_the_leaves_that_a_row_reaches(spark, monkeypatch, tree_nodes, n_parts):
+    monkeypatch.setattr(tree_walk, "MAX_TREE_NODES", tree_nodes)
+    leaves = [(tree, tree, 1, True, None, None, None, None, 1, float(tree), 0.0) for tree in (4, 5, 7)]
+    rows = small_table(spark, [(1, 1, 0.5), (2, 2, 0.5)], "id bigint, winery_id bigint, ph double")
+    walk = {"key": "id", "owner": "winery_id", "keep": ["id"], "leaf_columns": ["mean_quality"]}
+    nodes = small_table(spark, leaves, SCHEMAS["tree_nodes"])
+    votes = tree_walk.reach_leaves(rows, nodes, ["ph"], **walk, add_up="mean_quality")
+    assert votes.count() == n_parts
+    assert_rows(votes.groupBy("id").sum("mean_quality", "n_added"), [(1, 16.0, 3), (2, None, 0)])
