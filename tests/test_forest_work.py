@@ -74,3 +74,20 @@ def test_a_task_adds_up_the_leaves_that_a_row_reaches(spark, monkeypatch, tree_n
     votes = tree_walk.reach_leaves(rows, nodes, ["ph"], **walk, add_up="mean_quality")
     assert votes.count() == n_parts
     assert_rows(votes.groupBy("id").sum("mean_quality", "n_added"), [(1, 16.0, 3), (2, None, 0)])
+
+
+def test_only_nodes_that_can_split_are_searched_and_each_finds_its_best_cut(monkeypatch):
+    random = np.random.default_rng(8)
+    x, y, weights = random.normal(size=(150, 2)), random.integers(0, 3, 150) * 1.0, random.integers(1, 3, 150)
+    ids = dict.fromkeys(split_rule.NODE, np.ones(150, int))
+    drawn = pa.table({"a": x[:, 0], "b": x[:, 1], "y": y, "_draws": weights} | ids)
+    searched, node_seed = [], split_rule.node_seed
+    monkeypatch.setattr(split_rule, "node_seed", lambda *of: searched.extend(of[-1]) or node_seed(*of))
+    grown = small_nodes.finish(drawn, replace(SPEC, features=["a", "b"], max_depth=9))
+    nodes = {n["node_no"]: n | {"feature": n["place"]} for n in pa.Table.from_batches(grown).to_pylist()}
+
+    splits = [(node, own) for node, own in descend(nodes, [0, 1], x) if node["place"] is not None]
+    assert sorted(searched) == sorted(node["node_no"] for node, _ in splits)
+    for node, own in splits:
+        gains = {tuple(cut): gain for gain, *cut in solvers.split_gains(x[own], y[own], weights[own])}
+        assert gains[node["place"], node["threshold"]] == pytest.approx(max(gains.values()))
