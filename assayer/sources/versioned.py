@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -142,7 +142,7 @@ class VersionedTable:
         name = f"{version // SHELF_VERSIONS:07d}/{version:010d}-{first}-{tier}-{kind}-{uuid.uuid4().hex}"
         self._folder.write_text(f"{name}/{_SCHEMA_FILE}", stamped.schema.json())
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("append").parquet(f"{self._folder.path}/{name}")
+        writer.mode("append").parquet(f"{self._folder.path}/{name}", compression="zstd")
 
     def _newest_first(self, before: int | None = None) -> Iterator[_Step]:
         """The steps that make up the table as it was before a version."""
@@ -192,5 +192,7 @@ class VersionedTable:
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         if not self.key:
             raise ValueError(f"{self._folder.path} holds upserts, so reading it needs its key")
-        newest = F.max_by(F.struct("*"), _VERSION).alias("newest")
-        return rows.groupBy(*self.key).agg(newest).select("newest.*")
+        # A window, unlike an aggregate of whole rows, shuffles only the columns that the reader uses.
+        # Shuffling first spares the sort that Spark would otherwise put before it.
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
+        return rows.repartition(*self.key).withColumn("_age", age).where("_age = 1").drop("_age")

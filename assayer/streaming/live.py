@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.operators import planning, risk
-from assayer.session import run_together
+from assayer.session import cached, run_together
 from assayer.sources.drive_models import DriveModels
 from assayer.sources.sinks import scratch_tables
 from assayer.streaming.disks import LatestDiskScores
 from assayer.streaming.runner import Lookup, StreamingJob, current
 
-_FILE = ("file_id", "batch_id", "disk_id", "size_blocks", "file_path")
+_FILE = ("file_id", "batch_id")
+_DETAILS = ("disk_id", "size_blocks", "file_path")
 
 
 class LiveVerification(StreamingJob):
@@ -19,6 +20,9 @@ class LiveVerification(StreamingJob):
     A delivery replans the batches that get new files, that have files on a rescored disk, or whose
     factor has changed. A file whose disk has no score yet is ``unrated``, with the ``reason``, until
     the score comes. ``disks`` keeps the newest scores and quarantines invalid lines.
+
+    A file is replanned many times, but its disk, size and path never change. They are stored once,
+    in ``files``, and :meth:`work_list` adds them to the selected files.
     """
 
     source = "batch_files"
@@ -41,13 +45,14 @@ class LiveVerification(StreamingJob):
     @staticmethod
     def both(score_lines: DataFrame, write_log: DataFrame) -> DataFrame:
         """The stream to start the job with. One checkpoint then covers both inputs."""
-        files = write_log.select(*_FILE).dropDuplicates(["file_id"]).selectExpr("struct(*) AS file")
+        files = write_log.select(*_FILE, *_DETAILS).dropDuplicates(["file_id"])
         lines = score_lines.selectExpr("struct(*) AS line")
-        return files.unionByName(lines, allowMissingColumns=True)
+        return files.selectExpr("struct(*) AS file").unionByName(lines, allowMissingColumns=True)
 
     def work_list(self) -> DataFrame:
         """The files to read back now, numbered riskiest first within their batch."""
-        return planning.work_list(self.plan.read().withColumn("selected", F.expr("status = 'selected'")))
+        plan = self.plan.read().withColumn("selected", F.expr("status = 'selected'")).drop(*_DETAILS)
+        return planning.work_list(plan.join(self.files.read().select("file_id", *_DETAILS), "file_id"))
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         lines, files = (rows.dropna(subset=kind).select(f"{kind}.*") for kind in ("line", "file"))
@@ -64,8 +69,9 @@ class LiveVerification(StreamingJob):
             touched = self.files.read(keys=hold(self._touched(batches, delivery)))
             scores = self.disks.scores.read(keys=touched.select("disk_id").distinct())
             disks = hold(risk.calibrate_disks(scores, current(self._models)))
-            scored = risk.attach_scores(touched, disks).select(*_FILE, "status", "risk", "is_error")
-            self.plan.upsert(_decisions(hold(scored), batches), delivery)
+            scored = risk.attach_scores(touched, disks)
+            with cached(scored.select(*_FILE, "size_blocks", "status", "risk", "is_error")) as narrow:
+                self.plan.upsert(_decisions(narrow, batches), delivery)
         applied = self.plan.read_version(delivery).select("batch_id", "factor")
         self._factors.upsert(applied.dropna().distinct(), delivery)
 

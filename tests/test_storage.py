@@ -10,7 +10,7 @@ from assayer.sources.sinks import append_missing, scratch_tables, write_table
 from assayer.sources.storage import Folder, shared_folder, work_folder
 from assayer.sources.verification_store import append_to_logs
 from assayer.sources.versioned import VersionedTable
-from tests.support import AS_AT_SCALE
+from tests.support import AS_AT_SCALE, final_plan
 
 
 def pairs(spark, **values):
@@ -145,3 +145,12 @@ def test_each_log_is_a_folder_whose_entries_stay_untouched(spark, tmp_path):
     ]
     assert earlier.items() <= data_files(tmp_path).items()
     assert spark.read.parquet(f"{tmp_path}/log=probabilistic_2_small").count() == 2
+
+
+def test_reading_upserts_moves_only_the_columns_in_use(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/table", ["key"])
+    for values in ({"a": 1, "b": 2}, {"a": 3}):
+        table.upsert(pairs(spark, **values).withColumn("remark", F.lit("unused")))
+    narrow = table.read().select("key", "value")
+    assert dict(narrow.collect()) == {"a": 3, "b": 2}
+    assert "remark" not in final_plan(narrow)

@@ -291,3 +291,13 @@ def test_live_verification_ends_with_the_plan_of_the_batch_job(spark, awkward, t
     jobs.verification_job(spark, awkward, f"{tmp_path}/batch")
     assert_same_rows(job.work_list(), WorkList(spark, f"{tmp_path}/batch/work_list").read())
     assert len(by_key(job.plan.read(), "file_id")) == tables.read_files(spark, awkward).count()
+
+
+def test_live_verification_stores_the_details_of_a_file_once(spark, tmp_path, add):
+    add("score_lines", (1, 7, "M.csv", at(2), "a,b,0.99,0"))
+    add("batch_files", (5, 1, 7, 50, "/5", None))
+    job = catalogue.set_up(spark, "live_verification", str(tmp_path), f"{tmp_path}/job")
+    inputs = (tables.read_table(spark, str(tmp_path), name) for name in ("score_lines", "batch_files"))
+    job.deliver(job.both(*inputs), 0)
+    assert not {"disk_id", "size_blocks", "file_path"} & set(job.plan.read().columns)
+    assert job.work_list().collect() == [(5, 1, 1, 7, 50, "/5", False)]
